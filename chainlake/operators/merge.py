@@ -146,10 +146,13 @@ def receipt_log_arrays(logs: DataFrame) -> DataFrame:
     """
     per_log = F.sort_array(F.collect_list(F.struct("log_index", "topics", "address")))
     g = logs.groupBy(*B, "tx_hash").agg(per_log.alias("_logs"))
+
+    def topic_at(i):
+        return lambda x: F.get(x["topics"], i)
+
     topic_cols = []
     for i in range(MAX_TOPICS):
-        picked = F.filter(F.transform("_logs", lambda x, i=i: F.get(x["topics"], i)),
-                          lambda t: t.isNotNull())
+        picked = F.filter(F.transform("_logs", topic_at(i)), lambda t: t.isNotNull())
         topic_cols.append(F.when(F.size(picked) > 0, picked).alias(f"topic{i}s"))
     contracts = F.array_sort(F.array_distinct(F.transform("_logs", lambda x: F.lower(x["address"]))))
     return g.select(*B, "tx_hash", *topic_cols, contracts.alias("log_contracts"),
@@ -214,7 +217,8 @@ def upsert_sources(data_sources: DataFrame, existing: DataFrame | None = None) -
                                F.lit(1).cast("long").alias("registrations"))
     if existing is not None:
         rows = existing.select(*rows.columns).unionByName(rows)
-    latest = F.max_by(F.struct("client_name", "source_id"), F.struct("registered_at", "client_name"))
+    latest = F.max_by(F.struct("client_name", "source_id"),
+                      F.struct("registered_at", "client_name", "source_id"))
     out = rows.groupBy(*SOURCE_KEY).agg(latest.alias("_w"), F.max("registered_at").alias("registered_at"),
                                         F.sum("registrations").alias("registrations"))
     return out.select("_w.source_id", *SOURCE_KEY, "_w.client_name", "registrations", "registered_at")

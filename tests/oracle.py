@@ -16,7 +16,7 @@ FEEDS = ["header_feed", "uncle_feed", "tx_feed", "receipt_feed", "log_feed", "st
 
 def norm(v):
     if isinstance(v, decimal.Decimal):
-        return str(int(v)) if v == v.to_integral_value() else str(v.normalize())
+        return int(v) if v == v.to_integral_value() else str(v.normalize())
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, float):
