@@ -103,7 +103,9 @@ def next_position(queries: DataFrame, points: DataFrame, keys: Sequence[str], qp
     summary = p.groupBy(*keys, "_b").agg(F.min("_pos").alias("_m")).withColumn("_isq", F.lit(False)) \
         .unionByName(q.select(*keys, "_b").distinct().withColumn("_m", F.lit(None).cast("long"))
                      .withColumn("_isq", F.lit(True)))
-    later = Window.partitionBy(*keys).orderBy("_b", F.col("_isq").cast("int")) \
+    # The summary has at most two rows per key and bucket, so a window over
+    # it (even unpartitioned, when there are no keys) stays small.
+    later = (Window.partitionBy(*keys) if keys else Window).orderBy("_b", F.col("_isq").cast("int")) \
         .rowsBetween(1, Window.unboundedFollowing)
     cross = summary.withColumn("_later", F.min("_m").over(later)).where(F.col("_isq")) \
         .select(*keys, "_b", "_later")
