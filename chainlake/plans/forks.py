@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators import forks, removals
-from chainlake.operators.merge import B
+from chainlake.operators.merge import B, latest_by_key
 from chainlake.plans import tables as t
 from chainlake.plans.tables import Index
 
@@ -112,3 +112,41 @@ def state_removed_canonical(spark: SparkSession, root: str) -> DataFrame:
 STATE_REMOVED_CANONICAL_SQL = _removed_sql("state", """
 SELECT d.state_path AS path, d.block_number FROM state_diffs d
 JOIN (""" + CANONICAL_HEADERS_SQL + """) w USING (block_number, block_hash) WHERE d.node_type = 3""")
+
+
+def canonical_rewards(spark: SparkSession, root: str) -> DataFrame:
+    """Rewards per lower-cased coinbase on the canonical chain, blocks and
+    uncles together."""
+    idx = Index(spark, root)
+    winners = canonical_headers(spark, root).select(*B)
+    coinbase = merge_latest_coinbase(idx)
+    blocks = winners.join(idx.block_rewards.select(*B, "reward"), B).join(coinbase, B) \
+        .groupBy(F.lower("coinbase").alias("coinbase")) \
+        .agg(F.count(F.lit(1)).alias("blocks"), F.sum("reward").alias("block_reward"))
+    uncles = idx.uncles.join(winners, B, "left_semi") \
+        .groupBy(F.lower("uncle_coinbase").alias("coinbase")) \
+        .agg(F.count(F.lit(1)).alias("uncles"), F.sum("reward").alias("uncle_reward"))
+    wei = "decimal(38,0)"
+    return blocks.join(uncles, "coinbase", "full_outer").select(
+        "coinbase", F.coalesce("blocks", F.lit(0)).cast("long").alias("blocks"),
+        F.coalesce("uncles", F.lit(0)).cast("long").alias("uncles"),
+        F.coalesce("block_reward", F.lit(0)).cast(wei).alias("block_reward"),
+        F.coalesce("uncle_reward", F.lit(0)).cast(wei).alias("uncle_reward"))
+
+
+def merge_latest_coinbase(idx: Index) -> DataFrame:
+    """Coinbase of each header's latest delivery."""
+    return latest_by_key(idx.feeds.header_feed.select(*B, "seq", "coinbase"), B).select(*B, "coinbase")
+
+
+CANONICAL_REWARDS_SQL = """
+WITH w AS (""" + CANONICAL_HEADERS_SQL + """),
+b AS (SELECT lower(h.coinbase) AS coinbase, count(*) AS blocks, sum(r.reward) AS block_reward
+      FROM w JOIN (""" + t.BLOCK_REWARDS_SQL + """) r USING (block_number, block_hash)
+      JOIN (""" + t.HEADER_LATEST_SQL + """) h USING (block_number, block_hash) GROUP BY 1),
+u AS (SELECT lower(uncle_coinbase) AS coinbase, count(*) AS uncles, sum(reward) AS uncle_reward
+      FROM (""" + t.UNCLE_INDEX_SQL + """) x SEMI JOIN w USING (block_number, block_hash) GROUP BY 1)
+SELECT coalesce(b.coinbase, u.coinbase) AS coinbase, coalesce(blocks, 0) AS blocks, coalesce(uncles, 0) AS uncles,
+       coalesce(block_reward, 0) AS block_reward, coalesce(uncle_reward, 0) AS uncle_reward
+FROM b FULL OUTER JOIN u ON b.coinbase = u.coinbase
+"""
