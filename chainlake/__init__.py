@@ -11,3 +11,11 @@ Everything is a DataFrame-in, DataFrame-out function; only ``sources``,
 """
 
 __all__ = ["session", "schemas"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python UDFs defined here are shipped to executors by value, so workers run
+# them whether or not the package is installed on their machines.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
