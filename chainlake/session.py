@@ -33,20 +33,19 @@ def get_session(master: str | None = None, app: str = "chainlake",
     return spark
 
 
-def shared_dir(spark: SparkSession) -> str:
+def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    It is read from the session; a fallback is only set when nothing is
-    configured (local runs and tests), so cluster settings always win.
+    The setting is static, so it is read from the session's configuration.
+    Only when nothing is configured (local runs and tests) is ``fallback``
+    (or a folder under ``TMPDIR``) used, so cluster settings always win.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = os.path.join(os.environ.get("TMPDIR", "/tmp"), "chainlake-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = fallback or os.path.join(os.environ.get("TMPDIR", "/tmp"), f"chainlake-{uuid.uuid4().hex[:12]}")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -20,9 +20,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+        "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
     })
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     spark.sparkContext.setLogLevel("ERROR")
     yield spark
 
