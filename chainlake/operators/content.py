@@ -41,11 +41,19 @@ def get_blobs(refs: DataFrame, blobs: DataFrame, key: str = "mh_key") -> DataFra
 
 def blob_integrity(writes: DataFrame) -> DataFrame:
     """Per stored key: does it match its bytes, which codecs were used for
-    those bytes across all writes, and how many writes used the key."""
+    those bytes across all writes, and how many writes used the key.
+
+    Each write is hashed once: a first aggregation per (key, digest key)
+    pair feeds both the per-key and the per-content summaries, and Spark
+    reuses its shuffle for the two.
+    """
     addressed = address_blobs(writes).select("seq", "blob_key", "codec", "mh_key")
-    stored = addressed.groupBy("blob_key").agg(
-        F.min_by("mh_key", "seq").alias("mh_key"), F.count(F.lit(1)).alias("writes"))
-    codecs = addressed.groupBy("mh_key").agg(F.array_sort(F.collect_set("codec")).alias("codecs"))
+    pairs = addressed.groupBy("blob_key", "mh_key").agg(
+        F.min("seq").alias("_first"), F.count(F.lit(1)).alias("_n"), F.collect_set("codec").alias("_c"))
+    stored = pairs.groupBy("blob_key").agg(
+        F.min_by("mh_key", "_first").alias("mh_key"), F.sum("_n").alias("writes"))
+    codecs = pairs.groupBy("mh_key").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_c")))).alias("codecs"))
     return stored.join(codecs, "mh_key", "left").select(
         "blob_key", (F.col("blob_key") == F.col("mh_key")).alias("key_ok"), "codecs", "writes")
 

@@ -20,16 +20,17 @@ WIDTH = 1_000
 
 def _bucketed(rows: DataFrame, ranges: DataFrame, height: str, start: str, stop: str,
               width: int, keep: Sequence[str]) -> DataFrame:
-    span = rows.agg(F.min(height).alias("lo"), F.max(height).alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
+    # The rows' height span is a one-row aggregate joined in lazily, so no
+    # job runs on the driver to compute it.
+    span = rows.agg(F.min(height).alias("_lo"), F.max(height).alias("_hi"))
     r = ranges.where(F.col(start) <= F.col(stop)).select(
         F.col(start).alias("_rs"), F.col(stop).alias("_re"), *keep)
-    clamped = r.withColumn("_cs", F.greatest("_rs", lo)).withColumn("_ce", F.least("_re", hi)) \
+    clamped = r.crossJoin(F.broadcast(span)) \
+        .withColumn("_cs", F.greatest("_rs", "_lo")).withColumn("_ce", F.least("_re", "_hi")) \
         .where(F.col("_cs") <= F.col("_ce"))
     b = F.floor(F.col("_cs") / width).cast("long")
     e = F.floor(F.col("_ce") / width).cast("long")
-    return clamped.withColumn("_rb", F.explode(F.sequence(b, e))).drop("_cs", "_ce")
+    return clamped.withColumn("_rb", F.explode(F.sequence(b, e))).drop("_cs", "_ce", "_lo", "_hi")
 
 
 def match_ranges(rows: DataFrame, ranges: DataFrame, height: str = "block_number",

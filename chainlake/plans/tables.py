@@ -21,10 +21,15 @@ HEADER_COLUMNS = ["block_number", "block_hash", "parent_hash", "state_root", "tx
 
 
 class Index:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self.feeds = Feeds(spark, root)
+        self.feeds = Feeds(spark, root, frames)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, root: str, frames: dict[str, DataFrame]) -> "Index":
+        """An index whose named feeds are the given DataFrames instead of files."""
+        return cls(spark, root, frames)
 
     @cached_property
     def header_keys(self) -> DataFrame:

@@ -31,13 +31,21 @@ def stream_feed(spark: SparkSession, path: str, name: str,
 
 
 class Feeds:
-    """Lazy access to the feeds of one dataset root: ``Feeds(spark, root).tx_feed``."""
+    """Lazy access to the feeds of one dataset root: ``Feeds(spark, root).tx_feed``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``frames`` replaces named feeds with given DataFrames (a filtered or
+    streamed subset of deliveries, for instance)."""
+
+    def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
+        self.frames = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name in ("frames", "spark", "root"):
+            raise AttributeError(name)
+        if name in self.frames:
+            return self.frames[name]
         if name in FEEDS:
             return read_feed(self.spark, self.root, name)
         raise AttributeError(name)
