@@ -80,9 +80,15 @@ def upsert_headers(existing: DataFrame | None, incoming_feed: DataFrame) -> Data
     not on how they were split between ``existing`` and ``incoming``.
     """
     inc = header_index(incoming_feed)
-    if existing is None:
-        return inc
-    cols = ["last_seq"] + HEADER_VALUES
+    return inc if existing is None else merge_header_indexes(existing, inc)
+
+
+HEADER_STATE = ["last_seq"] + HEADER_VALUES
+
+
+def merge_header_indexes(existing: DataFrame, inc: DataFrame) -> DataFrame:
+    """Combine two header indexes built from disjoint sets of deliveries."""
+    cols = HEADER_STATE
     e = existing.select(*B, F.struct(*cols).alias("e"), F.col("td").alias("e_td"),
                         F.col("td_seq").alias("e_td_seq"), F.col("times_validated").alias("e_n"))
     i = inc.select(*B, F.struct(*cols).alias("i"), F.col("td").alias("i_td"),

@@ -20,7 +20,7 @@ def uncle_rewards(uncle_index: DataFrame, schedule=MAINNET_SCHEDULE) -> DataFram
         "reward", (uncle_unit(F.col("block_number"), schedule) * dist).cast(WEI))
 
 
-def derive_receipt_fields(receipt_index: DataFrame, log_index: DataFrame) -> DataFrame:
+def derive_receipt_fields(receipt_index: DataFrame, log_index: DataFrame | None) -> DataFrame:
     """Adds ``gas_used`` (signed difference of cumulative gas by position in
     the block) and ``log_count`` (indexed logs of the receipt).
 
@@ -29,6 +29,8 @@ def derive_receipt_fields(receipt_index: DataFrame, log_index: DataFrame) -> Dat
     """
     w = Window.partitionBy(*B).orderBy("tx_index")
     prev = F.lag("cumulative_gas", 1, 0).over(w)
+    if log_index is None:
+        return receipt_index.withColumn("gas_used", F.col("cumulative_gas") - prev)
     counts = log_index.groupBy(*B, "tx_hash").agg(F.count(F.lit(1)).cast("int").alias("log_count"))
     return receipt_index.withColumn("gas_used", F.col("cumulative_gas") - prev) \
         .join(counts, B + ["tx_hash"], "left") \
