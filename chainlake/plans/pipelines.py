@@ -22,6 +22,9 @@ from chainlake.functions.kinds import INDEX_TABLES
 from chainlake.operators import maintenance, validation
 from chainlake.operators.merge import B
 from chainlake.operators.ranges import match_ranges
+from chainlake.operators import gaps
+from chainlake.plans import gaps as GAPS_SQL
+from chainlake.plans import ingest
 from chainlake.plans import tables as t
 from chainlake.plans.tables import HEADER_COLUMNS, Index
 from chainlake.session import scratch_path
@@ -30,27 +33,19 @@ from chainlake.sources import store
 # Written children first, headers last.
 WRITE_ORDER = ["uncles", "transactions", "receipts", "logs", "state", "accounts", "storage", "headers"]
 
-TABLE_COLUMNS = {
-    "headers": HEADER_COLUMNS + ["coinbase", "last_seq"],
-    "uncles": B + ["uncle_hash", "parent_hash", "uncle_number", "uncle_coinbase", "reward"],
-    "transactions": B + ["tx_hash", "tx_index", "src", "dst", "tx_data", "value", "gas_price", "gas", "nonce"],
-    "receipts": B + ["tx_hash", "tx_index", "cumulative_gas", "post_status", "post_state", "contract",
-                     "topic0s", "topic1s", "topic2s", "topic3s", "log_contracts"],
-    "logs": B + ["log_index", "tx_hash", "tx_index", "address", "topics", "data"],
-    "state": B + ["state_path", "state_leaf_key", "node_type", "diff"],
-    "accounts": B + ["state_path", "balance", "nonce", "code_hash", "storage_root"],
-    "storage": B + ["state_path", "storage_path", "storage_leaf_key", "node_type", "diff", "slot_value"],
-}
-
 
 def index_tables(idx: Index) -> dict[str, DataFrame]:
-    """The eight index tables of a set of feeds, as DataFrames."""
-    frames = {
-        "headers": idx.header_table, "uncles": idx.uncles, "transactions": idx.transactions,
-        "receipts": idx.receipts, "logs": idx.logs, "state": idx.state, "accounts": idx.accounts,
-        "storage": idx.storage,
-    }
-    return {name: df.select(*TABLE_COLUMNS[name]) for name, df in frames.items()}
+    """The eight stored index tables of a set of feeds, as DataFrames.
+
+    Child tables keep the ``seq`` of their winning delivery and headers keep
+    their merge state, so later deliveries can be merged in exactly.
+    Receipts are stored flat; their topic arrays are derived from the logs
+    on read (``ingest.receipts_with_topics``).
+    """
+    tables = ingest.child_tables(idx)
+    tables["accounts"] = idx.accounts
+    tables["headers"] = ingest.header_rows(idx)
+    return tables
 
 
 def run_dataset(spark: SparkSession, dataset: str | None, label: str) -> str:
@@ -274,3 +269,87 @@ j AS (
   LEFT JOIN us USING (seq))
 SELECT seq, block_number, block_hash, len(reasons) = 0 AS ok, reasons FROM j
 """
+
+
+# ------------------------------------------------------------ backfill, resync
+
+BACKFILL_CUTOFF = "2026-03-01 03:00:00"
+
+
+def backfill(spark: SparkSession, archive_root: str, dataset: str, level: int = 1, size: int = 100) -> None:
+    """One backfill pass over a stored index.
+
+    Find the gaps at ``level``, split them into bins of ``size`` heights,
+    fetch every archived delivery (with its child rows) inside a bin and
+    merge it into the stored tables. Heights the archive lacks stay gaps
+    for the next pass. Ranges and bins stay DataFrames throughout.
+    """
+    stored = store.read_table(spark, dataset, "headers").select(*B, "times_validated")
+    bins = gaps.bin_ranges(gaps.find_gaps(stored, level), size)
+    archive = Index(spark, archive_root).feeds.header_feed
+    fetched = match_ranges(archive, bins, start="bin_start", stop="bin_stop", how="left_semi")
+    ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, archive_root, fetched))
+
+
+def backfill_pass(spark: SparkSession, root: str, dataset: str | None = None,
+                  cutoff: str = BACKFILL_CUTOFF) -> DataFrame:
+    """Index the deliveries made before ``cutoff``, then run one backfill pass
+    against the whole feed as the archive; return the header index."""
+    dataset = run_dataset(spark, dataset, "backfill")
+    early = Index(spark, root).feeds.header_feed.where(F.col("delivered_at") < F.lit(cutoff).cast("timestamp"))
+    write_index(spark, Index.from_frames(spark, root, ingest.delivered_with(spark, root, early)), dataset)
+    backfill(spark, root, dataset)
+    return store.read_table(spark, dataset, "headers").select(*B, "parent_hash", "times_validated")
+
+
+BACKFILL_PASS_SQL = """
+WITH stored AS (SELECT * FROM header_feed WHERE delivered_at < TIMESTAMPTZ '2026-03-01 03:00:00+00'),
+gaps AS (""" + GAPS_SQL.FIND_GAPS_SQL.replace("FROM header_feed", "FROM stored") + """),
+fetched AS (SELECT a.* FROM header_feed a
+            WHERE EXISTS (SELECT 1 FROM gaps g WHERE a.block_number BETWEEN g.start_height AND g.stop_height)),
+rows AS (SELECT * FROM stored UNION ALL SELECT * FROM fetched)
+SELECT block_number, block_hash, arg_max(parent_hash, seq) AS parent_hash, count(*)::INT AS times_validated
+FROM rows GROUP BY 1, 2
+"""
+
+
+def resync(spark: SparkSession, archive_root: str, dataset: str, requests: DataFrame, size: int = 100) -> None:
+    """Apply resync requests to stored index tables.
+
+    Requests with ``reset_validation`` zero the validation count in their
+    range; requests with ``clear_old`` and a known kind remove that kind of
+    data; then every request with ``start <= stop`` re-indexes its range
+    from the archive (the kind limits only the clean).
+    """
+    reset_stored_validation(spark, dataset, requests)
+    clean_stored_range(spark, dataset, requests)
+    ranges = requests.where(F.col("start_height") <= F.col("stop_height"))
+    bins = gaps.bin_ranges(ranges, size)
+    archive = Index(spark, archive_root).feeds.header_feed
+    fetched = match_ranges(archive, bins, start="bin_start", stop="bin_stop", how="left_semi")
+    ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, archive_root, fetched))
+
+
+def resync_ranges(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """Index all feeds, apply the operator requests of ``root``, and report
+    rows per index table after the clean and after the re-index."""
+    dataset = run_dataset(spark, dataset, "resync")
+    idx = Index(spark, root)
+    write_index(spark, idx, dataset)
+    requests = idx.feeds.resync_requests
+    reset_stored_validation(spark, dataset, requests)
+    clean_stored_range(spark, dataset, requests)
+    after_clean = _table_counts(spark, dataset, "rows_after_clean")
+    ranges = requests.where(F.col("start_height") <= F.col("stop_height"))
+    fetched = match_ranges(idx.feeds.header_feed, gaps.bin_ranges(ranges, 100),
+                           start="bin_start", stop="bin_stop", how="left_semi")
+    ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, root, fetched))
+    after = _table_counts(spark, dataset, "rows_after")
+    return after_clean.join(after, "table_name")
+
+
+def _table_counts(spark: SparkSession, dataset: str, label: str) -> DataFrame:
+    counts = [store.read_table(spark, dataset, name).agg(F.count(F.lit(1)).alias(label))
+              .select(F.lit(name).alias("table_name"), label) for name in INDEX_TABLES]
+    # Counted now: the tables are rewritten by the next step.
+    return spark.createDataFrame(reduce(DataFrame.unionByName, counts).collect())

@@ -21,13 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainlake.operators import merge, rewards
 from chainlake.operators.merge import B
+from chainlake.plans import ingest
 from chainlake.plans import tables as t
-from chainlake.plans.tables import Index
 from chainlake.session import scratch_path
 from chainlake.sources import store
-from chainlake.sources.feeds import Feeds
 from chainlake.streaming.runner import BATCH, read_feed_stream, run_available
 
 TOPIC = "postgraphile:header_cids"
@@ -86,79 +84,13 @@ FROM header_feed GROUP BY block_number, block_hash
 
 # ------------------------------------------------------------------ sync
 
-CHILD_FEEDS = ["uncle_feed", "tx_feed", "receipt_feed"]
-CHILD_KEYS = {
-    "uncles": B + ["uncle_hash"],
-    "transactions": B + ["tx_hash"],
-    "receipts": B + ["tx_hash"],
-}
-
-
-def _upsert_stored(spark: SparkSession, dataset: str, name: str, rows: DataFrame,
-                   buckets: DataFrame) -> None:
-    """Last-write-wins upsert of ``rows`` into a stored child table."""
-    if not store.path_exists(spark, store.table_path(dataset, name)):
-        store.write_table(rows, dataset, name)
-        return
-    existing = store.rows_in_buckets(spark, dataset, name, buckets).drop(store.BUCKET)
-    merged = merge.merge_latest(existing.select(*rows.columns), rows, CHILD_KEYS[name])
-    store.rewrite_buckets(spark, dataset, name,
-                          merged.withColumn(store.BUCKET, store.bucket_of("block_number")), buckets)
-
-
-def _stored_rewards(spark: SparkSession, dataset: str, keys: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Rewards of the given headers from the stored child tables."""
-    def part(name):
-        return store.rows_in_buckets(spark, dataset, name, buckets).drop(store.BUCKET)
-
-    derived = rewards.derive_receipt_fields(part("receipts"), None)
-    fees = rewards.transaction_fees(keys, rewards.pair_receipts(part("transactions"), derived))
-    return rewards.block_rewards(fees, part("uncles")).select(*B, "reward")
-
-
 def sync_batch(spark: SparkSession, root: str, dataset: str, batch: DataFrame, batch_id: int) -> None:
     """Upsert one micro-batch of header deliveries and their child rows."""
     batch = batch.persist()
     try:
-        span = batch.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first()
-        if span["lo"] is None:
+        if batch.isEmpty():
             return
-        feeds = Feeds(spark, root)
-        seqs = batch.select("seq")
-        frames = {"header_feed": batch}
-        for name in CHILD_FEEDS:
-            # The height span is pushed into the scan; the seq join picks the
-            # rows delivered together with this batch's headers.
-            child = getattr(feeds, name).where(F.col("block_number").between(span["lo"], span["hi"]))
-            frames[name] = child.join(seqs, "seq", "left_semi")
-        bidx = Index.from_frames(spark, root, frames)
-        buckets = batch.select(store.bucket_of("block_number").alias(store.BUCKET)).distinct()
-        _upsert_stored(spark, dataset, "uncles", bidx.uncles, buckets)
-        _upsert_stored(spark, dataset, "transactions", bidx.transactions, buckets)
-        _upsert_stored(spark, dataset, "receipts", bidx.receipts_flat, buckets)
-
-        inc = merge.header_index(batch)
-        keys = inc.select(*B)
-        reward = _stored_rewards(spark, dataset, keys, buckets)
-        if store.path_exists(spark, store.table_path(dataset, "headers")):
-            existing = store.rows_in_buckets(spark, dataset, "headers", buckets).drop(store.BUCKET)
-            applied = existing.where(F.col("applied_batch") >= batch_id).select(*B)
-            inc = inc.join(applied, B, "left_anti")
-            touched = inc.select(*B, F.lit(True).alias("_touched"))
-            core = merge.merge_header_indexes(existing, inc)
-            kept = existing.select(*B, F.col("applied_batch").alias("_applied"), F.col("reward").alias("_reward"))
-            merged = core.join(touched, B, "left").join(kept, B, "left").join(
-                reward.withColumnRenamed("reward", "_new_reward"), B, "left")
-            rows = merged.select(
-                *core.columns,
-                F.when(F.col("_touched"), F.lit(batch_id).cast("long")).otherwise(F.col("_applied"))
-                .alias("applied_batch"),
-                F.coalesce("_new_reward", "_reward").alias("reward"))
-            store.rewrite_buckets(spark, dataset, "headers",
-                                  rows.withColumn(store.BUCKET, store.bucket_of("block_number")), buckets)
-        else:
-            rows = inc.withColumn("applied_batch", F.lit(batch_id).cast("long")).join(reward, B, "left")
-            store.write_table(rows, dataset, "headers")
+        ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, root, batch), batch_id=batch_id)
     finally:
         batch.unpersist()
 
