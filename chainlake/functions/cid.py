@@ -164,3 +164,22 @@ def _checksum(address: pd.Series) -> pd.Series:
 def checksum_address(address: Column) -> Column:
     """EIP-55 mixed-case form of a 20-byte hex address; input case is ignored."""
     return _checksum(address)
+
+
+@F.pandas_udf(T.StringType())
+def _key_from_hash(hash_hex: pd.Series) -> pd.Series:
+    out = []
+    for h in hash_hex:
+        try:
+            raw = bytes.fromhex(h[2:] if h.startswith("0x") else h)
+        except (AttributeError, ValueError):
+            out.append(None)
+            continue
+        out.append(mh_key_of(KECCAK_256 + raw) if len(raw) == 32 else None)
+    return pd.Series(out, dtype=object)
+
+
+def key_from_hash(hash_hex: Column) -> Column:
+    """Blob key of an object known by its 32-byte Keccak hash (hex text):
+    a header's blob is keyed by its block hash, a transaction's by its hash."""
+    return _key_from_hash(hash_hex)

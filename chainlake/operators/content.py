@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.functions.cid import CODECS, cid_from_hash, cid_from_key, content_address, checksum_address
+from chainlake.functions.cid import (CODECS, checksum_address, cid_from_hash, cid_from_key, content_address,
+                                     key_from_hash)
 
 
 def address_blobs(writes: DataFrame) -> DataFrame:
@@ -81,3 +82,27 @@ def checksum_addresses(addresses: DataFrame, col: str = "address") -> DataFrame:
     """Distinct lower-cased addresses with their EIP-55 checksummed form."""
     d = addresses.select(F.lower(col).alias("address")).where(F.col("address").isNotNull()).distinct()
     return d.withColumn("checksummed", checksum_address(F.col("address")))
+
+
+def clean_blobs(blobs: DataFrame, deleted_refs: DataFrame, surviving_refs: DataFrame,
+                keep_codecs: tuple[int, ...] = (CODECS["raw"],)) -> DataFrame:
+    """The blob table after cleaning index rows.
+
+    A blob goes when a removed index row refers to it (``mh_key``) and no
+    surviving row does, so bytes shared with rows outside the cleaned range
+    stay. Blobs stored under ``keep_codecs`` (contract code) are never
+    deleted. Both reference sets are de-duplicated before the anti-join, so
+    a blob referenced by many rows costs one row in the shuffle.
+    """
+    gone = deleted_refs.select("mh_key").distinct() \
+        .join(surviving_refs.select("mh_key").distinct(), "mh_key", "left_anti") \
+        .select(F.col("mh_key").alias("blob_key"))
+    drop = blobs.join(gone, "blob_key", "left_semi").where(~F.col("codec").isin(*keep_codecs)).select("blob_key")
+    return blobs.join(drop, "blob_key", "left_anti")
+
+
+def index_refs(rows: DataFrame, hash_col: str) -> DataFrame:
+    """Blob keys referenced by index rows: a header's and an uncle's bytes are
+    keyed by their hash, a transaction's by its hash. ``block_number`` is kept
+    so references can be split by height range."""
+    return rows.select("block_number", key_from_hash(F.col(hash_col)).alias("mh_key"))

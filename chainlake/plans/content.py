@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,23 @@ def link_header_edges(spark: SparkSession, root: str) -> DataFrame:
     h = Index(spark, root).headers.select("block_number", "block_hash", "parent_hash", "tx_root",
                                           "receipt_root", "state_root", "uncle_root")
     return content.link_header_edges(h)
+
+
+def clean_blobs(spark: SparkSession, root: str) -> DataFrame:
+    """The blob store after the cleaning requests of ``root`` remove index
+    rows: blobs only those rows referred to are deleted, code blobs never."""
+    from chainlake.operators.maintenance import clean_requests, kinds_cleaning
+    from chainlake.operators.ranges import match_ranges
+
+    idx = Index(spark, root)
+    cleaning = clean_requests(idx.feeds.resync_requests)
+    refs = {"headers": content.index_refs(idx.header_keys, "block_hash"),
+            "uncles": content.index_refs(idx.uncles, "uncle_hash"),
+            "transactions": content.index_refs(idx.transactions, "tx_hash")}
+    deleted, surviving = [], []
+    for table, r in refs.items():
+        ranges = cleaning.where(F.col("data_kind").isin(kinds_cleaning(table)))
+        deleted.append(match_ranges(r, ranges, how="left_semi"))
+        surviving.append(match_ranges(r, ranges, how="left_anti"))
+    return content.clean_blobs(content.put_blobs(idx.feeds.raw_blobs),
+                               reduce(DataFrame.unionByName, deleted), reduce(DataFrame.unionByName, surviving))

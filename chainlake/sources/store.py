@@ -29,6 +29,7 @@ from chainlake.session import scratch_path
 
 WIDTH = 100_000
 BUCKET = "bucket"
+SCHEMA_DIR = "_schema"
 
 # Sort key of each index table inside its bucket files (row-group min/max
 # statistics then prune point lookups on these columns).
@@ -78,13 +79,19 @@ def write_table(df: DataFrame, dataset: str, name: str, width: int = WIDTH) -> N
     """
     keys = TABLE_KEYS.get(name, ["block_number"])
     out = df.withColumn(BUCKET, bucket_of("block_number", width))
+    path = table_path(dataset, name)
     out.hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
-        .write.mode("overwrite").partitionBy(BUCKET).parquet(table_path(dataset, name))
+        .write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    # An empty table has no bucket files to read a schema from; a hidden
+    # schema-only file keeps it readable.
+    out.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{SCHEMA_DIR}")
 
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """An index table with its ``bucket`` column (use it in filters to prune)."""
-    return spark.read.parquet(table_path(dataset, name))
+    path = table_path(dataset, name)
+    schema = spark.read.parquet(f"{path}/{SCHEMA_DIR}").schema
+    return spark.read.schema(schema).parquet(path)
 
 
 def touched_buckets(ranges: DataFrame, start: str = "start_height", stop: str = "stop_height",
@@ -113,6 +120,7 @@ def rewrite_buckets(spark: SparkSession, dataset: str, name: str, new_rows: Data
     new_rows.hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
         .write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
     staged = spark.read.schema(read_table(spark, dataset, name).schema).parquet(stage)
+    staged = staged.select(*read_table(spark, dataset, name).columns)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
