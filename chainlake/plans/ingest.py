@@ -90,8 +90,8 @@ def receipts_with_topics(receipts: DataFrame, logs: DataFrame) -> DataFrame:
 
 
 def _write_or_merge(spark: SparkSession, dataset: str, name: str, rows: DataFrame,
-                    buckets: DataFrame) -> None:
-    if not store.path_exists(spark, store.table_path(dataset, name)):
+                    buckets: list[int]) -> None:
+    if not store.table_exists(spark, dataset, name):
         store.write_table(rows, dataset, name)
         return
     existing = store.rows_in_buckets(spark, dataset, name, buckets).drop(store.BUCKET)
@@ -101,18 +101,21 @@ def _write_or_merge(spark: SparkSession, dataset: str, name: str, rows: DataFram
 
 
 def _replace_buckets(spark: SparkSession, dataset: str, name: str, rows: DataFrame,
-                     buckets: DataFrame) -> None:
-    if not store.path_exists(spark, store.table_path(dataset, name)):
+                     buckets: list[int]) -> None:
+    if not store.table_exists(spark, dataset, name):
         store.write_table(rows, dataset, name)
         return
     store.rewrite_buckets(spark, dataset, name,
                           rows.withColumn(store.BUCKET, store.bucket_of("block_number")), buckets)
 
 
-def stored_rewards(spark: SparkSession, dataset: str, keys: DataFrame, buckets: DataFrame) -> DataFrame:
-    """Rewards of the given headers from the stored child tables."""
+def stored_rewards(spark: SparkSession, dataset: str, keys: DataFrame, buckets: list[int] | None) -> DataFrame:
+    """Rewards of the given headers from the stored child tables (of the
+    listed buckets, or all of them)."""
     def part(name):
-        return store.rows_in_buckets(spark, dataset, name, buckets).drop(store.BUCKET)
+        rows = store.read_table(spark, dataset, name) if buckets is None else \
+            store.rows_in_buckets(spark, dataset, name, buckets)
+        return rows.drop(store.BUCKET)
 
     logs = part("logs")
     derived = rewards.derive_receipt_fields(part("receipts"), logs)
@@ -131,17 +134,16 @@ def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFr
     full = {name: frames.get(name, spark.createDataFrame([], FEEDS[name])) for name in DELIVERY_FEEDS}
     idx = Index.from_frames(spark, "", full)
     headers = frames["header_feed"]
-    buckets = headers.select(store.bucket_of("block_number").alias(store.BUCKET)).distinct()
+    buckets = store.buckets_of(headers)
     if children:
-        for name, rows in child_tables(idx).items():
-            _write_or_merge(spark, dataset, name, rows, buckets)
+        store.run_concurrently([lambda n=n, r=r: _write_or_merge(spark, dataset, n, r, buckets)
+                                for n, r in child_tables(idx).items()])
         state = store.rows_in_buckets(spark, dataset, "state", buckets).drop(store.BUCKET)
         _replace_buckets(spark, dataset, "accounts", merge.upsert_accounts(state), buckets)
 
     inc = merge.header_index(headers)
     keys = inc.select(*B)
-    path = store.table_path(dataset, "headers")
-    if not store.path_exists(spark, path):
+    if not store.table_exists(spark, dataset, "headers"):
         rows = inc.withColumn("applied_batch", F.lit(batch_id).cast("long"))
         if children:
             rows = rows.join(stored_rewards(spark, dataset, keys, buckets), B, "left")

@@ -58,7 +58,15 @@ def write_index(spark: SparkSession, idx: Index, dataset: str) -> None:
     Overwriting with the same input gives the same tables, so a re-run is
     idempotent.
     """
-    store.write_tables(index_tables(idx), dataset, WRITE_ORDER)
+    tables = index_tables(idx)
+    # Child tables are independent of each other and are written together;
+    # headers follow once they are all in place.
+    store.write_tables(tables, dataset, WRITE_ORDER[:-1])
+    # Rewards come from the child tables just written (already merged and
+    # compact) instead of merging the feeds a second time.
+    headers = idx.headers.withColumn("applied_batch", F.lit(None).cast("long"))
+    rewards = ingest.stored_rewards(spark, dataset, headers.select(*B), None)
+    store.write_table(headers.join(rewards, B, "left").select(*ingest.HEADER_STORED), dataset, "headers")
 
 
 def index_feeds(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
@@ -153,8 +161,9 @@ def reset_stored_validation(spark: SparkSession, dataset: str, requests: DataFra
     """Apply every request with ``reset_validation`` to a stored header table."""
     ranges = requests.where(F.col("reset_validation") & (F.col("start_height") <= F.col("stop_height")))
     buckets = store.touched_buckets(ranges)
-    rows = store.rows_in_buckets(spark, dataset, "headers", buckets)
-    store.rewrite_buckets(spark, dataset, "headers", maintenance.reset_validation(rows, ranges), buckets)
+    if buckets:
+        rows = store.rows_in_buckets(spark, dataset, "headers", buckets)
+        store.rewrite_buckets(spark, dataset, "headers", maintenance.reset_validation(rows, ranges), buckets)
 
 
 RESET_VALIDATION_SQL = """
@@ -187,11 +196,21 @@ def clean_stored_range(spark: SparkSession, dataset: str, requests: DataFrame) -
     unknown kind).
     """
     cleaning = maintenance.clean_requests(requests)
-    for name in ["storage", "accounts", "state", "receipts", "transactions", "uncles", "headers"]:
-        ranges = cleaning.where(F.col("data_kind").isin(maintenance.kinds_cleaning(name)))
-        buckets = store.touched_buckets(ranges)
-        rows = store.rows_in_buckets(spark, dataset, name, buckets)
-        store.rewrite_buckets(spark, dataset, name, match_ranges(rows, ranges, how="left_anti"), buckets)
+    # (kind, bucket) pairs of all cleaning requests: a short list, one job.
+    pairs = cleaning.select("data_kind", F.explode(F.sequence(
+        store.bucket_of("start_height"), store.bucket_of("stop_height"))).alias(store.BUCKET)).distinct().collect()
+    def clean(name):
+        kinds = maintenance.kinds_cleaning(name)
+        buckets = sorted({p[store.BUCKET] for p in pairs if p["data_kind"] in kinds})
+        if buckets:
+            ranges = cleaning.where(F.col("data_kind").isin(kinds))
+            rows = store.rows_in_buckets(spark, dataset, name, buckets)
+            store.rewrite_buckets(spark, dataset, name, match_ranges(rows, ranges, how="left_anti"), buckets)
+
+    # Child tables are cleaned together, headers after them.
+    store.run_concurrently([lambda n=n: clean(n) for n in
+                            ["storage", "accounts", "state", "receipts", "transactions", "uncles"]])
+    clean("headers")
     return maintenance.ignored_requests(requests)
 
 

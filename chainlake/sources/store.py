@@ -14,22 +14,26 @@ touch:
    file, because a dynamic overwrite leaves buckets it has no rows for as
    they were.
 
-Blobs are keyed by content, not height; their table is partitioned by the
-first base32 character after the key prefix instead.
+A table's schema is kept beside its files in a hidden JSON file, so an empty
+table stays readable. Which buckets exist is read from the folder listing,
+not from the data.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainlake.session import scratch_path
 
 WIDTH = 100_000
 BUCKET = "bucket"
-SCHEMA_DIR = "_schema"
+SCHEMA_FILE = "_schema.json"
 
 # Sort key of each index table inside its bucket files (row-group min/max
 # statistics then prune point lookups on these columns).
@@ -66,10 +70,44 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def bucket_folders(spark: SparkSession, path: str) -> set[int]:
+    """Buckets that have a folder under a table path (a listing, no job)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return set()
+    out = set()
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{BUCKET}="):
+            out.add(int(name.split("=", 1)[1]))
+    return out
+
+
+def _write_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    fs, hpath = _fs_path(spark, f"{path}/{SCHEMA_FILE}")
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(schema.json().encode("utf-8")))
+    stream.close()
+
+
+def _read_schema(spark: SparkSession, path: str) -> T.StructType:
+    fs, hpath = _fs_path(spark, f"{path}/{SCHEMA_FILE}")
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return T.StructType.fromJson(json.loads(reader.readLine()))
+    finally:
+        reader.close()
+
+
 def table_path(dataset: str, name: str) -> str:
     return f"{dataset.rstrip('/')}/{name}"
 
 
+def table_exists(spark: SparkSession, dataset: str, name: str) -> bool:
+    return path_exists(spark, f"{table_path(dataset, name)}/{SCHEMA_FILE}")
+
+
 def write_table(df: DataFrame, dataset: str, name: str, width: int = WIDTH) -> None:
     """Write (replace) a whole index table, bucketed by height and sorted by key.
 
@@ -82,28 +120,42 @@ def write_table(df: DataFrame, dataset: str, name: str, width: int = WIDTH) -> N
     path = table_path(dataset, name)
     out.hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
         .write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    # An empty table has no bucket files to read a schema from; a hidden
-    # schema-only file keeps it readable.
-    out.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{path}/{SCHEMA_DIR}")
+    _write_schema(df.sparkSession, path, out.schema)
 
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     """An index table with its ``bucket`` column (use it in filters to prune)."""
     path = table_path(dataset, name)
-    schema = spark.read.parquet(f"{path}/{SCHEMA_DIR}").schema
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(_read_schema(spark, path)).parquet(path)
 
 
 def touched_buckets(ranges: DataFrame, start: str = "start_height", stop: str = "stop_height",
-                    width: int = WIDTH) -> DataFrame:
-    """Distinct buckets overlapped by inclusive ranges with ``start <= stop``."""
+                    width: int = WIDTH) -> list[int]:
+    """Buckets overlapped by inclusive ranges with ``start <= stop``.
+
+    The answer is a short list (bounded by the number of height buckets a
+    chain has, not by its data), so it is brought to the driver and used as
+    a static partition filter.
+    """
     r = ranges.where(F.col(start) <= F.col(stop))
-    return r.select(F.explode(F.sequence(bucket_of(start, width), bucket_of(stop, width))).alias(BUCKET)) \
-        .distinct()
+    b = r.select(F.explode(F.sequence(bucket_of(start, width), bucket_of(stop, width))).alias(BUCKET)).distinct()
+    return sorted(row[BUCKET] for row in b.collect())
+
+
+def buckets_of(rows: DataFrame, height: str = "block_number", width: int = WIDTH) -> list[int]:
+    """Distinct height buckets of some rows, as a short list."""
+    b = rows.select(bucket_of(height, width).alias(BUCKET)).distinct()
+    return sorted(row[BUCKET] for row in b.collect())
+
+
+def rows_in_buckets(spark: SparkSession, dataset: str, name: str, buckets: list[int]) -> DataFrame:
+    """Rows of the listed buckets only (the scan reads no other bucket)."""
+    keep = F.col(BUCKET).isin(*buckets) if buckets else F.lit(False)
+    return read_table(spark, dataset, name).where(keep)
 
 
 def rewrite_buckets(spark: SparkSession, dataset: str, name: str, new_rows: DataFrame,
-                    buckets: DataFrame) -> None:
+                    buckets: list[int]) -> None:
     """Replace the listed buckets of a stored table with ``new_rows``.
 
     ``new_rows`` must hold the complete new contents of those buckets (with
@@ -112,36 +164,35 @@ def rewrite_buckets(spark: SparkSession, dataset: str, name: str, new_rows: Data
     """
     keys = TABLE_KEYS.get(name, ["block_number"])
     path = table_path(dataset, name)
-    # Buckets that hold rows now; the list is bounded by the number of
-    # buckets the ranges touch (a few per request), never by the data.
-    present = [r[BUCKET] for r in rows_in_buckets(spark, dataset, name, buckets)
-               .select(BUCKET).distinct().collect()]
+    schema = _read_schema(spark, path)
+    present = bucket_folders(spark, path) & set(buckets)
     stage = scratch_path(spark, f"stage-{name}")
-    new_rows.hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
+    new_rows.select(*schema.fieldNames()).hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
         .write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    staged = spark.read.schema(read_table(spark, dataset, name).schema).parquet(stage)
-    staged = staged.select(*read_table(spark, dataset, name).columns)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    kept = {r[BUCKET] for r in staged.select(BUCKET).distinct().collect()}
-    empty = spark.createDataFrame([], staged.drop(BUCKET).schema)
-    for bucket in sorted(set(present) - kept):
-        empty.write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
-
-
-def rows_in_buckets(spark: SparkSession, dataset: str, name: str, buckets: DataFrame) -> DataFrame:
-    """Rows of the listed buckets only; the semi-join on the partition
-    column becomes a dynamic partition-pruning filter on the scan."""
-    return read_table(spark, dataset, name).join(F.broadcast(buckets), BUCKET, "left_semi")
+    kept = bucket_folders(spark, stage)
+    if kept:
+        spark.read.schema(schema).parquet(stage).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    emptied = present - kept
+    if emptied:
+        empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != BUCKET]))
+        run_concurrently([lambda b=b: empty.write.mode("overwrite").parquet(f"{path}/{BUCKET}={b}")
+                          for b in sorted(emptied)])
+
+
+def run_concurrently(tasks: Sequence[Callable[[], None]], workers: int = 8) -> None:
+    """Run independent Spark actions from several driver threads, so their
+    jobs share the cluster instead of queueing one after another."""
+    if len(tasks) <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
 
 
 def write_tables(tables: dict[str, DataFrame], dataset: str, order: Sequence[str],
                  width: int = WIDTH) -> None:
-    """Write several index tables in the given order (children before headers,
-    so a reader that goes through headers never sees a half-written block)."""
-    for name in order:
-        write_table(tables[name], dataset, name, width)
+    """Write several independent index tables concurrently."""
+    run_concurrently([lambda n=n: write_table(tables[n], dataset, n, width) for n in order])

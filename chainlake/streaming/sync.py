@@ -55,18 +55,14 @@ def insert_feed(spark: SparkSession, root: str, out: str | None = None) -> DataF
         first = batch.groupBy(*B).agg(F.min("seq").alias("seq")) \
             .withColumn(store.BUCKET, store.bucket_of("block_number"))
         if store.path_exists(spark, events):
-            buckets = first.select(store.BUCKET).distinct()
+            buckets = store.buckets_of(first)
             prior = spark.read.schema(EVENT_SCHEMA).parquet(events) \
-                .where(F.col(BATCH) < batch_id).join(F.broadcast(buckets), store.BUCKET, "left_semi")
+                .where((F.col(BATCH) < batch_id) & F.col(store.BUCKET).isin(*buckets))
             first = first.join(prior.select(*B), B, "left_anti")
         rows = insert_events(first).withColumn(store.BUCKET, store.bucket_of("block_number")) \
             .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.write.mode("overwrite").partitionBy(store.BUCKET, BATCH).parquet(events)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(store.BUCKET, BATCH).parquet(events)
 
     stream = read_feed_stream(spark, root, "header_feed").select(*B, "seq")
     run_available(stream, f"{out}/checkpoint", on_batch, output_mode="append")
