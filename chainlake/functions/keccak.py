@@ -65,11 +65,56 @@ def _permute(a: np.ndarray) -> np.ndarray:
     return a
 
 
+_MASK = (1 << 64) - 1
+_PI_TABLE = [(src, dst, rot) for src, dst, rot in _PI_SRC]
+
+
+def _permute_scalar(a: list[int]) -> list[int]:
+    """Keccak-f[1600] on 25 Python integers (one message at a time).
+
+    For a single short message this is far cheaper than array operations,
+    whose fixed cost per call dominates when there is only one column.
+    """
+    for rc in ROUND_CONSTANTS:
+        c = [a[x] ^ a[x + 5] ^ a[x + 10] ^ a[x + 15] ^ a[x + 20] for x in range(5)]
+        d = [c[(x - 1) % 5] ^ (((c[(x + 1) % 5] << 1) | (c[(x + 1) % 5] >> 63)) & _MASK) for x in range(5)]
+        a = [a[i] ^ d[i % 5] for i in range(25)]
+        b = [0] * 25
+        for src, dst, rot in _PI_TABLE:
+            v = a[src]
+            b[dst] = ((v << rot) | (v >> (64 - rot))) & _MASK if rot else v
+        a = [b[i] ^ (~b[5 * (i // 5) + (i + 1) % 5] & b[5 * (i // 5) + (i + 2) % 5]) for i in range(25)]
+        a[0] ^= rc
+    return a
+
+
+def _keccak_scalar(message: bytes, pad: int) -> bytes:
+    m = bytes(message)
+    nb = len(m) // RATE + 1
+    buf = bytearray(nb * RATE)
+    buf[:len(m)] = m
+    buf[len(m)] ^= pad
+    buf[-1] ^= 0x80
+    state = [0] * 25
+    for j in range(nb):
+        block = buf[j * RATE:(j + 1) * RATE]
+        for i in range(RATE // 8):
+            state[i] ^= int.from_bytes(block[8 * i:8 * i + 8], "little")
+        state = _permute_scalar(state)
+    return b"".join(state[i].to_bytes(8, "little") for i in range(4))
+
+
+# Below this many messages, hashing one by one on integers is faster.
+SMALL_BATCH = 16
+
+
 def keccak256_batch(messages: Sequence[bytes | None], pad: int = 0x01) -> list[bytes | None]:
     """Keccak-256 digests of a batch of messages (None stays None).
 
     ``pad`` is the domain byte: 0x01 for Keccak (Ethereum), 0x06 for SHA3.
     """
+    if len(messages) < SMALL_BATCH:
+        return [None if m is None else _keccak_scalar(m, pad) for m in messages]
     n = len(messages)
     out: list[bytes | None] = [None] * n
     idx = [i for i, m in enumerate(messages) if m is not None]
@@ -103,4 +148,4 @@ def keccak256_batch(messages: Sequence[bytes | None], pad: int = 0x01) -> list[b
 
 
 def keccak256(message: bytes) -> bytes:
-    return keccak256_batch([message])[0]
+    return _keccak_scalar(message, 0x01)
