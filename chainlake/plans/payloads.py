@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.cid import CODECS
-from chainlake.operators import content, decode
+from chainlake.operators import content, decode, objects
 from chainlake.operators.merge import B
 from chainlake.operators.ranges import match_ranges
 from chainlake.plans import ingest
@@ -144,8 +144,9 @@ def payload_feeds(decoded: DataFrame, chain_id: int = 1, derive: bool = True) ->
 
 def object_blobs(decoded: DataFrame, with_code: bool = True) -> DataFrame:
     """Every decoded object's bytes as blob writes (``blob_key, seq, codec,
-    data``): headers, uncles, transactions, receipts, account values and,
-    with ``with_code``, contract code keyed by its supplied hash."""
+    data``): headers, uncles, transactions, receipts, account values, the
+    nodes of each block's transaction and receipt tries, and, with
+    ``with_code``, contract code keyed by its supplied hash."""
     ok = decode.accepted(decoded)
     parts = [
         ok.select("seq", F.lit(CODECS["header"]).alias("codec"), F.col("header.raw").alias("data")),
@@ -154,6 +155,10 @@ def object_blobs(decoded: DataFrame, with_code: bool = True) -> DataFrame:
         ok.select("seq", F.lit(CODECS["receipt"]).alias("codec"), F.explode("receipts.raw").alias("data")),
         decode.extract_state_nodes(ok).where(F.col("node_type") == 2)
         .select("seq", F.lit(CODECS["account"]).alias("codec"), F.col("value").alias("data")),
+        ok.select("seq", F.lit(CODECS["tx_trie"]).alias("codec"),
+                  F.explode(objects.trie_node_blobs("transactions.raw")).alias("data")),
+        ok.select("seq", F.lit(CODECS["receipt_trie"]).alias("codec"),
+                  F.explode(objects.trie_node_blobs("receipts.raw")).alias("data")),
     ]
     blobs = parts[0]
     for p in parts[1:]:
