@@ -15,7 +15,7 @@ import numpy as np
 
 RATE = 136  # bytes absorbed per block for a 256-bit output
 
-# Keccak-f[1600] round constants (the 24 iota values of the Keccak reference).
+# Keccak-f[1600] round constants (the 24 iota values of the Keccak specification).
 ROUND_CONSTANTS = [
     0x0000000000000001, 0x0000000000008082, 0x800000000000808A, 0x8000000080008000,
     0x000000000000808B, 0x0000000080000001, 0x8000000080008081, 0x8000000000008009,

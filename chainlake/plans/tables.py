@@ -119,8 +119,8 @@ class Index:
         return merge.upsert_sources(self.feeds.data_sources)
 
 
-# Reference SQL (DuckDB) for the index tables, as CTE bodies that the jobs'
-# reference queries compose. Each keeps the greatest-seq row per key; ties
+# SQL (DuckDB) stating the index tables, as CTE bodies that the SQL of the
+# jobs composes. Each keeps the greatest-seq row per key; ties
 # within one delivery go to the greatest values, as in ``merge.latest_by_key``.
 
 HEADER_LATEST_SQL = """

@@ -1,4 +1,4 @@
-"""Compare a Spark job with its reference SQL run by DuckDB on the same files."""
+"""Compare a Spark job with SQL stating its result, run by DuckDB on the same files."""
 
 from __future__ import annotations
 
