@@ -107,6 +107,20 @@ def decode_trie_nodes(blobs: DataFrame) -> DataFrame:
     return blobs.where(F.col("codec").isin(*TRIE_CODECS)).select("blob_key", "codec", "data").mapInArrow(run, schema)
 
 
+def trie_edges(nodes: DataFrame) -> DataFrame:
+    """Merkle-graph edges from each decoded trie node to its children:
+    ``src`` is the node's CID, ``label`` the branch nibble (hex digit) or
+    ``next`` for an extension, ``dst`` the child's CID (or the hex of an
+    embedded child)."""
+    from chainlake.functions.cid import cid_from_key
+
+    ok = nodes.where(F.col("error").isNull() & (F.size("children") > 0))
+    e = ok.select(cid_from_key(F.col("blob_key"), F.col("codec")).alias("src"), "kind",
+                  F.posexplode("children").alias("slot", "dst")).where(F.col("dst").isNotNull())
+    label = F.when(F.col("kind") == "branch", F.lower(F.hex("slot"))).otherwise(F.lit("next"))
+    return e.select("src", label.alias("label"), "dst")
+
+
 @F.pandas_udf(T.StringType())
 def _cid_of_hash(codec: pd.Series, hash_hex: pd.Series) -> pd.Series:
     out = []

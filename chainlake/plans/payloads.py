@@ -183,18 +183,27 @@ def put_stored_blobs(spark: SparkSession, dataset: str, writes: DataFrame) -> No
 # ------------------------------------------------------------------ pipelines
 
 def index_payloads(spark: SparkSession, payloads: DataFrame, dataset: str, chain_id: int = 1,
-                   derive: bool = True) -> DataFrame:
+                   derive: bool = True, batch_id: int | None = None) -> DataFrame:
     """Decode, verify, address and index payloads as whole blocks; return the
-    rejects (a rejected payload contributes no row to any table)."""
+    rejects (a rejected payload contributes no row to any table).
+
+    With a ``batch_id`` (a stream's micro-batch) the call is idempotent: the
+    batch's rejects replace those of an earlier attempt and header counts
+    are not raised twice.
+    """
     decoded = decode.decode_payloads(payloads).persist()
     try:
-        rejects = decode.rejected(decoded)
-        rejects.write.mode("append").parquet(store.table_path(dataset, "rejects"))
+        rejects = decode.rejected(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if batch_id is None:
+            rejects.write.mode("append").parquet(store.table_path(dataset, "rejects"))
+        else:
+            rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("batch_id").parquet(store.table_path(dataset, "rejects"))
         put_stored_blobs(spark, dataset, object_blobs(decoded, with_code=derive))
         frames = payload_feeds(decoded, chain_id, derive)
         senders = frames.pop("_senders")
         if not frames["header_feed"].isEmpty():
-            ingest.apply_deliveries(spark, dataset, frames)
+            ingest.apply_deliveries(spark, dataset, frames, batch_id=batch_id)
         senders.unpersist()
     finally:
         decoded.unpersist()
@@ -212,3 +221,20 @@ def publish_decoded(spark: SparkSession, decoded: DataFrame, dataset: str) -> No
         ingest.apply_deliveries(spark, dataset, frames)
     finally:
         decoded.unpersist()
+
+
+def sync_payloads(spark: SparkSession, landing: str, dataset: str, chain_id: int = 1,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Index payloads as they land in a folder (an archive laid out by
+    ``write_archive``), one micro-batch at a time, exactly once per
+    delivery; returns the header index. No watermark and no de-duplication:
+    a repeated delivery raises its header's validation count."""
+    from chainlake.streaming.runner import run_available
+
+    reader = spark.readStream.schema(f"{decode.PAYLOAD_DDL}, {store.BUCKET} bigint")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(landing).drop(store.BUCKET)
+    run_available(stream, f"{dataset}/_checkpoint",
+                  lambda df, bid: index_payloads(spark, df, dataset, chain_id, batch_id=bid), output_mode="append")
+    return store.read_table(spark, dataset, "headers")
