@@ -106,3 +106,32 @@ def index_refs(rows: DataFrame, hash_col: str) -> DataFrame:
     keyed by their hash, a transaction's by its hash. ``block_number`` is kept
     so references can be split by height range."""
     return rows.select("block_number", key_from_hash(F.col(hash_col)).alias("mh_key"))
+
+
+ZERO_ADDRESS = "0x" + "0" * 40
+
+
+def normalize_keys(df: DataFrame, addresses: list[str] = (), blank_zero: list[str] = (),
+                   leaf_keys: list[str] = ()) -> DataFrame:
+    """Normalise key columns the way the index stores them.
+
+    ``blank_zero`` columns (sender, contract) turn null or the zero address
+    into ``""``; ``leaf_keys`` columns turn null or an all-zero key into
+    ``""`` and left-pad the rest to 32 bytes of hex; ``addresses`` columns
+    get their EIP-55 checksummed spelling. Checksums are computed once per
+    distinct address and joined back, so a hot address costs one hash.
+    """
+    out = df
+    for c in blank_zero:
+        low = F.lower(F.col(c))
+        out = out.withColumn(c, F.when(F.col(c).isNull() | (low == ZERO_ADDRESS), F.lit("")).otherwise(F.col(c)))
+    for c in leaf_keys:
+        digits = F.regexp_replace(F.lower(F.col(c)), "^0x", "")
+        zero = F.col(c).isNull() | (F.regexp_replace(digits, "0", "") == "")
+        out = out.withColumn(c, F.when(zero, F.lit("")).otherwise(F.concat(F.lit("0x"), F.lpad(digits, 64, "0"))))
+    for c in addresses:
+        distinct = out.select(F.lower(F.col(c)).alias("_a")).where(F.col("_a").rlike("^0x[0-9a-f]{40}$")).distinct()
+        sums = distinct.select("_a", checksum_address(F.col("_a")).alias("_cs"))
+        out = out.withColumn("_a", F.lower(F.col(c))).join(sums, "_a", "left") \
+            .withColumn(c, F.coalesce(F.col("_cs"), F.col(c))).drop("_a", "_cs")
+    return out

@@ -209,3 +209,17 @@ def test_reach_of_a_long_chain_needs_no_recursion(spark):
     out = forks.canonical_headers(forks.header_reach(_links(spark, rows)))
     assert out.where(F.col("block_number") == 1500).collect()[0].block_hash == "0xa1500"
     assert out.where(F.col("block_number") == 1500).collect()[0].reach == 3000
+
+
+def test_normalize_keys(spark):
+    from chainlake.operators.content import normalize_keys
+    df = spark.createDataFrame([
+        ("0xae9bea628c4ce503dcfd7e305cab4e29e7476593", "0x0000000000000000000000000000000000000000", "0x0abc"),
+        ("0xAE9BEA628C4CE503DCFD7E305CAB4E29E7476593", None, "0x0000"),
+        ("0x0000000000000000000000000000000000000000", "0x12", None)], "dst string, src string, leaf string")
+    out = normalize_keys(df, addresses=["dst"], blank_zero=["src"], leaf_keys=["leaf"]).collect()
+    rows = sorted((r.dst, r.src, r.leaf) for r in out)
+    assert rows == sorted([
+        ("0xAE9BeA628c4ce503dcFd7E305CAB4e29E7476593", "", "0x" + "0" * 60 + "0abc"),
+        ("0xAE9BeA628c4ce503dcFd7E305CAB4e29E7476593", "", ""),
+        ("0x0000000000000000000000000000000000000000", "0x12", "")])
