@@ -81,7 +81,10 @@ def header_reach(headers: DataFrame) -> DataFrame:
     g = header_graph(headers)
     linked = g.where(F.col("parent_headers").isNotNull())
     contested = g.where(F.col("headers") >= 2)
-    dp = _resolve_runs(g)
+    # Both intermediate results feed several joins below; checkpointing them
+    # (contested headers only, then one row per single header) keeps each
+    # later plan from re-deriving them.
+    dp = _resolve_runs(g).checkpoint()
 
     # Singles: does each reach the next single height, and how high inside?
     to_single = linked.where(F.col("headers") == 1).select(
@@ -94,7 +97,7 @@ def header_reach(headers: DataFrame) -> DataFrame:
     breaks = singles.where(~F.col("conn")).select(F.col("block_number").alias("brk"),
                                                   F.col("local").alias("brk_reach"))
     nxt = next_position(singles.select(*B), breaks, [], "block_number", "brk", out="brk")
-    single_reach = nxt.join(breaks, "brk").select(*B, F.col("brk_reach").alias("reach"))
+    single_reach = nxt.join(breaks, "brk").select(*B, F.col("brk_reach").alias("reach")).checkpoint()
 
     # A contested header that reaches the single above its run inherits its reach.
     exit_reach = single_reach.select(F.col("block_number").alias("exit_number"), F.col("reach").alias("exit_reach"))
