@@ -97,7 +97,7 @@ def _write_or_merge(spark: SparkSession, dataset: str, name: str, rows: DataFram
     existing = store.rows_in_buckets(spark, dataset, name, buckets).drop(store.BUCKET)
     merged = merge.merge_latest(existing.select(*rows.columns), rows, CHILD_KEYS[name])
     store.rewrite_buckets(spark, dataset, name,
-                          merged.withColumn(store.BUCKET, store.bucket_of("block_number")), buckets)
+                          store.with_bucket(spark, dataset, merged), buckets)
 
 
 def _replace_buckets(spark: SparkSession, dataset: str, name: str, rows: DataFrame,
@@ -106,7 +106,7 @@ def _replace_buckets(spark: SparkSession, dataset: str, name: str, rows: DataFra
         store.write_table(rows, dataset, name)
         return
     store.rewrite_buckets(spark, dataset, name,
-                          rows.withColumn(store.BUCKET, store.bucket_of("block_number")), buckets)
+                          store.with_bucket(spark, dataset, rows), buckets)
 
 
 def stored_rewards(spark: SparkSession, dataset: str, keys: DataFrame, buckets: list[int] | None) -> DataFrame:
@@ -134,7 +134,7 @@ def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFr
     full = {name: frames.get(name, spark.createDataFrame([], FEEDS[name])) for name in DELIVERY_FEEDS}
     idx = Index.from_frames(spark, "", full)
     headers = frames["header_feed"]
-    buckets = store.buckets_of(headers)
+    buckets = store.buckets_of(headers, width=store.dataset_width(spark, dataset))
     if children:
         store.run_concurrently([lambda n=n, r=r: _write_or_merge(spark, dataset, n, r, buckets)
                                 for n, r in child_tables(idx).items()])
@@ -169,5 +169,5 @@ def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFr
         F.when(F.col("_touched"), F.lit(batch_id).cast("long")).otherwise(F.col("_applied")).alias("applied_batch"),
         F.coalesce("_new_reward", "_reward").alias("reward"))
     store.rewrite_buckets(spark, dataset, "headers",
-                          rows.select(*HEADER_STORED).withColumn(store.BUCKET, store.bucket_of("block_number")),
+                          store.with_bucket(spark, dataset, rows.select(*HEADER_STORED)),
                           buckets)

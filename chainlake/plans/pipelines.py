@@ -160,7 +160,7 @@ def reset_validation(spark: SparkSession, root: str, dataset: str | None = None)
 def reset_stored_validation(spark: SparkSession, dataset: str, requests: DataFrame) -> None:
     """Apply every request with ``reset_validation`` to a stored header table."""
     ranges = requests.where(F.col("reset_validation") & (F.col("start_height") <= F.col("stop_height")))
-    buckets = store.touched_buckets(ranges)
+    buckets = store.touched_buckets(ranges, width=store.dataset_width(spark, dataset))
     if buckets:
         rows = store.rows_in_buckets(spark, dataset, "headers", buckets)
         store.rewrite_buckets(spark, dataset, "headers", maintenance.reset_validation(rows, ranges), buckets)
@@ -196,9 +196,11 @@ def clean_stored_range(spark: SparkSession, dataset: str, requests: DataFrame) -
     unknown kind).
     """
     cleaning = maintenance.clean_requests(requests)
+    width = store.dataset_width(spark, dataset)
     # (kind, bucket) pairs of all cleaning requests: a short list, one job.
     pairs = cleaning.select("data_kind", F.explode(F.sequence(
-        store.bucket_of("start_height"), store.bucket_of("stop_height"))).alias(store.BUCKET)).distinct().collect()
+        store.bucket_of("start_height", width), store.bucket_of("stop_height", width))).alias(store.BUCKET)) \
+        .distinct().collect()
     def clean(name):
         kinds = maintenance.kinds_cleaning(name)
         buckets = sorted({p[store.BUCKET] for p in pairs if p["data_kind"] in kinds})

@@ -16,7 +16,9 @@ touch:
 
 A table's schema is kept beside its files in a hidden JSON file, so an empty
 table stays readable. Which buckets exist is read from the folder listing,
-not from the data.
+not from the data. The bucket width is a property of the dataset (a small
+JSON file at its root): a dataset that follows the chain head can use
+narrow buckets, so each micro-batch rewrites only a few thousand heights.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ from chainlake.session import scratch_path
 WIDTH = 100_000
 BUCKET = "bucket"
 SCHEMA_FILE = "_schema.json"
+DATASET_FILE = "_dataset.json"
 
 # Sort key of each index table inside its bucket files (row-group min/max
 # statistics then prune point lookups on these columns).
@@ -100,6 +103,39 @@ def _read_schema(spark: SparkSession, path: str) -> T.StructType:
         reader.close()
 
 
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(bytearray(text.encode("utf-8")))
+    stream.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def dataset_width(spark: SparkSession, dataset: str, width: int | None = None) -> int:
+    """The height-bucket width of a dataset. The first call with ``width``
+    on a new dataset fixes it; later calls return the stored width."""
+    path = f"{dataset.rstrip('/')}/{DATASET_FILE}"
+    if path_exists(spark, path):
+        return int(json.loads(_read_text(spark, path))["width"])
+    chosen = width or WIDTH
+    _write_text(spark, path, json.dumps({"width": chosen}))
+    return chosen
+
+
+def with_bucket(spark: SparkSession, dataset: str, df: DataFrame) -> DataFrame:
+    """Rows with the ``bucket`` column of the dataset's width."""
+    return df.withColumn(BUCKET, bucket_of("block_number", dataset_width(spark, dataset)))
+
+
 def table_path(dataset: str, name: str) -> str:
     return f"{dataset.rstrip('/')}/{name}"
 
@@ -108,7 +144,7 @@ def table_exists(spark: SparkSession, dataset: str, name: str) -> bool:
     return path_exists(spark, f"{table_path(dataset, name)}/{SCHEMA_FILE}")
 
 
-def write_table(df: DataFrame, dataset: str, name: str, width: int = WIDTH) -> None:
+def write_table(df: DataFrame, dataset: str, name: str, width: int | None = None) -> None:
     """Write (replace) a whole index table, bucketed by height and sorted by key.
 
     Rows are shuffled by bucket with a rebalance hint, so each bucket is
@@ -116,6 +152,7 @@ def write_table(df: DataFrame, dataset: str, name: str, width: int = WIDTH) -> N
     task into several files.
     """
     keys = TABLE_KEYS.get(name, ["block_number"])
+    width = dataset_width(df.sparkSession, dataset, width)
     out = df.withColumn(BUCKET, bucket_of("block_number", width))
     path = table_path(dataset, name)
     out.hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
@@ -193,6 +230,8 @@ def run_concurrently(tasks: Sequence[Callable[[], None]], workers: int = 8) -> N
 
 
 def write_tables(tables: dict[str, DataFrame], dataset: str, order: Sequence[str],
-                 width: int = WIDTH) -> None:
+                 width: int | None = None) -> None:
     """Write several independent index tables concurrently."""
+    if order:
+        dataset_width(tables[order[0]].sparkSession, dataset, width)
     run_concurrently([lambda n=n: write_table(tables[n], dataset, n, width) for n in order])

@@ -92,13 +92,16 @@ def sync_batch(spark: SparkSession, root: str, dataset: str, batch: DataFrame, b
 
 
 def sync_stream(spark: SparkSession, root: str, dataset: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, width: int | None = None) -> DataFrame:
     """Index every header delivery of ``root`` as a stream; return the header index.
 
     ``dataset`` holds the index tables and the stream's checkpoint; running
     again with the same folder resumes from the checkpoint.
     """
     dataset = dataset or scratch_path(spark, "sync")
+    # A dataset that follows the chain head can ask for narrow height
+    # buckets, so each micro-batch rewrites only a few thousand heights.
+    store.dataset_width(spark, dataset, width)
     stream = read_feed_stream(spark, root, "header_feed", max_files_per_trigger)
     run_available(stream, f"{dataset}/_checkpoint",
                   lambda df, bid: sync_batch(spark, root, dataset, df, bid), output_mode="append")

@@ -120,8 +120,12 @@ def split_root(spark):
 def test_sync_stream_in_batches_and_restart(spark, split_root):
     src = os.path.join(data_root(), "odd")
     dataset = scratch_path(spark, "test-sync")
-    out = sync.sync_stream(spark, split_root, dataset, max_files_per_trigger=1)
+    # Narrow buckets, as a dataset following the chain head would use.
+    out = sync.sync_stream(spark, split_root, dataset, max_files_per_trigger=1, width=1000)
     compare(out, src, sync.SYNC_STREAM_SQL)
+    assert store.dataset_width(spark, dataset) == 1000
+    heights = spark.read.parquet(f"{src}/header_feed.parquet").select("block_number").distinct().collect()
+    assert store.bucket_folders(spark, store.table_path(dataset, "headers")) == {r[0] // 1000 for r in heights}
     # A restart from the checkpoint finds nothing new and changes nothing.
     again = sync.sync_stream(spark, split_root, dataset, max_files_per_trigger=1)
     compare(again, src, sync.SYNC_STREAM_SQL)
