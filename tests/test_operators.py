@@ -1,5 +1,6 @@
 """Operators on small rows built by the tests: published hash vectors, gap and
-bin cases, reward arithmetic, fork choice and removal checks."""
+bin cases, reward arithmetic, fork choice and removal checks. Every block,
+hash and address below is made up for the tests."""
 
 import hashlib
 import os

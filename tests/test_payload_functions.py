@@ -63,6 +63,7 @@ def test_contract_address_from_sender_and_nonce():
 
 
 def _block(txs, receipts, tx_root=None, receipt_root=None):
+    """A block made up for the test around the given transactions and receipts."""
     header = [bytes(32), bytes(32), bytes(20), bytes(32),
               tx_root if tx_root is not None else ordered_root([rlp.encode(t) for t in txs]),
               receipt_root if receipt_root is not None else ordered_root([rlp.encode(r) for r in receipts]),
@@ -96,6 +97,8 @@ def test_decode_one_block():
 
 
 def test_decode_rejects_bad_payloads_alone():
+    # Deliberately corrupted payloads, made up for the test: cut short, and
+    # with a transaction root that matches nothing.
     receipts = [[b"\x01", rlp.from_int(21000), bytes(256), []]]
     txs = [rlp.decode(bytes.fromhex(EIP155_TX))]
     truncated = _block(txs, receipts)[:-3]

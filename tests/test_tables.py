@@ -17,8 +17,8 @@ from chainlake.streaming import sync
 from conftest import data_root
 from oracle import compare
 
-# Two blocks inside the cleaned range [0, 1] and one far away in another
-# height bucket, which no clean may touch.
+# Made-up index rows: two blocks inside the cleaned range [0, 1] and one far
+# away in another height bucket, which no clean may touch.
 ROWS = {
     "headers": [(0, "0xh0"), (1, "0xh1"), (250_000, "0xfar")],
     "uncles": [(0, "0xh0", "0xu0"), (250_000, "0xfar", "0xu9")],
@@ -69,6 +69,7 @@ def _feed(spark, name, rows):
 
 
 def _delivery(spark, seq, number):
+    """A header delivery made up for the test."""
     return _feed(spark, "header_feed", [{"seq": seq, "block_number": number, "block_hash": f"0xh{number}",
                                          "parent_hash": f"0xh{number - 1}", "source_id": "s"}])
 
