@@ -171,3 +171,24 @@ def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFr
     store.rewrite_buckets(spark, dataset, "headers",
                           store.with_bucket(spark, dataset, rows.select(*HEADER_STORED)),
                           buckets)
+
+
+def index_rows(spark: SparkSession, frames: dict[str, DataFrame], blobs: DataFrame, dataset: str) -> DataFrame:
+    """Load ready-made index rows (feed-shaped frames) whose blobs are stored.
+
+    A delivery whose header blob (keyed by its block hash) is not in
+    ``blobs`` is rejected whole: none of its rows is indexed. Storage rows
+    are kept only under leaf state nodes of the same delivery. Returns the
+    rejected deliveries (``seq``).
+    """
+    from chainlake.functions.cid import key_from_hash
+
+    headers = frames["header_feed"]
+    keys = headers.select("seq", key_from_hash(F.col("block_hash")).alias("blob_key"))
+    missing = keys.join(blobs.select("blob_key"), "blob_key", "left_anti").select("seq").distinct()
+    kept = {name: df.join(missing, "seq", "left_anti") for name, df in frames.items()}
+    if "storage_diffs" in kept and "state_diffs" in kept:
+        leaves = kept["state_diffs"].where(F.col("node_type") == 2).select("seq", "block_hash", "state_path")
+        kept["storage_diffs"] = kept["storage_diffs"].join(leaves, ["seq", "block_hash", "state_path"], "left_semi")
+    apply_deliveries(spark, dataset, kept)
+    return missing

@@ -105,14 +105,16 @@ def fetch_payloads(bins: DataFrame, client, require_all: bool = True) -> DataFra
 
 # ------------------------------------------------------------------ derived rows
 
-def payload_feeds(decoded: DataFrame, chain_id: int = 1, derive: bool = True) -> dict[str, DataFrame]:
+def payload_feeds(decoded: DataFrame, chain_id: int = 1, derive: bool = True,
+                  only_accepted: bool = True) -> dict[str, DataFrame]:
     """Feed-shaped frames of accepted decoded blocks, ready for ``ingest``.
 
     With ``derive`` false (already decoded blocks published as they are),
     no contract address is derived and no sender is recovered beyond what
-    the rows carry.
+    the rows carry. With ``only_accepted`` false, blocks whose roots do not
+    verify are included too (they decoded, but were never stored).
     """
-    ok = decode.accepted(decoded)
+    ok = decode.accepted(decoded) if only_accepted else decoded.where(F.col("error").isNull())
     headers = decode.extract_headers(ok).withColumn("delivered_at", F.lit(None).cast("timestamp"))
     txs = decode.extract_transactions(ok)
     # Recovered senders feed both the transactions and the contract
