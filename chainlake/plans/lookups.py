@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.operators.merge import B
+from chainlake.operators.merge import B, latest_by_key
 from chainlake.operators.ranges import match_ranges
 from chainlake.plans import tables as t
 from chainlake.plans.rewards import RECEIPT_TOPICS_SQL, receipt_topics
@@ -52,9 +52,18 @@ WHERE r.start_height <= r.stop_height
 
 def blocks_in_time_range(spark: SparkSession, root: str, start: int = 1_502_000_000,
                          stop: int = 1_505_000_000) -> DataFrame:
-    """Headers whose block time (latest delivery) lies in ``[start, stop]``."""
-    h = Index(spark, root).header_links
-    return h.where(F.col("block_time").between(start, stop)).select(*B, "block_time")
+    """Headers whose block time (latest delivery) lies in ``[start, stop]``.
+
+    A header whose latest delivery is in range has some delivery in range,
+    so the time predicate is first pushed into the scan to find candidate
+    headers; only their deliveries are then merged and checked again.
+    """
+    feed = Index(spark, root).feeds.header_feed
+    in_range = F.col("block_time").between(start, stop)
+    candidates = feed.where(in_range).select(*B).distinct()
+    deliveries = feed.select(*B, "seq", "block_time").join(candidates, B, "left_semi")
+    latest = latest_by_key(deliveries, B)
+    return latest.where(in_range).select(*B, "block_time")
 
 
 BLOCKS_IN_TIME_RANGE_SQL = """
