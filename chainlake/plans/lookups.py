@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainlake.operators import merge
 from chainlake.operators.merge import B, latest_by_key
 from chainlake.operators.ranges import match_ranges
 from chainlake.plans import tables as t
@@ -169,7 +170,14 @@ def node_history(spark: SparkSession, root: str, leaf_key: str | None = None) ->
     by default the account with the most state-diff rows."""
     idx = Index(spark, root)
     k = F.lit(leaf_key) if leaf_key else most_frequent(idx.feeds.state_diffs, F.col("leaf_key"))
-    return idx.state.where(F.col("state_leaf_key") == k).select(
+    # A node whose latest delivery carries the key has some delivery with
+    # it: the key filter goes into the scan to find candidate nodes, and
+    # only their deliveries are merged.
+    diffs = idx.feeds.state_diffs
+    nodes = B + ["state_path"]
+    candidates = diffs.where(F.col("leaf_key") == k).select(*nodes).distinct()
+    state = merge.upsert_state(diffs.join(candidates, nodes, "left_semi"))
+    return state.where(F.col("state_leaf_key") == k).select(
         *B, "state_path", "node_type",
         F.when(F.col("node_type") == 2, F.col("balance")).alias("balance"),
         F.when(F.col("node_type") == 2, F.col("nonce")).alias("nonce"))
