@@ -27,7 +27,7 @@ import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,20 +144,24 @@ def table_exists(spark: SparkSession, dataset: str, name: str) -> bool:
     return path_exists(spark, f"{table_path(dataset, name)}/{SCHEMA_FILE}")
 
 
-def write_table(df: DataFrame, dataset: str, name: str, width: int | None = None) -> None:
-    """Write (replace) a whole index table, bucketed by height and sorted by key.
+def write_table(df: DataFrame, dataset: str, name: str, width: int | None = None) -> int:
+    """Write (replace) a whole index table, bucketed by height and sorted by
+    key; returns the number of rows written.
 
     Rows are shuffled by bucket with a rebalance hint, so each bucket is
     written by few tasks and AQE splits a bucket that is too large for one
-    task into several files.
+    task into several files. The row count is observed while writing, so
+    counting costs no extra pass.
     """
     keys = TABLE_KEYS.get(name, ["block_number"])
     width = dataset_width(df.sparkSession, dataset, width)
-    out = df.withColumn(BUCKET, bucket_of("block_number", width))
+    observed = Observation(f"write-{name}")
+    out = df.withColumn(BUCKET, bucket_of("block_number", width)).observe(observed, F.count(F.lit(1)).alias("rows"))
     path = table_path(dataset, name)
     out.hint("rebalance", BUCKET).sortWithinPartitions(*keys) \
         .write.mode("overwrite").partitionBy(BUCKET).parquet(path)
     _write_schema(df.sparkSession, path, out.schema)
+    return int(observed.get["rows"])
 
 
 def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
@@ -230,8 +234,15 @@ def run_concurrently(tasks: Sequence[Callable[[], None]], workers: int = 8) -> N
 
 
 def write_tables(tables: dict[str, DataFrame], dataset: str, order: Sequence[str],
-                 width: int | None = None) -> None:
-    """Write several independent index tables concurrently."""
+                 width: int | None = None) -> dict[str, int]:
+    """Write several independent index tables concurrently; returns the rows
+    written per table."""
     if order:
         dataset_width(tables[order[0]].sparkSession, dataset, width)
-    run_concurrently([lambda n=n: write_table(tables[n], dataset, n, width) for n in order])
+    written: dict[str, int] = {}
+
+    def write(n: str) -> None:
+        written[n] = write_table(tables[n], dataset, n, width)
+
+    run_concurrently([lambda n=n: write(n) for n in order])
+    return written

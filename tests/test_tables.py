@@ -51,7 +51,8 @@ REQUEST = ("request_id long, start_height long, stop_height long, kind string, c
 def test_clean_matrix(spark, kind):
     dataset = scratch_path(spark, "test-clean")
     for name in INDEX_TABLES:
-        store.write_table(spark.createDataFrame(ROWS[name], SCHEMAS[name]), dataset, name)
+        written = store.write_table(spark.createDataFrame(ROWS[name], SCHEMAS[name]), dataset, name)
+        assert written == len(ROWS[name])
     req = spark.createDataFrame([(1, 0, 1, f"  {kind.upper()} ", True, False, None),
                                  (2, 5, 1, "full", True, False, None), (3, 0, 9, "bogus", True, False, None)], REQUEST)
     ignored = pipelines.clean_stored_range(spark, dataset, req)
