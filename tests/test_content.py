@@ -68,3 +68,32 @@ def test_get_blobs_and_integrity(spark):
     for key, w in first.items():
         digest_key = _expected(w)[0]
         assert out[key] == (key == digest_key, sorted(codecs[digest_key]), counts[key])
+
+
+def _eip55(address: str) -> str:
+    hexed = address[2:].lower()
+    digest = keccak256(hexed.encode()).hex()
+    return "0x" + "".join(c.upper() if c.isalpha() and int(digest[i], 16) >= 8 else c for i, c in enumerate(hexed))
+
+
+def test_checksum_addresses(spark):
+    txs = pq.read_table(f"{ROOT}/tx_feed.parquet", columns=["src", "dst"]).to_pylist()
+    want = {a.lower() for t in txs for a in (t["src"], t["dst"]) if a}
+    got = {r.address: r.checksummed for r in content.checksum_addresses(spark, ROOT).collect()}
+    assert got == {a: _eip55(a) for a in want}
+
+
+def test_link_header_edges(spark):
+    codecs = {"parent": (0x90, "parent_hash"), "tx": (0x92, "tx_root"), "receipts": (0x94, "receipt_root"),
+              "root": (0x96, "state_root"), "uncles": (0x91, "uncle_root")}
+
+    def cid(codec, h):
+        return "b" + _b32(b"\x01" + _varint(codec) + b"\x1b\x20" + bytes.fromhex(h[2:])).lower()
+
+    headers = {}
+    for h in sorted(pq.read_table(f"{ROOT}/header_feed.parquet").to_pylist(), key=lambda r: r["seq"]):
+        headers[(h["block_number"], h["block_hash"])] = h
+    want = {(cid(0x90, h["block_hash"]), label, cid(codec, h[col]), n)
+            for (n, _), h in headers.items() for label, (codec, col) in codecs.items()}
+    got = {(r.src, r.label, r.dst, r.block_number) for r in content.link_header_edges(spark, ROOT).collect()}
+    assert got == want
