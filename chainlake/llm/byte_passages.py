@@ -1,7 +1,7 @@
 """Strings of 100 bytes that occur before, found by merging sorted suffixes.
 
 Sorting the suffixes of a whole corpus is out of reach, and most of them are
-unlike any other. Each string of 100 bytes therefore has an anchor, the 40 bytes
+unlike any other. Each string of 100 bytes therefore has an anchor, the 32 bytes
 in it with the smallest hash; equal strings have equal anchors. Only text around
 anchors that occur twice goes on. It is gathered by anchor, and there the sorted
 suffixes of its pieces are merged (see ``suffix_merge``): intervals of suffixes
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -22,14 +22,13 @@ from chainlake.llm.passages import PACKED, Outbox, decide, marks, shared, with_t
 from chainlake.llm.suffix_merge import LETTER, equal_prefixes
 from chainlake.llm.text import byte_symbols, encoded, given_id, keyed, rolling, window_minimum
 from chainlake.llm.word_windows import RUNS
-from chainlake.session import shared_dir
 
 LENGTH = 4 * LETTER
-GRAM = 40
+GRAM = 32
 PIECE = 1 << 22  # bytes of a text looked at together
 NEAR = 1 << 22  # bytes of text within which equal pieces are sent on once
 POOL = 1 << 18  # bytes of text whose suffixes are merged together
-MANY = 20_000  # different pieces around one anchor that are merged; more are compared by hash
+MANY = 20_000  # pieces around one anchor that are merged; if there are more, their strings are compared by digest
 
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -75,7 +74,8 @@ def _run(start: int, end: int) -> bytes:
 
 _DOC = [("id", pa.int64()), ("twin", pa.int32())]
 _PIECES = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), *_DOC, ("start", pa.int64()), ("places", pa.binary())])
-_REPEATS = pa.schema([*_DOC, ("places", pa.binary()), ("string", pa.binary()), ("start", pa.int64())])
+_REPEATS = pa.schema([*_DOC, ("places", pa.binary())])
+_STRINGS = pa.schema([("string", pa.binary()), *_DOC, ("start", pa.int64())])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,58 +106,46 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats among pieces that come sorted by anchor and text.
-
-    ``places`` are runs of starts of repeated strings. Around an anchor with very
-    many different pieces, the strings themselves go on, as digests.
-    """
+    """Repeats among pieces that come sorted by anchor and text: runs of their starts."""
     rows = _Rows(_REPEATS)
     pool: list[tuple[bytes, Piece]] = []
     group: list[tuple[bytes, Piece]] = []
-    anchor, size, many = None, 0, False
-
-    def strings() -> None:
-        for text, (id_, twin, start) in group:
-            for i in range(len(text) - LENGTH + 1):
-                rows(id_, twin, None, xxh3_128_digest(text[i:i + LENGTH]), start + i)
-        group.clear()
-
-    def close() -> None:
-        nonlocal size
-        if many:
-            strings()
-        elif len(group) > 1:
-            pool.extend(group)
-            size += sum(len(text) for text, _ in group)
-        group.clear()
-
+    anchor, size = None, 0
     for batch in batches:
         for key, text, id_, twin, start, places in zip(*(c.to_pylist() for c in batch.columns)):
             if text is None:
-                rows(id_, twin, places, None, None)
+                rows(id_, twin, places)
                 continue
             mine = (id_, twin, start)
             if key != anchor:
-                close()
-                anchor, many, last = key, False, None
+                # A piece without others around its anchor has no repeats but those equal to it.
+                if len(group) > 1:
+                    pool += group
+                    size += sum(len(text) for text, _ in group)
+                group, anchor = [], key
                 if size >= POOL:
                     _merge_pool(pool, rows)
                     pool, size = [], 0
-            if last and text == last[0] and (mine == last[1] or _is_later(mine, last[1])):
-                if mine != last[1]:
-                    rows(id_, twin, _run(start, start + len(text) - LENGTH + 1), None, None)
-                continue
-            last = (text, mine)
-            group.append(last)
-            if len(group) >= MANY:
-                many = True
-                strings()
+            if group and text == group[-1][0] and (mine == group[-1][1] or _is_later(mine, group[-1][1])):
+                if mine != group[-1][1]:
+                    rows(id_, twin, _run(start, start + len(text) - LENGTH + 1))
+            else:
+                group.append((text, mine))
         yield rows.batch()
-    close()
-    _merge_pool(pool, rows)
+    _merge_pool(pool + group, rows)
     yield rows.batch()
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of all strings in the pieces. Runs of repeats that are known already have no string."""
+    rows = _Rows(_STRINGS)
+    for batch in batches:
+        for text, id_, twin, start in zip(*(batch.column(c).to_pylist() for c in ("piece", "id", "twin", "start"))):
+            for i in range(len(text) - LENGTH + 1):
+                rows(xxh3_128_digest(text[i:i + LENGTH]), id_, twin, start + i)
+        yield rows.batch()
+
+
 def _merge_pool(pool: list[tuple[bytes, Piece]], rows: _Rows) -> None:
     if not pool:
         return
@@ -179,7 +167,7 @@ def _merge_pool(pool: list[tuple[bytes, Piece]], rows: _Rows) -> None:
     for low, high in zip(edges, edges[1:]):
         if found[low]:
             id_, twin, start = pool[which[low]][1]
-            rows(id_, twin, _run(start + int(offset[low]), start + int(offset[high - 1]) + 1), None, None)
+            rows(id_, twin, _run(start + int(offset[low]), start + int(offset[high - 1]) + 1))
 
 
 def removed_runs(places: list[bytes] | None) -> list[tuple[int, int]]:
@@ -193,7 +181,7 @@ def removed_runs(places: list[bytes] | None) -> list[tuple[int, int]]:
     return list(zip(runs[first, 0].tolist(), ends[np.append(first[1:], len(runs)) - 1].tolist()))
 
 
-def repeated_bytes(docs: DataFrame) -> DataFrame:
+def repeated_bytes(docs: DataFrame, many: int = MANY) -> DataFrame:
     """Remove every byte in a string of 100 bytes that also starts earlier.
 
     Earlier is in a document with a smaller id, or before it in the same text.
@@ -201,10 +189,10 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     and end, exclusive) and ``kept``, the bytes left. Strings are judged on the
     texts as given, as UTF-8, and none spans two documents. A null text is empty.
     Documents that share an id do not count as earlier than each other; null ids
-    come before all others; repeated rows get equal results.
+    come before all others; repeated rows get equal results. ``many`` bounds how
+    many pieces around one anchor a task holds; the result is the same for any.
     """
     spark = docs.sparkSession
-    shared_dir(spark)
     texts = keyed(docs)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -230,16 +218,18 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
 
     around = with_texts(decide(texts.mapInArrow(seeds, PACKED), shared, short=True), texts).mapInArrow(
         _pieces, "anchor long, piece binary, id long, twin int, start long, places binary")
-    merged = around.repartition("anchor").sortWithinPartitions("anchor", "piece", "id", "twin", "start").mapInArrow(
-        _merged, "id long, twin int, places binary, string binary, start long").checkpoint()
+    around = around.repartition("anchor").withColumn("pieces", F.count("piece").over(Window.partitionBy("anchor")))
+    columns = [f.name for f in _PIECES]
+    merged = around.where(F.col("pieces") <= many).select(columns).sortWithinPartitions("anchor", "piece", "id", "twin", "start").mapInArrow(
+        _merged, "id long, twin int, places binary")
 
-    strings = merged.where("string is not null").select("string", "id", "twin", "start")
+    # One string may stand in very many pieces: its first place is found by aggregation.
+    strings = around.where(F.col("pieces") > many).select(columns).mapInArrow(_strings, "string binary, id long, twin int, start long")
     firsts = strings.groupBy("string").agg(F.min("id").alias("first_id"))
     own = strings.groupBy("string", "id", "twin").agg(F.min("start").alias("first_start"))
     late = strings.join(firsts, "string").join(own, ["string", "id", "twin"]).where("id > first_id or start > first_start").select(
-        "id", "twin", _little(F.col("start")).alias("low"), _little(F.col("start") + 1).alias("high")).select(
-        "id", "twin", F.concat("low", "high").alias("places"))
-    found = merged.where("places is not null").select("id", "twin", "places").unionByName(late)
+        "id", "twin", F.concat(_little(F.col("start")), _little(F.col("start") + 1)).alias("places"))
+    found = merged.unionByName(late)
     return with_texts(found, texts, "left").mapInArrow(
         cut, "id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary").select(
         given_id().alias("doc_id"), "n_bytes", "removed", "kept")

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.text import from_planes, planes
 
-HELD = 1 << 22  # places that a task gathers before it sends them on
+HELD = 1 << 20  # places that a task gathers before it sends them on
 
-PACKED = "bucket int, ids binary, twins binary, starts binary, places binary, hashes binary"
-_COLUMNS = ["bucket", "ids", "twins", "starts", "places", "hashes"]
+# ``batch`` is the same for all rows that were sent together.
+PACKED = "batch long, bucket int, ids binary, twins binary, starts binary, places binary, hashes binary"
 FOUND = "id long, twin int, places binary"
 
 
@@ -42,6 +42,12 @@ class Places(NamedTuple):
     def owner(self) -> np.ndarray:
         return np.searchsorted(self.starts, self.places, side="right") - 1
 
+    def only(self, which: np.ndarray) -> Places:
+        """Some of the places, and the documents that these are in."""
+        places = self.places[which]
+        docs = np.unique(np.searchsorted(self.starts, places, side="right") - 1)
+        return Places(self.ids[docs], self.twins[docs], self.starts[docs], places, self.hashes[which])
+
 
 # Says of each place whether it is sought, and whether other rows must know of it.
 Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -110,62 +116,67 @@ class Outbox:
             all_ = Places(ids, twins.astype(np.int32), starts, places.astype(np.int64), hashes)
             owner = all_.owner
             found, sent = self.rule(hashes, ids[owner], (all_.places - starts[owner]) % self.every == 0)
-            # What is known already goes to any bucket, without hashes.
-            rows = [_packed(-1 - int(ids[0]) % self.buckets, all_, np.flatnonzero(found), None)] if found.any() else []
+            batch = int(ids[0])
+            # What is known already goes to a bucket of its own.
+            rows = [(batch, -1 - batch % self.buckets, all_.only(np.flatnonzero(found)))] if found.any() else []
             left = np.flatnonzero(sent)
             bucket = (hashes[left] >> np.uint64(40)) % np.uint64(self.buckets)
             order = np.argsort(bucket.astype(np.int32), kind="stable")
             edges = np.searchsorted(bucket[order], np.arange(self.buckets + 1, dtype=np.uint64))
-            for b, (low, high) in enumerate(zip(edges, edges[1:])):
-                if high > low:
-                    rows.append(_packed(b, all_, left[order[low:high]], self.kind))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 5))], _COLUMNS)
+            rows += [(batch, b, all_.only(left[order[low:high]])) for b, (low, high) in enumerate(zip(edges, edges[1:])) if high > low]
+            yield from _packed(rows, self.kind).to_batches()
         self.clear()
 
 
-def _packed(bucket: int, all_: Places, which: np.ndarray, kind: type | None) -> tuple:
-    places = all_.places[which]
-    docs = np.unique(np.searchsorted(all_.starts, places, side="right") - 1)
-    return (bucket, planes(all_.ids[docs]), planes(all_.twins[docs]), planes(all_.starts[docs]),
-            planes(np.diff(places, prepend=0)), planes(all_.hashes[which].astype(kind)) if kind else b"")
+def _packed(rows: list[tuple[int, int, Places]], kind: type) -> pa.Table:
+    columns = zip(*((batch, bucket, planes(p.ids), planes(p.twins), planes(p.starts), planes(np.diff(p.places, prepend=0)),
+                     planes(p.hashes.astype(kind)) if bucket >= 0 else b"") for batch, bucket, p in rows))
+    return pa.table([pa.array(c, t) for c, t in zip(columns if rows else [[]] * 7, (pa.int64(), pa.int32(), *[pa.binary()] * 5))],
+                    ["batch", "bucket", "ids", "twins", "starts", "places", "hashes"])
 
 
 def _unpacked(row: dict, kind: type) -> Places:
+    places = np.cumsum(from_planes(row["places"], np.int64))
     return Places(from_planes(row["ids"], np.int64), from_planes(row["twins"], np.int32), from_planes(row["starts"], np.int64),
-                  np.cumsum(from_planes(row["places"], np.int64)), from_planes(row["hashes"], kind))
+                  places, from_planes(row["hashes"], kind) if row["hashes"] else np.zeros(len(places), kind))
 
 
 def decide(packed: DataFrame, rule: Rule, every: int = 1, short: bool = False) -> DataFrame:
-    """Places that ``rule`` finds over all documents.
+    """Places that ``rule`` finds over all documents: ``id``, ``twin`` and ``places``.
 
-    Returns ``id``, ``twin`` and ``places`` (packed), several rows a document.
+    What was sent together comes back together, so a document has one row and
+    not one for each bucket that its places were in.
     """
     kind = np.uint32 if short else np.uint64
 
     def bucket(table: pa.Table) -> pa.Table:
-        rows = [_unpacked(row, kind) for row in table.to_pylist()]
         if table.column("bucket")[0].as_py() < 0:
-            return _by_document(rows, [np.ones(len(r.places), bool) for r in rows])
+            return table
+        rows = [_unpacked(row, kind) for row in table.to_pylist()]
         owners = [r.owner for r in rows]
         found, _ = rule(np.concatenate([r.hashes for r in rows]), np.concatenate([r.ids[o] for r, o in zip(rows, owners)]),
                         np.concatenate([(r.places - r.starts[o]) % every == 0 for r, o in zip(rows, owners)]))
-        return _by_document(rows, np.split(found, np.cumsum([len(r.places) for r in rows])[:-1]))
+        found = np.split(found, np.cumsum([len(r.places) for r in rows])[:-1])
+        return _packed([(batch, -1, r.only(np.flatnonzero(mine))) for batch, r, mine in zip(table.column("batch").to_pylist(), rows, found)
+                        if mine.any()], kind)
 
-    return packed.groupBy("bucket").applyInArrow(bucket, FOUND)
+    return packed.groupBy("bucket").applyInArrow(bucket, PACKED).groupBy("batch").applyInArrow(_by_document, FOUND)
 
 
-def _by_document(rows: list[Places], found: list[np.ndarray]) -> pa.Table:
+def _by_document(table: pa.Table) -> pa.Table:
     ids, twins, places = [], [], []
-    for row, mine in zip(rows, found):
-        at = row.places[mine]
-        owner = np.searchsorted(row.starts, at, side="right") - 1
+    for row in table.select(["ids", "twins", "starts", "places"]).to_pylist():
+        mine = _unpacked(row | {"hashes": b""}, np.uint32)
+        owner = mine.owner
         first = _first_of_runs(owner)
-        docs = owner[first]
-        ids.append(row.ids[docs])
-        twins.append(row.twins[docs])
-        places += [p.tobytes() for p in np.split((at - row.starts[owner]).astype(np.uint32), first[1:])] if len(first) else []
-    return pa.table([pa.array(np.concatenate(ids)), pa.array(np.concatenate(twins)), pa.array(places, pa.binary())],
-                    ["id", "twin", "places"])
+        ids.append(mine.ids[owner[first]])
+        twins.append(mine.twins[owner[first]])
+        places += np.split((mine.places - mine.starts[owner]).astype(np.uint32), first[1:])
+    ids, twins = np.concatenate(ids), np.concatenate(twins)
+    order = np.lexsort((twins, ids))
+    first = _first_of_runs(np.rec.fromarrays([ids[order], twins[order]]))
+    joined = [np.concatenate([places[i] for i in part]).tobytes() for part in np.split(order, first[1:])]
+    return pa.table([pa.array(ids[order[first]]), pa.array(twins[order[first]]), pa.array(joined, pa.binary())], ["id", "twin", "places"])
 
 
 def with_texts(found: DataFrame, texts: DataFrame, how: str = "inner") -> DataFrame:
