@@ -9,6 +9,7 @@ they reach the threshold; for the others the similarity is computed exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from math import comb
 
 import numpy as np
@@ -138,8 +139,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = encoded(batch)
         digests, bands = [], []
-        for start in range(0, len(texts), 64):
-            sets = [shingles(text) for text in texts[start:start + 64]]
+        while sets := [shingles(text) for text in islice(texts, 64)]:
             digests += [xxh3_128_digest(s.tobytes()) for s in sets]
             values = minhashes(sets).astype(np.uint64).reshape(len(sets), BANDS, ROWS)
             keys = np.stack([rolling(np.append(row, np.uint64(band)), ROWS + 1)[0] for band in range(BANDS) for row in values[:, band]])

@@ -35,9 +35,11 @@ def given_id(column: str = "id") -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column))
 
 
-def encoded(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
-    """The texts of a batch as UTF-8."""
-    return batch.column(column).cast(pa.large_binary()).to_pylist()
+def encoded(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
+    """The texts of a batch as UTF-8, a few at a time."""
+    texts = batch.column(column)
+    for start in range(0, len(texts), 64):
+        yield from texts.slice(start, 64).cast(pa.binary()).to_pylist()
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
