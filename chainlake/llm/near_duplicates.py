@@ -109,7 +109,7 @@ def _compare(threshold: float, tolerance: float):
                 side, copies, name = (np.array(rows[c][start:stop]) for c in ("side", "copies", "class"))
                 a, b = np.triu_indices(len(sets), 1)
                 # A unit of two blocks compares one with the other; each block is also a unit of its own.
-                other = (side[a] != side[b]) | (side.max() == 0)
+                other = (side[a] != side[b]) | (side[a] == 0)
                 a, b = a[other], b[other]
                 linked = similar(sets, (a, b), threshold, least)
                 a, b = a[linked], b[linked]
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     units = texts.mapInArrow(_with_shingles, "class long, root long, blocks long, copies long, block long, shingles binary").select(
         "class", "copies", "shingles", "root", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "class", "copies", "shingles", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"))
+        F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
     links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
         _compare(threshold, tolerance), "a long, b long, links long").checkpoint()
 
