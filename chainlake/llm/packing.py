@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainlake.llm.text import given_id, keyed
+from chainlake.llm.text import decoded, given_id, keyed
 from chainlake.llm.tokens import Encoder, definition
 from chainlake.session import shared_dir
 
@@ -116,7 +116,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         encode, end = Encoder(model), struct.pack("<I", end_id)
         for batch in batches:
             rows = []
-            for name, twin, text in zip(*(batch.column(c).to_pylist() for c in ("id", "twin", "text"))):
+            for name, twin, text in zip(batch.column("id").to_pylist(), batch.column("twin").to_pylist(), decoded(batch)):
                 ids = encode(text) + end
                 total = len(ids) // 4
                 stop, piece, start = (total - 1) % capacity + 1, 0, 0

@@ -42,6 +42,13 @@ def encoded(batch: pa.RecordBatch, column: str = "text") -> Iterator[bytes]:
         yield from texts.slice(start, 64).cast(pa.binary()).to_pylist()
 
 
+def decoded(batch: pa.RecordBatch, column: str = "text") -> Iterator[str]:
+    """The texts of a batch, a few at a time."""
+    texts = batch.column(column)
+    for start in range(0, len(texts), 64):
+        yield from texts.slice(start, 64).to_pylist()
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainlake.llm.text import given_id, keyed
+from chainlake.llm.text import decoded, given_id, keyed
 from chainlake.llm.tokens import Encoder, definition
 
 BLOCK = 1024
@@ -113,7 +113,7 @@ def write_ids(docs: DataFrame, path: str, tokenizer: str, end_id: int, files: in
             return pa.record_batch([pa.array([b"".join(blocks)], pa.binary())], ["record"])
 
         for batch in batches:
-            for name, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist()):
+            for name, text in zip(batch.column("id").to_pylist(), decoded(batch)):
                 ids = encode(text) + end
                 names.append(name)
                 counts.append(len(ids) // 4)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
+from array import array
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
 _TWO_SPACES = re.compile(r"\s\s")
@@ -15,15 +15,46 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
 class _Pieces(dict):
     """Ids of pieces of text. Each piece is encoded when it is first met."""
 
-    def __init__(self, tokenizer: Tokenizer, lead: str):
+    def __init__(self, tokenizer: Tokenizer, lead: str, opening: _Pieces | None = None):
         super().__init__()
         self.tokenizer, self.lead = tokenizer, lead
+        self.model = tokenizer.model
+        # Pieces that no space stands in front of.
+        self.opening = self if opening is None else opening
+        self.marks: dict[str, bytes] = {}
+        # What the model gets for each Latin letter. A word of such letters is
+        # one unit for it, and most pieces are words: they skip the split rule.
+        self.letters = {c: _units(tokenizer, chr(c)) for c in range(256) if chr(c).isalpha()}
+        self.front = _units(tokenizer, lead + "a").removesuffix(self.letters[ord("a")])
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.tokenizer.encode(self.lead + piece, add_special_tokens=False).ids
-        self[piece] = data = np.array(ids, "<u4").tobytes()
+        if piece.isalpha() and max(piece) < "\u0100":
+            data = array("I", [t.id for t in self.model.tokenize(self.front + piece.translate(self.letters))]).tobytes()
+        elif (word := piece.rstrip(".,")) != piece and word.isalpha():
+            data = self[word] + self.between(piece[len(word):])
+        else:
+            line, _, rest = piece.partition("\n")
+            if line and rest and not line[-1].isspace() and not rest[0].isspace():
+                data = self[line] + self.between("\n") + self.opening[rest]
+            else:
+                data = self.encode(self.lead + piece)
+        self[piece] = data
         return data
 
+    def encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def between(self, marks: str) -> bytes:
+        """Ids of what follows a word: full stops, commas, a line feed."""
+        if marks not in self.marks:
+            self.marks[marks] = self.encode(marks)
+        return self.marks[marks]
+
+
+def _units(tokenizer: Tokenizer, text: str) -> str:
+    return "".join(unit for unit, _ in tokenizer.pre_tokenizer.pre_tokenize_str(
+        tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text))
+
 
 class Encoder:
     """Encodes texts to little-endian 32-bit token ids.
@@ -31,14 +62,15 @@ class Encoder:
     Texts are encoded piece by piece, and the ids of a piece are remembered,
     since most words come again. A piece starts where white space follows other
     text. That gives the ids of the whole text for tokenizers whose split rule
-    never joins text with white space behind it, as byte-level and word-level
-    BPE rules do. At most ``remembered`` pieces are held; then it starts anew.
+    never joins text with white space behind it and keeps letters apart from
+    full stops and commas, as byte-level and word-level BPE rules do. At most ``remembered`` pieces are held; then it starts anew.
     """
 
-    def __init__(self, definition: str, remembered: int = 800_000):
+    def __init__(self, definition: str, remembered: int = 600_000):
         tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
-        self.first, self.spaced = _Pieces(tokenizer, ""), _Pieces(tokenizer, " ")
+        self.first = _Pieces(tokenizer, "")
+        self.spaced = _Pieces(tokenizer, " ", self.first)
 
     def __call__(self, text: str) -> bytes:
         if len(self.first) + len(self.spaced) > self.remembered:
