@@ -38,11 +38,14 @@ def shared_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     The setting is static, so it is read from the session's configuration.
-    Only when nothing is configured (local runs and tests) is ``fallback``
-    (or a folder under ``TMPDIR``) used, so cluster settings always win.
+    Where nothing is configured, ``fallback`` is used. Only a local session may
+    do without both: it gets a folder under ``TMPDIR``, which on a cluster the
+    executors would not share.
     """
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and not fallback and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = fallback or os.path.join(os.environ.get("TMPDIR", "/tmp"), f"chainlake-{uuid.uuid4().hex[:12]}")
     if sc.getCheckpointDir() is None:

@@ -4,11 +4,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path[:0] = [os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.path.dirname(os.path.abspath(__file__))]
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from datasets import data_root
 
 
 @pytest.fixture(scope="session")

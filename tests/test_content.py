@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from chainlake.functions.keccak import keccak256
 from chainlake.plans import content
-from conftest import data_root
+from datasets import data_root
 
 ROOT = os.path.join(data_root(), "sf0.01")
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from datasets import data_root
 from oracle import compare
 
 CASES = [

@@ -14,7 +14,7 @@ from chainlake.schemas import FEEDS
 from chainlake.session import scratch_path
 from chainlake.sources import store
 from chainlake.streaming import sync
-from conftest import data_root
+from datasets import data_root
 from oracle import compare
 
 # Made-up index rows: two blocks inside the cleaned range [0, 1] and one far
