@@ -79,9 +79,9 @@ def unpack(data: bytes, start: int) -> np.ndarray:
     ids = np.zeros(count, np.uint32)
     if width:
         digits = np.unpackbits(np.frombuffer(data, np.uint8, size, start), count=count * width, bitorder="little")
-        padded = np.zeros((count, 32), np.uint8)
+        padded = np.zeros((count, 16 if width <= 16 else 32), np.uint8)
         padded[:, :width] = digits.reshape(count, width)
-        ids = np.packbits(padded, axis=1, bitorder="little").view("<u4").ravel()
+        ids = np.packbits(padded, bitorder="little").view("<u2" if width <= 16 else "<u4").astype(np.uint32)
     start += size
     places = np.frombuffer(data, "<u2", exceptions, start)
     ids[places] |= np.frombuffer(data, "<u4", exceptions, start + 2 * exceptions) << np.uint32(width)

@@ -13,7 +13,7 @@ _BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \n])")
 
 
 class _Pieces(dict):
-    """Ids of pieces of text. Each piece is encoded when it is first met."""
+    """Ids of pieces of text. Each word is encoded when it is first met, and put together with marks behind it."""
 
     def __init__(self, tokenizer: Tokenizer, lead: str, opening: _Pieces | None = None):
         super().__init__()
@@ -28,16 +28,15 @@ class _Pieces(dict):
         self.front = _units(tokenizer, lead + "a").removesuffix(self.letters[ord("a")])
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isalpha() and max(piece) < "\u0100":
+        if piece.isalpha() and (piece.isascii() or max(piece) < "\u0100"):
             data = array("I", [t.id for t in self.model.tokenize(self.front + piece.translate(self.letters))]).tobytes()
         elif (word := piece.rstrip(".,")) != piece and word.isalpha():
-            data = self[word] + self.between(piece[len(word):])
+            return self[word] + self.between(piece[len(word):])
         else:
             line, _, rest = piece.partition("\n")
             if line and rest and not line[-1].isspace() and not rest[0].isspace():
-                data = self[line] + self.between("\n") + self.opening[rest]
-            else:
-                data = self.encode(self.lead + piece)
+                return self[line] + self.between("\n") + self.opening[rest]
+            data = self.encode(self.lead + piece)
         self[piece] = data
         return data
 
