@@ -12,8 +12,8 @@ it is rejected alone. Everything after that pass is column expressions
 State-diff layout (declared here, as the producing node defines it):
 ``[[node...], [code...]]`` with ``node = [path, node_type, leaf_key, value,
 [storage_node...]]``, ``storage_node = [path, node_type, leaf_key, value]``
-and ``code = [code_hash, code]``. An account leaf's value is
-``[nonce, balance, storage_root, code_hash]``.
+and ``code = [code_hash, code]``. An account leaf's value is the trie node
+``[path, account]`` with ``account = [nonce, balance, storage_root, code_hash]``.
 """
 
 from __future__ import annotations
@@ -56,54 +56,73 @@ DECODED_DDL = (f"block_number bigint, seq bigint, source_id string, td decimal(3
                f"computed_receipt_root string, error string")
 
 MAX_WEI = 10**38 - 1
+LEAF = 2  # node type
 
 
 def _hex(b: bytes) -> str:
     return "0x" + bytes(b).hex()
 
 
-def _wei(b: bytes) -> Decimal | None:
+def _wei(b: bytes) -> Decimal:
+    """An amount. One that no column can hold rejects its object: it must not become another amount or null."""
     n = rlp.to_int(b)
-    return Decimal(n) if n <= MAX_WEI else None
+    if n > MAX_WEI:
+        raise rlp.RLPError("amount of more than 38 digits")
+    return Decimal(n)
 
 
-def _header(fields: list) -> dict:
+def _long(b: bytes) -> int:
+    n = rlp.to_int(b)
+    if n >= 2**63:
+        raise rlp.RLPError("number of more than 63 bits")
+    return n
+
+
+def header_fields(fields: list) -> dict:
+    """A header's named fields, without its hash."""
     if not isinstance(fields, list) or len(fields) < 15:
         raise rlp.RLPError("header needs 15 fields")
     return {
-        "number": rlp.to_int(fields[8]), "hash": _hex(keccak256(rlp.encode(fields))),
-        "parent_hash": _hex(fields[0]), "uncle_root": _hex(fields[1]), "coinbase": _hex(fields[2]),
+        "number": _long(fields[8]), "parent_hash": _hex(fields[0]), "uncle_root": _hex(fields[1]), "coinbase": _hex(fields[2]),
         "state_root": _hex(fields[3]), "tx_root": _hex(fields[4]), "receipt_root": _hex(fields[5]),
-        "bloom": fields[6], "difficulty": _wei(fields[7]), "gas_limit": rlp.to_int(fields[9]),
-        "gas_used": rlp.to_int(fields[10]), "timestamp": rlp.to_int(fields[11]), "extra": fields[12],
+        "bloom": fields[6], "difficulty": _wei(fields[7]), "gas_limit": _long(fields[9]),
+        "gas_used": _long(fields[10]), "timestamp": _long(fields[11]), "extra": fields[12],
         "mix_digest": _hex(fields[13]), "nonce": fields[14],
-        "base_fee": _wei(fields[15]) if len(fields) > 15 else None, "raw": rlp.encode(fields),
+        "base_fee": _wei(fields[15]) if len(fields) > 15 else None,
     }
 
 
+def _header(fields: list) -> dict:
+    raw = rlp.encode(fields)
+    return {**header_fields(fields), "hash": _hex(keccak256(raw)), "raw": raw}
+
+
 def _tx(item) -> dict:
-    """Legacy transactions are RLP lists; typed ones are ``type || rlp(fields)``."""
-    if isinstance(item, list):
-        kind, fields, raw = 0, item, rlp.encode(item)
-    else:
-        kind, raw = item[0], item
-        fields = rlp.decode(item[1:])
+    raw = rlp.encode(item) if isinstance(item, list) else item
+    return {**transaction_fields(item), "hash": _hex(keccak256(raw)), "raw": raw}
+
+
+def transaction_fields(item) -> dict:
+    """A transaction's named fields, without its hash.
+
+    Legacy transactions are RLP lists; typed ones are ``type || rlp(fields)``.
+    """
+    kind, fields = (0, item) if isinstance(item, list) else (item[0], rlp.decode(item[1:]))
     if kind == 0:
         nonce, price, gas, to, value, data, v, r, s = fields
-        v_int = rlp.to_int(v)
+        v_int = _long(v)
         chain = (v_int - 35) // 2 if v_int >= 35 else None
     elif kind in (1, 2):
-        chain = rlp.to_int(fields[0])
+        chain = _long(fields[0])
         nonce = fields[1]
         price = fields[2] if kind == 1 else fields[3]
         gas, to, value, data = (fields[3:7] if kind == 1 else fields[4:8])
         v, r, s = fields[-3:]
-        v_int = rlp.to_int(v)
+        v_int = _long(v)
     else:
         raise rlp.RLPError(f"unknown transaction type {kind}")
-    return {"type": kind, "hash": _hex(keccak256(raw)), "chain_id": chain, "nonce": rlp.to_int(nonce),
-            "gas_price": _wei(price), "gas": rlp.to_int(gas), "to": _hex(to) if to else None,
-            "value": _wei(value), "data": data, "v": v_int, "r": r, "s": s, "raw": raw}
+    return {"type": kind, "chain_id": chain, "nonce": _long(nonce), "gas_price": _wei(price), "gas": _long(gas),
+            "to": _hex(to) if to else None, "value": _wei(value), "data": data, "v": v_int, "r": r, "s": s}
 
 
 def _receipt(item) -> dict:
@@ -114,15 +133,28 @@ def _receipt(item) -> dict:
         fields = rlp.decode(item[1:])
     outcome, cumulative, bloom, logs = fields
     post_state = outcome if len(outcome) == 32 else None
-    return {"type": kind, "post_state": post_state, "status": None if post_state else rlp.to_int(outcome),
-            "cumulative_gas": rlp.to_int(cumulative), "bloom": bloom, "raw": raw,
+    return {"type": kind, "post_state": post_state, "status": None if post_state else _long(outcome),
+            "cumulative_gas": _long(cumulative), "bloom": bloom, "raw": raw,
             "logs": [{"address": _hex(a), "topics": [_hex(t) for t in topics], "data": d} for a, topics, d in logs]}
 
 
+def account_fields(value: bytes) -> dict:
+    """The account in a state leaf: a node of two items with the account as its second, or the account alone."""
+    items = rlp.decode(value)
+    if isinstance(items, list) and len(items) == 2:
+        items = rlp.decode(items[1])
+    if not isinstance(items, list) or len(items) != 4:
+        raise rlp.RLPError("an account has four fields")
+    nonce, balance, root, code_hash = items
+    return {"nonce": _long(nonce), "balance": _wei(balance), "storage_root": _hex(root), "code_hash": bytes(code_hash)}
+
+
 def _node(fields: list, nested: bool) -> dict:
     out = {"path": fields[0], "node_type": rlp.to_int(fields[1]),
            "leaf_key": _hex(fields[2]) if fields[2] else None, "value": fields[3]}
     if nested:
+        if out["node_type"] == LEAF:
+            account_fields(out["value"])  # a block with a bad account is rejected whole
         out["storage_nodes"] = [_node(s, False) for s in fields[4]]
     return out
 
@@ -136,6 +168,8 @@ def decode_one(row: dict) -> dict:
         state_f = rlp.decode(row["state_object_rlp"]) if row["state_object_rlp"] is not None else [[], []]
         txs = [_tx(x) for x in txs_f]
         receipts = [_receipt(x) for x in receipts_f]
+        if len(receipts) != len(txs):
+            raise rlp.RLPError(f"{len(txs)} transactions with {len(receipts)} receipts")
         out.update({
             "header": _header(header_f), "uncles": [_header(u) for u in uncles_f], "transactions": txs,
             "receipts": receipts, "state_nodes": [_node(n, True) for n in state_f[0]],
@@ -286,13 +320,19 @@ def _account(value: pd.Series) -> pd.DataFrame:
     rows = []
     for v in value:
         try:
-            nonce, balance, root, code_hash = rlp.decode(v)
-            rows.append((rlp.to_int(nonce), _wei(balance), _hex(root), bytes(code_hash)))
+            rows.append(tuple(account_fields(v).values()))
         except (rlp.RLPError, ValueError, TypeError):
             rows.append((None, None, None, None))
     return pd.DataFrame(rows, columns=["nonce", "balance", "storage_root", "code_hash"])
 
 
+@F.pandas_udf(T.BinaryType())
+def account_bytes(leaf: pd.Series) -> pd.Series:
+    """The encoded account inside each state leaf."""
+    decoded = [(v, rlp.decode(v)) for v in leaf]
+    return pd.Series([items[1] if len(items) == 2 else bytes(v) for v, items in decoded], dtype=object)
+
+
 def decode_accounts(state_nodes: DataFrame) -> DataFrame:
     """Account fields of leaf nodes (type 2); other node types have none."""
     leaves = state_nodes.where(F.col("node_type") == 2)

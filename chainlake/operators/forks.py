@@ -12,9 +12,9 @@ header. So:
 * Within a maximal run of contested heights (two or more headers each), a
   pass over the run finds, for every header there (and the single header just
   below the run), how high it reaches inside the run (``local``) and whether it reaches the
-  single header just above the run (``conn``). Each contested header walks
-  up its parent chain, so the work is a chain of joins as long as the
-  longest run, not the chain, over contested headers only.
+  single header just above the run (``conn``). Headers pass this up their
+  parent chain, over contested headers only, and each round doubles the
+  distance, so a long run costs few rounds.
 * A single header either reaches the next single height or it does not (a
   "break"). Connected singles form stretches that end at a break, so the
   reach of a single is the local reach of the first break at or after it,
@@ -111,40 +111,37 @@ def _resolve_runs(g: DataFrame) -> DataFrame:
     """Per header in or just below a contested run: ``conn``, ``local`` and
     ``exit_number`` (the single height above the run).
 
-    Every contested header walks up its parent chain, through its run and
-    into the single header just below it, and reports its own height and
-    whether it sits at the top of the run with a child there (which is then
-    the run's exit). Grouping those reports by ancestor gives how high each
-    header reaches inside the run and whether it reaches the exit. Each
-    header has one parent, so the walk is a chain of joins whose length is
-    the longest contested run plus one, over contested headers only.
+    Every header knows how high it and its descendants within some distance
+    reach, and its ancestor at that distance. A round hands the first to that
+    ancestor and takes over the ancestor's own ancestor, which doubles the
+    distance. Rounds grow with the logarithm of the longest contested run.
     """
     contested = g.where(F.col("headers") >= 2)
-    depth = runs(contested, "block_number").agg(
+    longest = runs(contested, "block_number").agg(
         F.max(F.col("stop_height") - F.col("start_height") + 1)).first()[0] or 0
-    parent = contested.where(F.col("parent_headers").isNotNull()).select(
-        F.col("block_number").alias("_cn"), F.col("block_hash").alias("_ch"),
-        (F.col("block_number") - 1).alias("_pn"), F.col("parent_hash").alias("_ph"),
-        F.col("parent_headers").alias("_pheaders"))
-    top = g.where((F.col("headers") == 1) & (F.col("parent_headers") >= 2)).select(
+    exits = g.where((F.col("headers") == 1) & (F.col("parent_headers") >= 2)).select(
         (F.col("block_number") - 1).alias("block_number"), F.col("parent_hash").alias("block_hash"),
-        F.col("block_number").alias("_exit"))
-    walk = contested.select(*B).join(top, B, "left").select(
-        F.col("block_number").alias("d_number"), F.col("_exit"),
-        F.array(F.struct(F.col("block_number").alias("n"), F.col("block_hash").alias("h"))).alias("_anc"),
-        F.col("block_number").alias("_cn"), F.col("block_hash").alias("_ch"))
-    for _ in range(depth + 1):
-        step = walk.join(parent, ["_cn", "_ch"], "left")
-        up = F.struct(F.col("_pn").alias("n"), F.col("_ph").alias("h"))
-        walk = step.select(
-            "d_number", "_exit",
-            F.when(F.col("_pn").isNotNull(), F.concat("_anc", F.array(up))).otherwise(F.col("_anc")).alias("_anc"),
-            F.when(F.col("_pheaders") >= 2, F.col("_pn")).alias("_cn"),
-            F.when(F.col("_pheaders") >= 2, F.col("_ph")).alias("_ch"))
-    reports = walk.select("d_number", "_exit", F.explode("_anc").alias("a"))
-    return reports.groupBy(F.col("a.n").alias("block_number"), F.col("a.h").alias("block_hash")).agg(
-        F.max("d_number").alias("local"), F.max(F.col("_exit").isNotNull()).alias("conn"),
-        F.max("_exit").alias("exit_number"))
+        F.col("block_number").alias("exit_number"))
+    stored = F.col("parent_headers").isNotNull()
+    inside = contested.join(exits, B, "left").select(
+        *B, F.col("block_number").alias("local"), "exit_number",
+        F.when(stored, F.col("block_number") - 1).alias("up_number"), F.when(stored, F.col("parent_hash")).alias("up_hash"))
+    below = contested.where(F.col("parent_headers") == 1).select(
+        (F.col("block_number") - 1).alias("block_number"), F.col("parent_hash").alias("block_hash")).distinct().select(
+        *B, F.col("block_number").alias("local"), *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("exit_number", "long"), ("up_number", "long"), ("up_hash", "string"))])
+    reached = inside.unionByName(below)
+    for _ in range(int(longest).bit_length()):
+        handed = reached.where(F.col("up_hash").isNotNull()).groupBy(
+            F.col("up_number").alias("block_number"), F.col("up_hash").alias("block_hash")).agg(
+            F.max("local").alias("_local"), F.max("exit_number").alias("_exit"))
+        further = reached.where(F.col("up_hash").isNotNull()).select(
+            F.col("block_number").alias("up_number"), F.col("block_hash").alias("up_hash"),
+            F.col("up_number").alias("_number"), F.col("up_hash").alias("_hash"))
+        reached = reached.join(handed, B, "left").join(further, ["up_number", "up_hash"], "left").select(
+            *B, F.greatest("local", "_local").alias("local"), F.greatest("exit_number", "_exit").alias("exit_number"),
+            F.col("_number").alias("up_number"), F.col("_hash").alias("up_hash")).checkpoint()
+    return reached.select(*B, F.col("exit_number").isNotNull().alias("conn"), "local", "exit_number")
 
 
 def canonical_headers(reach: DataFrame) -> DataFrame:

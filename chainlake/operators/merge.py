@@ -8,7 +8,9 @@ absent from a later delivery.
 The merge is one ``groupBy(key).agg(max(struct(seq, values)))``: Spark runs
 it as a partial (map-side) aggregation, so redeliveries and duplicate rows
 collapse before the shuffle, and a hot key never has to be held whole in one
-task. Ties on ``seq`` (one delivery holding a key twice) resolve to the
+task. Nothing prunes columns inside that struct, so a job that needs no call
+data, log data or bloom filters drops them from the feed first; the merges take
+feeds without these columns. Ties on ``seq`` (one delivery holding a key twice) resolve to the
 greatest value struct, which keeps the merge deterministic.
 """
 
@@ -54,7 +56,7 @@ def _header_aggregate(feed: DataFrame) -> DataFrame:
     """Per B: latest values, latest non-null total difficulty, delivery count."""
     td_seq = F.when(F.col("total_difficulty").isNotNull(), F.col("seq"))
     return latest_by_key(
-        feed, B, HEADER_VALUES,
+        feed, B, [c for c in HEADER_VALUES if c in feed.columns],
         extra_aggs=[F.max_by("total_difficulty", td_seq).alias("td"),
                     F.max(td_seq).alias("td_seq"),
                     F.count(F.lit(1)).cast("int").alias("deliveries")])
@@ -88,7 +90,7 @@ HEADER_STATE = ["last_seq"] + HEADER_VALUES
 
 def merge_header_indexes(existing: DataFrame, inc: DataFrame) -> DataFrame:
     """Combine two header indexes built from disjoint sets of deliveries."""
-    cols = HEADER_STATE
+    cols = [c for c in HEADER_STATE if c in inc.columns]
     e = existing.select(*B, F.struct(*cols).alias("e"), F.col("td").alias("e_td"),
                         F.col("td_seq").alias("e_td_seq"), F.col("times_validated").alias("e_n"))
     i = inc.select(*B, F.struct(*cols).alias("i"), F.col("td").alias("i_td"),
@@ -122,7 +124,8 @@ def upsert_transactions(tx_feed: DataFrame, existing: DataFrame | None = None) -
     """
     rows = tx_feed.select(*B, "tx_hash", "seq", "tx_index", "src",
                           F.coalesce(F.col("dst"), F.lit("")).alias("dst"),
-                          F.col("input").alias("tx_data"), "value", "gas_price", "gas", "nonce")
+                          *[F.col("input").alias("tx_data") for c in tx_feed.columns if c == "input"],
+                          "value", "gas_price", "gas", "nonce")
     return merge_latest(existing, rows, B + ["tx_hash"])
 
 
@@ -131,7 +134,8 @@ MAX_TOPICS = 4
 
 def upsert_logs_all(log_feed: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Merged logs per (B, log_index), before the topic-count check."""
-    rows = log_feed.select(*B, "log_index", "seq", "tx_hash", "tx_index", "address", "topics", "data")
+    rows = log_feed.select(*B, "log_index", "seq", "tx_hash", "tx_index", "address", "topics",
+                           *[c for c in log_feed.columns if c == "data"])
     return merge_latest(existing, rows, B + ["log_index"])
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from chainlake.functions import rlp
 from chainlake.functions.cid import CODECS, KECCAK_256, cid_of, multihash_of_key
 from chainlake.functions.trie import decode_node, ordered_trie_nodes, step
-from chainlake.operators.decode import HEADER_DDL, RECEIPT_DDL, TX_DDL, _header, _receipt, _tx, _wei
+from chainlake.operators.decode import HEADER_DDL, RECEIPT_DDL, TX_DDL, _header, _receipt, _tx, account_fields
 from chainlake.session import shared_dir
 
 ACCOUNT_DDL = "struct<nonce:bigint, balance:decimal(38,0), storage_root:string, code_hash:binary>"
@@ -50,9 +50,7 @@ def _decode_object(codec: int, data: bytes) -> dict:
         elif kind == "receipt":
             out["receipt"] = _receipt(rlp.decode(data) if data[:1] >= b"\xc0" else data)
         elif kind == "account":
-            nonce, balance, root, code_hash = rlp.decode(data)
-            out["account"] = {"nonce": rlp.to_int(nonce), "balance": _wei(balance),
-                              "storage_root": "0x" + bytes(root).hex(), "code_hash": code_hash}
+            out["account"] = account_fields(data)
         else:
             out["error"] = f"codec {codec} is not an object kind"
     except (rlp.RLPError, ValueError, TypeError, IndexError) as exc:
@@ -159,7 +157,7 @@ def export_json(objects: DataFrame) -> DataFrame:
     r = "receipt"
     receipt = F.struct(hexed(f"{r}.post_state").alias("root"), F.col(f"{r}.status").alias("status"),
                        F.col(f"{r}.cumulative_gas").alias("cumulativeGasUsed"), hexed(f"{r}.bloom").alias("logsBloom"),
-                       F.col(f"{r}.logs").alias("logs"))
+                       F.transform(f"{r}.logs", lambda log: log.withField("data", F.concat(F.lit("0x"), F.lower(F.hex(log["data"]))))).alias("logs"))
     a = "account"
     account = F.struct(F.col(f"{a}.balance").cast("string").alias("balance"), F.col(f"{a}.nonce").alias("nonce"),
                        F.struct(_cid_of_hash(F.lit(CODECS["raw"]), hexed(f"{a}.code_hash")).alias("/")).alias("codeHash"),
@@ -211,8 +209,9 @@ def resolve_paths(probes: DataFrame, blobs: DataFrame) -> DataFrame:
     is ``root`` along ``path`` (one nibble per byte) to the value there.
 
     Returns ``probe_id, status, value, hops``: status ``found``, ``absent``
-    (the trie has no such path), ``missing`` (a node is not stored) or
-    ``invalid`` (a stored node does not decode). Each round is one join of
+    (the trie has no such path), ``missing`` (a node is not stored),
+    ``invalid`` (a stored node does not decode) or ``endless`` (still walking
+    after more hops than a path has nibbles). Each round is one join of
     the probes still walking with the nodes they point to; its result is
     checkpointed, so every round plans against a small table, and the loop
     stops when no probe is left walking (at most one round per nibble).
@@ -234,6 +233,8 @@ def resolve_paths(probes: DataFrame, blobs: DataFrame) -> DataFrame:
         live = stepped.where(F.col("status") == "next").select("probe_id", "ref", "rest", "hops")
         if live.isEmpty():
             break
+    else:
+        finished.append(live.select("probe_id", F.lit("endless").alias("status"), F.lit(None).cast("binary").alias("value"), "hops"))
     out = finished[0]
     for f in finished[1:]:
         out = out.unionByName(f)

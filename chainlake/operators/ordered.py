@@ -95,9 +95,10 @@ def next_position(queries: DataFrame, points: DataFrame, keys: Sequence[str], qp
         .withColumn("_b", bucket_of("_pos", width))
     both = p.withColumn("_isq", F.lit(False)).unionByName(q.withColumn("_isq", F.lit(True)))
     # Same position: a query sorts before a point for ">=", after it for ">".
+    # Positions run downwards: a frame that grows by one row is cheap, one that shrinks is computed anew per row.
     tie = F.col("_isq") if strict else ~F.col("_isq")
-    w = Window.partitionBy(*keys, "_b").orderBy("_pos", tie.cast("int")) \
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys, "_b").orderBy(F.desc("_pos"), tie.cast("int").desc()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = both.withColumn("_in", F.min(F.when(~F.col("_isq"), F.col("_pos"))).over(w)) \
         .where(F.col("_isq")).select(*keys, "_b", "_pos", "_in")
     summary = p.groupBy(*keys, "_b").agg(F.min("_pos").alias("_m")).withColumn("_isq", F.lit(False)) \
@@ -105,8 +106,8 @@ def next_position(queries: DataFrame, points: DataFrame, keys: Sequence[str], qp
                      .withColumn("_isq", F.lit(True)))
     # The summary has at most two rows per key and bucket, so a window over
     # it (even unpartitioned, when there are no keys) stays small.
-    later = (Window.partitionBy(*keys) if keys else Window).orderBy("_b", F.col("_isq").cast("int")) \
-        .rowsBetween(1, Window.unboundedFollowing)
+    later = (Window.partitionBy(*keys) if keys else Window).orderBy(F.desc("_b"), F.col("_isq").cast("int").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     cross = summary.withColumn("_later", F.min("_m").over(later)).where(F.col("_isq")) \
         .select(*keys, "_b", "_later")
     answer = local.join(cross, keys + ["_b"], "left").select(

@@ -50,7 +50,7 @@ def checksum_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_header_edges(spark: SparkSession, root: str) -> DataFrame:
-    h = Index(spark, root).headers.select("block_number", "block_hash", "parent_hash", "tx_root",
+    h = Index(spark, root).header_facts.select("block_number", "block_hash", "parent_hash", "tx_root",
                                           "receipt_root", "state_root", "uncle_root")
     return content.link_header_edges(h)
 
@@ -65,7 +65,7 @@ def clean_blobs(spark: SparkSession, root: str) -> DataFrame:
     cleaning = clean_requests(idx.feeds.resync_requests)
     refs = {"headers": content.index_refs(idx.header_keys, "block_hash"),
             "uncles": content.index_refs(idx.uncles, "uncle_hash"),
-            "transactions": content.index_refs(idx.transactions, "tx_hash")}
+            "transactions": content.index_refs(idx.transaction_facts, "tx_hash")}
     deleted, surviving = [], []
     for table, r in refs.items():
         ranges = cleaning.where(F.col("data_kind").isin(kinds_cleaning(table)))

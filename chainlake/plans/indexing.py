@@ -15,7 +15,7 @@ def upsert_headers(spark: SparkSession, root: str) -> DataFrame:
     """Merge the later half of the header deliveries into an index built from
     the earlier half (split at the approximate median seq). The result is the
     same for any split point, which is what makes batch-by-batch ingest safe."""
-    feed = Index(spark, root).feeds.header_feed
+    feed = Index(spark, root).feeds.header_feed.drop("bloom", "extra_data")
     median = feed.agg(F.percentile_approx("seq", 0.5)).scalar()
     existing = merge.header_index(feed.where(F.col("seq") < median))
     merged = merge.upsert_headers(existing, feed.where(F.col("seq") >= median))

@@ -77,7 +77,7 @@ def lookup_headers_by_hash(spark: SparkSession, root: str) -> DataFrame:
     """Header index rows for the block hash of every removal probe."""
     idx = Index(spark, root)
     keys = idx.feeds.removal_probes.select("probe_id", "block_hash")
-    return keys.join(idx.headers, "block_hash").select(
+    return keys.join(idx.header_facts, "block_hash").select(
         "probe_id", "block_number", "block_hash", "parent_hash", "times_validated")
 
 
@@ -91,7 +91,7 @@ def transactions_by_address(spark: SparkSession, root: str, address: str | None
     """Indexed transactions sent or received by ``address`` (case ignored);
     by default the busiest recipient."""
     a = F.lit(address.lower()) if address else hot_recipient(spark, root)
-    tx = Index(spark, root).transactions
+    tx = Index(spark, root).transaction_facts
     sent = F.lower("src") == a
     got = F.lower("dst") == a
     role = F.when(sent & got, "both").when(sent, "sender").otherwise("recipient")
@@ -155,7 +155,7 @@ WHERE list_contains(log_contracts, """ + HOT_RECIPIENT_SQL + """)
 def logs_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Indexed logs of the busiest recipient whose first topic is the most
     frequent event signature (both in the same log)."""
-    logs = Index(spark, root).logs
+    logs = Index(spark, root).log_facts
     hit = (F.lower("address") == hot_recipient(spark, root)) & (F.get("topics", 0) == hot_event(spark, root))
     return logs.where(hit).select(*B, "log_index", "tx_hash", F.size("topics").alias("topic_count"))
 
@@ -194,7 +194,7 @@ WHERE state_leaf_key = (SELECT leaf_key FROM state_diffs WHERE leaf_key IS NOT N
 
 def block_transactions(spark: SparkSession, root: str) -> DataFrame:
     idx = Index(spark, root)
-    return idx.header_links.join(idx.transactions, B).select(
+    return idx.header_links.join(idx.transaction_facts, B).select(
         *B, "block_time", "tx_hash", "tx_index", "src", "dst")
 
 
@@ -206,7 +206,7 @@ FROM (""" + t.HEADER_LATEST_SQL + ") h JOIN (" + t.TX_INDEX_SQL + """) x USING (
 
 def block_receipts(spark: SparkSession, root: str) -> DataFrame:
     idx = Index(spark, root)
-    txs = idx.header_keys.join(idx.transactions.select(*B, "tx_hash", "tx_index"), B)
+    txs = idx.header_keys.join(idx.transaction_facts.select(*B, "tx_hash", "tx_index"), B)
     return txs.join(idx.receipts_flat.select(*B, "tx_hash", "post_status", "post_state", "contract"),
                     B + ["tx_hash"]).select(*B, "tx_hash", "tx_index", "post_status", "post_state", "contract")
 

@@ -146,17 +146,18 @@ def payload_feeds(decoded: DataFrame, chain_id: int = 1, derive: bool = True,
 
 def object_blobs(decoded: DataFrame, with_code: bool = True) -> DataFrame:
     """Every decoded object's bytes as blob writes (``blob_key, seq, codec,
-    data``): headers, uncles, transactions, receipts, account values, the
+    data``): headers, uncles, transactions, receipts, state leaves, the accounts in them, the
     nodes of each block's transaction and receipt tries, and, with
     ``with_code``, contract code keyed by its supplied hash."""
     ok = decode.accepted(decoded)
+    leaves = decode.extract_state_nodes(ok).where(F.col("node_type") == decode.LEAF)
     parts = [
         ok.select("seq", F.lit(CODECS["header"]).alias("codec"), F.col("header.raw").alias("data")),
         ok.select("seq", F.lit(CODECS["header"]).alias("codec"), F.explode("uncles.raw").alias("data")),
         ok.select("seq", F.lit(CODECS["tx"]).alias("codec"), F.explode("transactions.raw").alias("data")),
         ok.select("seq", F.lit(CODECS["receipt"]).alias("codec"), F.explode("receipts.raw").alias("data")),
-        decode.extract_state_nodes(ok).where(F.col("node_type") == 2)
-        .select("seq", F.lit(CODECS["account"]).alias("codec"), F.col("value").alias("data")),
+        leaves.select("seq", F.lit(CODECS["state_trie"]).alias("codec"), F.col("value").alias("data")),
+        leaves.select("seq", F.lit(CODECS["account"]).alias("codec"), decode.account_bytes("value").alias("data")),
         ok.select("seq", F.lit(CODECS["tx_trie"]).alias("codec"),
                   F.explode(objects.trie_node_blobs("transactions.raw")).alias("data")),
         ok.select("seq", F.lit(CODECS["receipt_trie"]).alias("codec"),

@@ -54,20 +54,13 @@ def receipt_topics(spark: SparkSession, root: str) -> DataFrame:
     """Topic arrays per receipt; receipts with a log of five or more topics
     are rejected (see ``receipt_topic_rejects``)."""
     idx = Index(spark, root)
-    arrays = merge.receipt_log_arrays(idx.logs_all)
+    arrays = merge.receipt_log_arrays(merge.upsert_logs_all(idx.feeds.log_feed.drop("data")))
     out = idx.receipts_flat.select(*B, "tx_hash").join(arrays, B + ["tx_hash"], "left")
     return out.where(F.coalesce(F.col("max_topics"), F.lit(0)) <= merge.MAX_TOPICS).select(
         *B, "tx_hash", "topic0s", "topic1s", "topic2s", "topic3s",
         F.coalesce("log_contracts", F.array().cast("array<string>")).alias("log_contracts"))
 
 
-def receipt_topic_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Receipts holding a log with more than four topics."""
-    idx = Index(spark, root)
-    arrays = merge.receipt_log_arrays(idx.logs_all).where(F.col("max_topics") > merge.MAX_TOPICS)
-    return idx.receipts_flat.join(arrays.select(*B, "tx_hash", "max_topics"), B + ["tx_hash"], "left_semi")
-
-
 RECEIPT_TOPICS_SQL = """
 SELECT r.block_number, r.block_hash, r.tx_hash, a.topic0s, a.topic1s, a.topic2s, a.topic3s,
        coalesce(a.log_contracts, []::VARCHAR[]) AS log_contracts

@@ -2,7 +2,9 @@
 
 ``Index(spark, root)`` builds each keyed index table lazily from the raw
 feeds (deliveries merged, last write wins), so a job pays only for the
-tables it touches and Catalyst prunes the columns it does not read.
+tables it touches. ``header_facts``, ``transaction_facts`` and ``log_facts``
+leave out the wide binary columns, which a merge would carry through its
+shuffle; jobs that don't return those columns use them.
 """
 
 from __future__ import annotations
@@ -40,6 +42,11 @@ class Index:
         """Header index without rewards: latest values, count, td, last_seq."""
         return merge.header_index(self.feeds.header_feed)
 
+    @cached_property
+    def header_facts(self) -> DataFrame:
+        """The header index without bloom filters and extra data."""
+        return merge.header_index(self.feeds.header_feed.drop("bloom", "extra_data"))
+
     @cached_property
     def header_links(self) -> DataFrame:
         """Key, parent and time of every header (latest delivery), for fork work."""
@@ -54,6 +61,16 @@ class Index:
     def transactions(self) -> DataFrame:
         return merge.upsert_transactions(self.feeds.tx_feed)
 
+    @cached_property
+    def transaction_facts(self) -> DataFrame:
+        """Merged transactions without their call data."""
+        return merge.upsert_transactions(self.feeds.tx_feed.drop("input"))
+
+    @cached_property
+    def log_facts(self) -> DataFrame:
+        """Indexed logs without their data."""
+        return merge.upsert_logs(self.feeds.log_feed.drop("data"))[0]
+
     @cached_property
     def logs_all(self) -> DataFrame:
         return merge.upsert_logs_all(self.feeds.log_feed)
@@ -68,7 +85,7 @@ class Index:
 
     @cached_property
     def receipts(self) -> DataFrame:
-        return merge.upsert_receipts(self.feeds.receipt_feed, self.logs)
+        return merge.upsert_receipts(self.feeds.receipt_feed, self.log_facts)
 
     @cached_property
     def receipts_flat(self) -> DataFrame:
@@ -82,11 +99,11 @@ class Index:
 
     @cached_property
     def receipts_derived(self) -> DataFrame:
-        return rewards.derive_receipt_fields(self.receipts_flat, self.logs)
+        return rewards.derive_receipt_fields(self.receipts_flat, self.log_facts)
 
     @cached_property
     def paired(self) -> DataFrame:
-        return rewards.pair_receipts(self.transactions, self.receipts_derived)
+        return rewards.pair_receipts(self.transaction_facts, self.receipts_derived)
 
     @cached_property
     def fees(self) -> DataFrame:
@@ -96,12 +113,6 @@ class Index:
     def block_rewards(self) -> DataFrame:
         return rewards.block_rewards(self.fees, self.uncles)
 
-    @cached_property
-    def header_table(self) -> DataFrame:
-        """The header index as stored: one row per B with its reward."""
-        h = self.headers.join(self.block_rewards.select(*B, "reward"), B, "left")
-        return h.select(*HEADER_COLUMNS, "coinbase", "last_seq", "td_seq")
-
     @cached_property
     def state(self) -> DataFrame:
         return merge.upsert_state(self.feeds.state_diffs)
