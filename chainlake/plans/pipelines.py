@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.functions.kinds import INDEX_TABLES
-from chainlake.operators import maintenance, validation
+from chainlake.operators import maintenance, rebuild, validation
 from chainlake.operators.merge import B
 from chainlake.operators.ranges import match_ranges
 from chainlake.operators import gaps
@@ -84,6 +84,24 @@ JOIN (""" + t.BLOCK_REWARDS_SQL + """) r USING (block_number, block_hash)
 """
 
 
+def rebuild_from_blobs(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """Rebuild all index tables from stored object bytes, for when the index is lost.
+
+    Objects that don't match their key or don't decode go to the dataset's
+    ``rejects`` with a reason. Returns a summary per block.
+    """
+    dataset = run_dataset(spark, dataset, "rebuild")
+    writes = Index(spark, root).feeds.object_writes.where(F.col("kind") != "code")
+    # Eight tables come from the decoded objects, so they are written once.
+    path = store.table_path(dataset, "objects")
+    rebuild.read_objects(writes).write.mode("overwrite").parquet(path)
+    objects = spark.read.parquet(path)
+    objects.where(F.col("reason").isNotNull()).select(*rebuild.IDENTITY, "seq", "reason") \
+        .write.mode("overwrite").parquet(store.table_path(dataset, "rejects"))
+    write_index(spark, Index.from_frames(spark, root, rebuild.object_feeds(objects)), dataset)
+    return rebuild.summarise(objects)
+
+
 # ------------------------------------------------------------------ counts
 
 FEED_TABLES = [("header_feed", "headers"), ("uncle_feed", "uncles"), ("tx_feed", "transactions"),
@@ -94,8 +112,8 @@ FEED_TABLES = [("header_feed", "headers"), ("uncle_feed", "uncles"), ("tx_feed",
 def ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows delivered per feed and rows its index table ends up with."""
     idx = Index(spark, root)
-    indexed = {"headers": idx.header_keys, "uncles": idx.uncles, "transactions": idx.transactions,
-               "receipts": idx.receipts_flat, "logs": idx.logs, "state": idx.state, "storage": idx.storage}
+    indexed = {"headers": idx.header_keys, "uncles": idx.uncles, "transactions": idx.transaction_facts,
+               "receipts": idx.receipts_flat, "logs": idx.log_facts, "state": idx.state, "storage": idx.storage}
     parts = []
     for feed, table in FEED_TABLES:
         delivered = getattr(idx.feeds, feed).agg(F.count(F.lit(1)).alias("delivered"))

@@ -147,6 +147,19 @@ RESYNC_REQUESTS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+OBJECT_WRITES = T.StructType([
+    T.StructField("blob_key", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("block_number", T.LongType()),
+    T.StructField("block_hash", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("object_hash", T.StringType()),
+    T.StructField("state_path", T.BinaryType()),
+    T.StructField("storage_path", T.BinaryType()),
+    T.StructField("codec", T.IntegerType()),
+    T.StructField("data", T.BinaryType()),
+])
+
 FEEDS: dict[str, T.StructType] = {
     "header_feed": HEADER_FEED,
     "uncle_feed": UNCLE_FEED,
@@ -160,4 +173,5 @@ FEEDS: dict[str, T.StructType] = {
     "ingest_metrics": INGEST_METRICS,
     "data_sources": DATA_SOURCES,
     "resync_requests": RESYNC_REQUESTS,
+    "object_writes": OBJECT_WRITES,
 }

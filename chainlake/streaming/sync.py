@@ -10,13 +10,17 @@ records the last batch applied to it (``applied_batch``) and a replay skips
 rows that already carry its id. Child tables are last-write-wins by ``seq``,
 so re-applying a batch to them changes nothing.
 
-``insert_feed`` emits one notification per newly inserted header key: a
-micro-batch's keys are anti-joined against the events of earlier batches
-(pruned to the batch's height buckets) and appended under the batch id.
+``insert_feed`` and ``insert_feed_children`` emit one notification per newly
+inserted index key: a micro-batch's events are anti-joined against those of
+earlier batches (pruned to the batch's height buckets) and appended under the
+batch id.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +32,16 @@ from chainlake.session import scratch_path
 from chainlake.sources import store
 from chainlake.streaming.runner import BATCH, read_feed_stream, run_available
 
-TOPIC = "postgraphile:header_cids"
+TOPIC = "postgraphile:"
+
+# Index tables that each child feed fills, and their keys within a block.
+CHILD_TABLES = {
+    "uncle_feed": {"uncle_cids": ["uncle_hash"]},
+    "tx_feed": {"transaction_cids": ["tx_hash"]},
+    "receipt_feed": {"receipt_cids": ["tx_hash"]},
+    "state_diffs": {"state_cids": ["state_path"], "state_accounts": ["state_path"]},
+    "storage_diffs": {"storage_cids": ["state_path", "storage_path"]},
+}
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("block_number", T.LongType()),
@@ -40,37 +53,73 @@ EVENT_SCHEMA = T.StructType([
 
 # ------------------------------------------------------------------ insert feed
 
-def insert_events(first: DataFrame) -> DataFrame:
-    """Notification rows for inserted keys (``B`` with the inserting ``seq``)."""
-    body = F.format_string('{"__node__":["header_cids",%d,"%s"]}', F.col("block_number"), F.col("block_hash"))
-    return first.select(F.lit(TOPIC).alias("topic"), *B, "seq", body.alias("body"))
+def insert_events(rows: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """One notification per index key in ``rows``, with its smallest ``seq``.
 
-
-def insert_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Run the insert notification feed over all header deliveries in ``root``."""
-    out = out or scratch_path(spark, "insert-feed")
+    The body names the table, the block and the other keys; trie paths are
+    written as hex.
+    """
+    if table == "state_accounts":
+        rows = rows.where(F.col("node_type") == 2)
+    first = rows.groupBy(*B, *keys).agg(F.min("seq").alias("seq"))
+    binary = {f.name for f in rows.schema.fields if isinstance(f.dataType, T.BinaryType)}
+    others = [F.lower(F.hex(k)) if k in binary else F.col(k) for k in keys]
+    body = F.concat(F.lit(f'{{"__node__":["{table}",'), F.col("block_number").cast("string"),
+                    *[part for k in (F.col("block_hash"), *others) for part in (F.lit(',"'), k, F.lit('"'))], F.lit("]}"))
+    return first.select(F.lit(TOPIC + table).alias("topic"), *B, "seq", body.alias("body"))
+
+
+def notify(spark: SparkSession, root: str, feed: str, tables: dict[str, list[str]], out: str) -> DataFrame:
+    """Stream one feed and append a notification for every key that is new to ``tables``."""
     events = f"{out}/events"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*B).agg(F.min("seq").alias("seq")) \
+        new = reduce(DataFrame.unionByName, [insert_events(batch, table, keys) for table, keys in tables.items()]) \
             .withColumn(store.BUCKET, store.bucket_of("block_number"))
         if store.path_exists(spark, events):
-            buckets = store.buckets_of(first)
+            buckets = store.buckets_of(batch)
             prior = spark.read.schema(EVENT_SCHEMA).parquet(events) \
                 .where((F.col(BATCH) < batch_id) & F.col(store.BUCKET).isin(*buckets))
-            first = first.join(prior.select(*B), B, "left_anti")
-        rows = insert_events(first).withColumn(store.BUCKET, store.bucket_of("block_number")) \
-            .withColumn(BATCH, F.lit(batch_id).cast("long"))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            new = new.join(prior.select("topic", "body"), ["topic", "body"], "left_anti")
+        new.select(*[f.name for f in EVENT_SCHEMA.fields if f.name != BATCH], F.lit(batch_id).cast("long").alias(BATCH)) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(store.BUCKET, BATCH).parquet(events)
 
-    stream = read_feed_stream(spark, root, "header_feed").select(*B, "seq")
-    run_available(stream, f"{out}/checkpoint", on_batch, output_mode="append")
+    columns = {k for keys in tables.values() for k in keys} | ({"node_type"} if "state_accounts" in tables else set())
+    run_available(read_feed_stream(spark, root, feed).select(*B, "seq", *sorted(columns)), f"{out}/checkpoint", on_batch,
+                  output_mode="append")
     if not store.path_exists(spark, events):
         return spark.createDataFrame([], EVENT_SCHEMA).select("topic", *B, "seq", "body")
     return spark.read.schema(EVENT_SCHEMA).parquet(events).select("topic", *B, "seq", "body")
 
 
+def insert_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the insert notification feed over all header deliveries in ``root``."""
+    return notify(spark, root, "header_feed", {"header_cids": []}, out or scratch_path(spark, "insert-feed"))
+
+
+def insert_feed_children(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Run the notification feeds of all tables below the headers. Each feed
+    has its own stream, so a slow one doesn't hold up the others."""
+    out = out or scratch_path(spark, "insert-feed-children")
+    with ThreadPoolExecutor(len(CHILD_TABLES)) as pool:
+        parts = pool.map(lambda feed: notify(spark, root, feed, CHILD_TABLES[feed], f"{out}/{feed}"), CHILD_TABLES)
+        return reduce(DataFrame.unionByName, parts)
+
+
+def _events_sql(feed: str, table: str, keys: list[str]) -> str:
+    names = ", ".join(["block_number", "block_hash", *keys])
+    texts = [f"lower(hex({k}))" if k.endswith("_path") else k for k in ("block_hash", *keys)]
+    where = " WHERE node_type = 2" if table == "state_accounts" else ""
+    body = " || ".join([f"""'{{"__node__":["{table}",' || block_number""", *[f"""',"' || {t} || '"'""" for t in texts], "']}'"])
+    return (f"SELECT '{TOPIC}{table}' AS topic, block_number, block_hash, min(seq) AS seq, {body} AS body "
+            f"FROM {feed}{where} GROUP BY {names}")
+
+
+INSERT_FEED_CHILDREN_SQL = "\nUNION ALL ".join(
+    _events_sql(feed, table, keys) for feed, tables in CHILD_TABLES.items() for table, keys in tables.items())
+
+
 INSERT_FEED_SQL = """
 SELECT 'postgraphile:header_cids' AS topic, block_number, block_hash, min(seq) AS seq,
        '{"__node__":["header_cids",' || block_number || ',"' || block_hash || '"]}' AS body

@@ -25,6 +25,7 @@ CASES = [
     ("forks", "header_children"), ("forks", "canonical_headers"), ("forks", "contested_heights"),
     ("forks", "canonical_rewards"), ("forks", "was_state_removed"), ("forks", "was_storage_removed"),
     ("forks", "state_removed_canonical"),
+    ("history", "transaction_finality"), ("history", "account_snapshot"), ("history", "storage_history"),
     ("content", "put_blobs"),
     ("pipelines", "ingest_counts"), ("pipelines", "resync_kind_aliases"), ("pipelines", "validate_blocks"),
     ("pipelines", "reset_validation"),
@@ -60,6 +61,6 @@ def test_metrics_stream_matches_sql(spark, job):
     _check(spark, "metrics", job, "odd", package="chainlake.streaming")
 
 
-@pytest.mark.parametrize("job", ["insert_feed", "sync_stream"])
+@pytest.mark.parametrize("job", ["insert_feed", "insert_feed_children", "sync_stream"])
 def test_sync_stream_matches_sql(spark, job):
     _check(spark, "sync", job, "sf0.01", package="chainlake.streaming")
