@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators import gaps
+from chainlake.session import scratch_path
 from chainlake.sources.feeds import Feeds
 
 
@@ -76,17 +77,14 @@ UNION ALL SELECT 'validation', min(n), max(n) FROM g GROUP BY k
 """
 
 
-def bin_ranges(spark: SparkSession, root: str, size: int = 100) -> DataFrame:
-    """Bins of ``size`` heights for each resync request with start <= stop."""
+def bin_ranges(spark: SparkSession, root: str, size: int = 100, rejects: str | None = None) -> DataFrame:
+    """Bins of ``size`` heights for each resync request. Requests that start
+    above their stop go to ``rejects``, by default a fresh folder."""
     req = Feeds(spark, root).resync_requests
+    gaps.reversed_ranges(req).write.mode("overwrite").parquet(rejects or scratch_path(spark, "range-rejects"))
     return gaps.bin_ranges(req, size).select("request_id", "bin_start", "bin_stop")
 
 
-def reversed_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Resync requests rejected because their start lies above their stop."""
-    return gaps.reversed_ranges(Feeds(spark, root).resync_requests)
-
-
 BIN_RANGES_SQL = """
 SELECT request_id, start_height + k * 100 AS bin_start,
        least(start_height + k * 100 + 99, stop_height) AS bin_stop

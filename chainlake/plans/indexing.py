@@ -9,6 +9,7 @@ from chainlake.operators import merge
 from chainlake.operators.merge import B
 from chainlake.plans import tables as t
 from chainlake.plans.tables import Index
+from chainlake.session import scratch_path
 
 
 def upsert_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -45,13 +46,12 @@ SELECT block_number, block_hash, tx_hash, tx_index, src, dst, tx_data, value, ga
 FROM (""" + t.TX_INDEX_SQL + ")"
 
 
-def upsert_logs(spark: SparkSession, root: str) -> DataFrame:
-    return Index(spark, root).logs.select(*B, "log_index", "tx_hash", "tx_index", "address", "topics", "data")
-
-
-def log_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Logs that break the four-topic rule; they are quarantined, not indexed."""
-    return Index(spark, root).log_rejects
+def upsert_logs(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
+    """The flat log index. Logs with more than four topics go to ``rejects``
+    instead, by default a fresh folder under the shared one."""
+    idx = Index(spark, root)
+    idx.log_rejects.write.mode("overwrite").parquet(rejects or scratch_path(spark, "log-rejects"))
+    return idx.logs.select(*B, "log_index", "tx_hash", "tx_index", "address", "topics", "data")
 
 
 UPSERT_LOGS_SQL = """

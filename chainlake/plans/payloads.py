@@ -52,7 +52,7 @@ def read_payloads(spark: SparkSession, archive: str, ranges: DataFrame | None =
     p = spark.read.schema(schema).parquet(archive)
     if ranges is None:
         return p.drop(store.BUCKET)
-    buckets = store.touched_buckets(ranges)
+    buckets = store.touched_buckets(spark, archive, ranges)
     p = p.where(F.col(store.BUCKET).isin(*buckets) if buckets else F.lit(False))
     return match_ranges(p, ranges, how="left_semi").drop(store.BUCKET)
 

@@ -62,6 +62,7 @@ def write_index(spark: SparkSession, idx: Index, dataset: str) -> None:
     # Child tables are independent of each other and are written together;
     # headers follow once they are all in place.
     store.write_tables(tables, dataset, WRITE_ORDER[:-1])
+    idx.log_rejects.write.mode("overwrite").parquet(store.table_path(dataset, "log_rejects"))
     # Rewards come from the child tables just written (already merged and
     # compact) instead of merging the feeds a second time.
     headers = idx.headers.withColumn("applied_batch", F.lit(None).cast("long"))
@@ -178,7 +179,7 @@ def reset_validation(spark: SparkSession, root: str, dataset: str | None = None)
 def reset_stored_validation(spark: SparkSession, dataset: str, requests: DataFrame) -> None:
     """Apply every request with ``reset_validation`` to a stored header table."""
     ranges = requests.where(F.col("reset_validation") & (F.col("start_height") <= F.col("stop_height")))
-    buckets = store.touched_buckets(ranges, width=store.dataset_width(spark, dataset))
+    buckets = store.touched_buckets(spark, store.table_path(dataset, "headers"), ranges, store.dataset_width(spark, dataset))
     if buckets:
         rows = store.rows_in_buckets(spark, dataset, "headers", buckets)
         store.rewrite_buckets(spark, dataset, "headers", maintenance.reset_validation(rows, ranges), buckets)
@@ -200,7 +201,8 @@ def clean_range(spark: SparkSession, root: str, dataset: str | None = None) -> D
     idx = Index(spark, root)
     tables = index_tables(idx)
     store.write_tables(tables, dataset, WRITE_ORDER)
-    clean_stored_range(spark, dataset, idx.feeds.resync_requests)
+    ignored = clean_stored_range(spark, dataset, idx.feeds.resync_requests)
+    ignored.write.mode("overwrite").parquet(store.table_path(dataset, "ignored_requests"))
     counts = [store.read_table(spark, dataset, name).agg(F.count(F.lit(1)).alias("rows_left"))
               .select(F.lit(name).alias("table_name"), "rows_left") for name in INDEX_TABLES]
     return reduce(DataFrame.unionByName, counts)
@@ -216,20 +218,21 @@ def clean_stored_range(spark: SparkSession, dataset: str, requests: DataFrame) -
     cleaning = maintenance.clean_requests(requests)
     width = store.dataset_width(spark, dataset)
     # (kind, bucket) pairs of all cleaning requests: a short list, one job.
-    pairs = cleaning.select("data_kind", F.explode(F.sequence(
-        store.bucket_of("start_height", width), store.bucket_of("stop_height", width))).alias(store.BUCKET)) \
-        .distinct().collect()
-    def clean(name):
-        kinds = maintenance.kinds_cleaning(name)
+    pairs = store.overlapped(spark, store.table_path(dataset, "headers"), cleaning, width) \
+        .select("data_kind", store.BUCKET).distinct().collect()
+
+    def clean(name: str) -> None:
+        # Logs go with their receipts.
+        kinds = maintenance.kinds_cleaning("receipts" if name == "logs" else name)
         buckets = sorted({p[store.BUCKET] for p in pairs if p["data_kind"] in kinds})
-        if buckets:
+        if buckets and store.table_exists(spark, dataset, name):
             ranges = cleaning.where(F.col("data_kind").isin(kinds))
             rows = store.rows_in_buckets(spark, dataset, name, buckets)
             store.rewrite_buckets(spark, dataset, name, match_ranges(rows, ranges, how="left_anti"), buckets)
 
     # Child tables are cleaned together, headers after them.
     store.run_concurrently([lambda n=n: clean(n) for n in
-                            ["storage", "accounts", "state", "receipts", "transactions", "uncles"]])
+                            ["storage", "accounts", "state", "logs", "receipts", "transactions", "uncles"]])
     clean("headers")
     return maintenance.ignored_requests(requests)
 
@@ -352,26 +355,25 @@ FROM rows GROUP BY 1, 2
 """
 
 
-def resync(spark: SparkSession, archive_root: str, dataset: str, requests: DataFrame, size: int = 100) -> None:
-    """Apply resync requests to stored index tables.
-
-    Requests with ``reset_validation`` zero the validation count in their
-    range; requests with ``clear_old`` and a known kind remove that kind of
-    data; then every request with ``start <= stop`` re-indexes its range
-    from the archive (the kind limits only the clean).
-    """
-    reset_stored_validation(spark, dataset, requests)
-    clean_stored_range(spark, dataset, requests)
-    ranges = requests.where(F.col("start_height") <= F.col("stop_height"))
-    bins = gaps.bin_ranges(ranges, size)
+def refetch(spark: SparkSession, archive_root: str, dataset: str, requests: DataFrame, size: int = 100) -> None:
+    """Index the requested heights again from the archive, whatever kind a request names."""
     archive = Index(spark, archive_root).feeds.header_feed
-    fetched = match_ranges(archive, bins, start="bin_start", stop="bin_stop", how="left_semi")
+    bounds = archive.agg(F.min("block_number").alias("_low"), F.max("block_number").alias("_high"))  # one row
+    # A request may end far above the chain; bins are made for archived heights only.
+    ranges = requests.where(F.col("start_height") <= F.col("stop_height")).crossJoin(bounds).select(
+        F.greatest("start_height", "_low").alias("start_height"), F.least("stop_height", "_high").alias("stop_height"))
+    fetched = match_ranges(archive, gaps.bin_ranges(ranges, size), start="bin_start", stop="bin_stop", how="left_semi")
     ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, archive_root, fetched))
 
 
 def resync_ranges(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
     """Index all feeds, apply the operator requests of ``root``, and report
-    rows per index table after the clean and after the re-index."""
+    rows per index table after the clean and after the re-index.
+
+    Requests with ``reset_validation`` zero the validation count in their range;
+    those with ``clear_old`` and a known kind remove that kind of data; then
+    every range is indexed again.
+    """
     dataset = run_dataset(spark, dataset, "resync")
     idx = Index(spark, root)
     write_index(spark, idx, dataset)
@@ -379,12 +381,8 @@ def resync_ranges(spark: SparkSession, root: str, dataset: str | None = None) ->
     reset_stored_validation(spark, dataset, requests)
     clean_stored_range(spark, dataset, requests)
     after_clean = _table_counts(spark, dataset, "rows_after_clean")
-    ranges = requests.where(F.col("start_height") <= F.col("stop_height"))
-    fetched = match_ranges(idx.feeds.header_feed, gaps.bin_ranges(ranges, 100),
-                           start="bin_start", stop="bin_stop", how="left_semi")
-    ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, root, fetched))
-    after = _table_counts(spark, dataset, "rows_after")
-    return after_clean.join(after, "table_name")
+    refetch(spark, root, dataset, requests)
+    return after_clean.join(_table_counts(spark, dataset, "rows_after"), "table_name")
 
 
 def _table_counts(spark: SparkSession, dataset: str, label: str) -> DataFrame:

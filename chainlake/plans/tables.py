@@ -81,7 +81,8 @@ class Index:
 
     @cached_property
     def log_rejects(self) -> DataFrame:
-        return self.logs_all.where(F.size("topics") > merge.MAX_TOPICS)
+        """Logs delivered with more topics than a log can have; they are not indexed."""
+        return merge.upsert_logs_all(self.feeds.log_feed.where(F.size("topics") > merge.MAX_TOPICS))
 
     @cached_property
     def receipts(self) -> DataFrame:

@@ -166,17 +166,24 @@ def read_table(spark: SparkSession, dataset: str, name: str) -> DataFrame:
     return spark.read.schema(_read_schema(spark, path)).parquet(path)
 
 
-def touched_buckets(ranges: DataFrame, start: str = "start_height", stop: str = "stop_height",
-                    width: int = WIDTH) -> list[int]:
-    """Buckets overlapped by inclusive ranges with ``start <= stop``.
+def overlapped(spark: SparkSession, table: str, ranges: DataFrame, width: int) -> DataFrame:
+    """Inclusive ranges with ``start_height <= stop_height``, one row per stored bucket they overlap.
 
-    The answer is a short list (bounded by the number of height buckets a
-    chain has, not by its data), so it is brought to the driver and used as
-    a static partition filter.
+    A range may end far above the chain, so only the span of buckets that the
+    table at this path has is expanded.
     """
-    r = ranges.where(F.col(start) <= F.col(stop))
-    b = r.select(F.explode(F.sequence(bucket_of(start, width), bucket_of(stop, width))).alias(BUCKET)).distinct()
-    return sorted(row[BUCKET] for row in b.collect())
+    stored = bucket_folders(spark, table)
+    if not stored:
+        return ranges.where(F.lit(False)).withColumn(BUCKET, F.lit(0).cast("long"))
+    first = F.greatest(bucket_of("start_height", width), F.lit(min(stored)))
+    last = F.least(bucket_of("stop_height", width), F.lit(max(stored)))
+    spans = F.when((F.col("start_height") <= F.col("stop_height")) & (first <= last), F.sequence(first, last))
+    return ranges.withColumn(BUCKET, F.explode(spans)).where(F.col(BUCKET).isin(*stored))
+
+
+def touched_buckets(spark: SparkSession, table: str, ranges: DataFrame, width: int = WIDTH) -> list[int]:
+    """Stored buckets overlapped by ranges: a short list, used as a static partition filter."""
+    return sorted(row[BUCKET] for row in overlapped(spark, table, ranges, width).select(BUCKET).distinct().collect())
 
 
 def buckets_of(rows: DataFrame, height: str = "block_number", width: int = WIDTH) -> list[int]:

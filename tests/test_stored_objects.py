@@ -10,7 +10,7 @@ from chainlake.functions.cid import KECCAK_256, cid_of, mh_key_of
 from chainlake.functions.keccak import keccak256
 from chainlake.functions.trie import hex_prefix
 from chainlake.operators import forks, identifiers, rebuild
-from chainlake.plans import lookups, rewards
+from chainlake.plans import lookups, pipelines, rewards
 from chainlake.plans.identifiers import index_blob_links
 from chainlake.plans.pipelines import rebuild_from_blobs
 from chainlake.schemas import FEEDS
@@ -121,3 +121,21 @@ def test_merges_read_no_wide_columns_they_do_not_return(spark, sf001):
         plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         read = re.findall(r"ReadSchema: struct<([^\n]*)>", plan)
         assert read and not any(re.search(r"\b(input|data|bloom):", columns) for columns in read), read
+
+
+def test_requests_far_above_the_chain_and_rejects(spark, odd, tmp_path):
+    dataset = str(tmp_path / "index")
+    pipelines.index_feeds(spark, odd, dataset)
+    five = Feeds(spark, odd).log_feed.where("size(topics) > 4").select("block_hash", "log_index").distinct().count()
+    assert spark.read.parquet(f"{dataset}/log_rejects").count() == five
+    requests = spark.createDataFrame([(1, 0, 2**63 - 1, "receipts", True, True), (2, 9, 1, "full", True, True)],
+                                     "request_id long, start_height long, stop_height long, kind string, clear_old boolean, "
+                                     "reset_validation boolean")
+    pipelines.reset_stored_validation(spark, dataset, requests)
+    assert store.read_table(spark, dataset, "headers").agg(F.max("times_validated")).first()[0] == 0
+    ignored = pipelines.clean_stored_range(spark, dataset, requests)
+    assert [r.request_id for r in ignored.collect()] == [2]
+    left = {name: store.read_table(spark, dataset, name).count() for name in ("receipts", "logs", "transactions")}
+    assert left["receipts"] == left["logs"] == 0 < left["transactions"]
+    pipelines.refetch(spark, odd, dataset, requests)
+    assert store.read_table(spark, dataset, "logs").count() > 0
