@@ -29,7 +29,9 @@ _WEAK = [
     ("ssn", re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"), 0.4,
      re.compile(r"ssn|social security|tax id", re.I)),
     ("secret", re.compile(r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])"), 0.9, re.compile(r"key|access", re.I)),
-    ("secret", re.compile(r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{16,64}(?![A-Za-z0-9])"), 0.3,
+    # Any other token with letters and digits; the keys above are not named twice.
+    ("secret", re.compile(r"(?<![A-Za-z0-9])(?!AKIA[0-9A-Z]{16}(?![A-Za-z0-9]))(?=[A-Za-z]*[0-9])(?=[0-9]*[A-Za-z])"
+                          r"[A-Za-z0-9]{16,64}(?![A-Za-z0-9])"), 0.3,
      re.compile(r"(?:password|passwd|token|secret|api.?key)\W{0,4}$", re.I)),
 ]
 NEAR = 40  # characters before a span that count as its context
