@@ -4,7 +4,8 @@ By the q-gram lemma, a passage of ``m`` characters that is at most ``e`` edits
 away from its original still shares ``m + 1 - q - q * e`` strings of ``q``
 characters with it, all close to one diagonal of the two texts. Shared strings
 are counted in overlapping bands of diagonals, and only bands with that many go
-to an alignment. Case, punctuation and spacing do not count.
+to an alignment. ``q`` is chosen for each passage, so that some strings are left
+to share after all the edits allowed. Case, punctuation and spacing do not count.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +23,11 @@ from pyspark.sql import functions as F
 
 from chainlake.llm.text import given_id, keyed, rolling
 
-GRAM = 8
+LEAST = 8  # characters of the shortest passage looked for
+GRAM = 8  # characters of the longest strings compared
 SHARE = 0.1  # edits allowed per character of a passage
 CHUNK = 1 << 20  # characters looked at together
+PAIRS = 1 << 22  # shared strings counted together
 _END = 0x110000  # stands between documents; no character has this number
 
 
@@ -52,6 +56,24 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+@dataclass
+class Grams:
+    """The q-grams of some items: distinct hashes, where their entries start, and the entries: item and place."""
+
+    size: int
+    distinct: np.ndarray
+    starts: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+    @cached_property
+    def likely(self) -> np.ndarray:
+        """Whether any hash starts with these 20 bits."""
+        flags = np.zeros(1 << 20, bool)
+        flags[self.distinct >> np.uint64(44)] = True
+        return flags
+
+
 @dataclass
 class Passages:
     """Benchmark items and an index of their q-grams."""
@@ -60,67 +82,74 @@ class Passages:
     share: float = SHARE
 
     def __post_init__(self):
+        if not 0 <= self.share < 1:
+            raise ValueError(f"the share of edits must be at least 0 and below 1, not {self.share}")
         texts = [(name, normalised(code_points(text))[0]) for name, text in self.items]
         # A separator at either end says nothing.
         texts = [(name, codes[int(codes[:1].sum() == 0):len(codes) - int(codes[-1:].sum() == 0)]) for name, codes in texts if len(codes)]
-        self.texts = [(name, codes) for name, codes in texts if len(codes) >= GRAM]
+        self.texts = [(name, codes) for name, codes in texts if len(codes) >= LEAST]
         self.length = np.array([len(c) for _, c in self.texts], np.int64)
-        # As many edits as leave at least a quarter of the q-grams to look for.
-        self.edits = np.minimum((self.length * self.share).astype(np.int64), (3 * (self.length + 1 - GRAM)) // (4 * GRAM))
-        self.needed = self.length + 1 - GRAM - GRAM * self.edits
+        self.edits = (self.length * self.share + 1e-9).astype(np.int64)
+        # The longest q-grams of which all these edits leave an eighth, or one at least.
+        self.size = np.clip(7 * (self.length + 1) // (7 + 8 * self.edits), 1, GRAM)
+        self.needed = self.length + 1 - self.size - self.size * self.edits
         self.step = np.maximum(2 * self.edits, 1)
 
     @cached_property
-    def grams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Distinct hashes, where their entries start, and the entries: item and place."""
-        hashes = [rolling(codes.astype(np.uint64), GRAM) for _, codes in self.texts]
-        item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+    def grams(self) -> list[Grams]:
+        """An index for each size of q-grams."""
+        return [self._index(size) for size in np.unique(self.size).tolist()]
+
+    def _index(self, size: int) -> Grams:
+        items = np.flatnonzero(self.size == size)
+        hashes = [rolling(self.texts[i][1].astype(np.uint64), size) for i in items]
+        item = np.repeat(items, [len(h) for h in hashes])
         place = np.concatenate([np.arange(len(h)) for h in hashes])
         joined = np.concatenate(hashes)
         order = np.argsort(joined, kind="stable")
         distinct, starts = np.unique(joined[order], return_index=True)
-        return distinct, np.append(starts, len(joined)), item[order], place[order]
-
-    @cached_property
-    def likely(self) -> np.ndarray:
-        """Whether any hash starts with these 20 bits."""
-        flags = np.zeros(1 << 20, bool)
-        flags[self.grams[0] >> np.uint64(44)] = True
-        return flags
+        return Grams(size, distinct, np.append(starts, len(joined)), item[order], place[order])
 
-    def bands(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
+    def bands(self, text: np.ndarray, grams: Grams, offset: int = 0) -> Iterator[tuple[int, int]]:
         """Items and first diagonals of the bands with enough shared q-grams."""
-        hashes = rolling(text.astype(np.uint64), GRAM)
-        distinct, starts, item, place = self.grams
-        at = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
-        which = np.minimum(np.searchsorted(distinct, hashes[at]), len(distinct) - 1)
-        hit = distinct[which] == hashes[at]
+        hashes = rolling(text.astype(np.uint64), grams.size)
+        at = np.flatnonzero(grams.likely[hashes >> np.uint64(44)])
+        which = np.minimum(np.searchsorted(grams.distinct, hashes[at]), len(grams.distinct) - 1)
+        hit = grams.distinct[which] == hashes[at]
         at, which = at[hit], which[hit]
-        times = starts[which + 1] - starts[which]
-        entry = np.repeat(starts[which] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        diagonal = np.repeat(at, times) - place[entry]
-        band = diagonal // self.step[item[entry]] + (1 << 20)
-        key = (item[entry] << 40) + band
+        times = grams.starts[which + 1] - grams.starts[which]
+        half, longest = len(text) // 2, 2 * int(self.length.max())
+        if times.sum() > PAIRS and half > 2 * longest:
+            # Both halves hold whatever lies across the middle.
+            yield from self.bands(text[:half + longest], grams, offset)
+            yield from self.bands(text[half:], grams, offset + half)
+            return
+        entry = np.repeat(grams.starts[which] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        item = grams.item[entry]
+        band = (np.repeat(at, times) - grams.place[entry]) // self.step[item] + (1 << 20)
+        key = (item << 40) + band
         # A band is two steps wide and the next one starts a step further on.
         keys, counts = np.unique(np.concatenate([key, key - 1]), return_counts=True)
         for k in keys[counts >= self.needed[keys >> 40]].tolist():
-            yield k >> 40, ((k & ((1 << 40) - 1)) - (1 << 20)) * int(self.step[k >> 40])
+            yield k >> 40, ((k & ((1 << 40) - 1)) - (1 << 20)) * int(self.step[k >> 40]) + offset
 
     def find(self, text: np.ndarray, ends: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Occurrences in a text: item, start, end and edits. None spans one of ``ends``."""
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        if not self.texts or len(text) < GRAM:
+        if not self.texts:
             return []
-        for item, diagonal in self.bands(text):
+        for item, diagonal in chain.from_iterable(self.bands(text, grams) for grams in self.grams):
             edits, codes = int(self.edits[item]), self.texts[item][1]
             low, high = diagonal - edits, diagonal + 2 * int(self.step[item]) + edits
-            bounds = [max(0, low), *ends[np.searchsorted(ends, max(0, low)):np.searchsorted(ends, high + len(codes))].tolist(),
-                      min(len(text), high + len(codes))]
-            for start, stop in zip(bounds, bounds[1:]):
+            inner = ends[np.searchsorted(ends, max(0, low)):np.searchsorted(ends, high + len(codes))]
+            parts = list(zip([max(0, low), *(inner + 1).tolist()], [*inner.tolist(), min(len(text), high + len(codes))]))
+            while parts:
+                start, stop = parts.pop()
                 match = align(codes, text[start:stop], edits)
                 if match:
-                    found.setdefault((item, int(np.searchsorted(ends, start, side="right"))), []).append(
-                        (start + match[1], start + match[2], match[0]))
+                    first, last = start + match[1], start + match[2]
+                    found.setdefault((item, int(np.searchsorted(ends, start, side="right"))), []).append((first, last, match[0]))
+                    parts += [(start, first), (last, stop)]  # with many edits allowed, there is room for another one
         out = []
         for (item, _), matches in found.items():
             best: list[tuple[int, int, int]] = []
@@ -171,7 +200,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, bloc
     ``block`` characters at a time, and each block looks through all documents,
     so a large benchmark needs more passes and not more memory. Items with a
     null id or fewer than 8 characters in words are not looked for; a null text
-    has no leaks. Repeated documents give repeated rows.
+    has no leaks. ``share`` must be below 1. Repeated documents give repeated rows.
     """
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item"), "text").distinct()
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
