@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.statistics import COUNTS, ratios, sampled, statistics
+from chainlake.llm.statistics import COUNTS, ratios, statistics
 from chainlake.llm.text import given_id
 from chainlake.session import shared_dir
 
@@ -36,10 +36,10 @@ class IsolationForest:
     rows: int
 
     @classmethod
-    def fit(cls, data: np.ndarray, trees: int = 200, rows: int = 256, seed: int = 5) -> IsolationForest:
+    def fit(cls, samples: list[np.ndarray], seed: int = 5) -> IsolationForest:
+        """A tree for each sample. All samples have the same number of rows."""
         random = np.random.default_rng(seed)
-        rows = min(rows, len(data))
-        return cls([_tree(data[random.choice(len(data), rows, replace=False)], random) for _ in range(trees)], rows)
+        return cls([_tree(data, random) for data in samples], len(samples[0]))
 
     def score(self, data: np.ndarray) -> np.ndarray:
         """0 to 1; higher is odder."""
@@ -72,6 +72,25 @@ def _tree(data: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return np.array(nodes).T
 
 
+def tree_samples(rows: DataFrame, measures: dict[str, Column], trees: int = 200, size: int = 256, seed: int = 5) -> list[np.ndarray]:
+    """Measures of ``size`` rows for each tree, drawn from all rows; of every row if there are fewer.
+
+    Hashes of ``id``, ``twin`` and the tree's number decide, so a rerun draws the same rows.
+    """
+    share = min(1.0, 1.4 * size / max(1, rows.count()))  # some to spare: chance gives a tree more or fewer
+    limit = min(2**63 - 1, int(share * 2**64) - 2**63)
+    drawn = rows.select("id", "twin", *[c.alias(n) for n, c in measures.items()], F.filter(
+        F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: F.xxhash64("id", "twin", tree) <= F.lit(limit)).alias("trees")).where(
+        F.size("trees") > 0).toPandas().sort_values(["id", "twin"])
+    if not len(drawn):
+        return []
+    data, random = drawn[list(measures)].to_numpy(np.float64), np.random.default_rng(seed)
+    row, tree = np.repeat(np.arange(len(drawn)), drawn["trees"].map(len)), np.concatenate(drawn["trees"].to_list())
+    mine = [row[tree == t] for t in range(trees)]
+    size = min(size, min(map(len, mine)))
+    return [data[random.choice(m, size, replace=False)] for m in mine]
+
+
 def base_failed() -> Column:
     """Fewer than 20 words, or over 30 % of the words in repeated passages."""
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -93,13 +112,13 @@ def threshold(scored: DataFrame, lost: float = 0.01) -> float:
     return float(score[gain.argmax()]) + 0.0005
 
 
-def judge_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> DataFrame:
+def judge_rules(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's rule statistics, and whether it is worth keeping.
 
     Columns: ``doc_id``, the counts of ``statistics``, ``base_failed``,
-    ``anomaly`` (0 to 1) and ``kept``. The forest is grown on about
-    ``most_rows`` documents that pass the base rules, chosen by a hash; all
-    labelled documents that pass them set the threshold. ``labels`` has
+    ``anomaly`` (0 to 1) and ``kept``. Each tree of the forest is grown on a
+    sample of all documents that pass the base rules; all labelled documents
+    that pass them set the threshold. ``labels`` has
     ``doc_id`` and ``quality``; nulls there are passed over. A null text counts
     as empty and fails. Repeated rows get repeated results.
     """
@@ -107,8 +126,8 @@ def judge_rules(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) ->
     counted = statistics(docs).checkpoint()  # the texts are read once
     measures = {name: column for name, column in ratios().items() if name not in UNUSED}
     names = list(measures)
-    rows = sampled(counted.where(~base_failed()), most_rows).select(*[c.alias(n) for n, c in measures.items()]).toPandas()
-    forest = IsolationForest.fit(rows.to_numpy(np.float64)) if len(rows) else IsolationForest([], 1)
+    samples = tree_samples(counted.where(~base_failed()), measures)
+    forest = IsolationForest.fit(samples) if samples else IsolationForest([], 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from chainlake.llm.anomalies import judge_rules
+from chainlake.llm.anomalies import judge_rules, tree_samples
 from chainlake.llm.near_duplicates import keep_one, near_duplicates
 from chainlake.llm.quality import keep_good, score_quality
 from chainlake.llm.statistics import text_counts
@@ -83,6 +83,15 @@ def test_judged_documents(spark, make_docs, odd_rows):
     assert judge_rules(make_docs([]), labels).count() == 0
 
 
+def test_trees_draw_from_all_rows(spark):
+    rows = spark.range(60_000).withColumn("twin", F.lit(7))
+    samples = tree_samples(rows, {"number": F.col("id")})
+    assert len(samples) == 200 and all(len(set(s[:, 0])) == 256 for s in samples)
+    assert len({n for s in samples for n in s[:, 0]}) > 30_000  # a smaller pool would give fewer
+    assert [len(s) for s in tree_samples(rows.limit(9), {"number": F.col("id")}, trees=3)] == [9, 9, 9]
+    assert tree_samples(rows.limit(0), {"number": F.col("id")}) == []
+
+
 def test_pipeline(spark):
     import corpus_pipeline
 
