@@ -78,7 +78,8 @@ def fetch_payloads(bins: DataFrame, client, require_all: bool = True) -> DataFra
 
     A bin whose request fails, or (with ``require_all``) that lacks a
     height, becomes one error row per height; the others give their
-    payloads. Bins are spread over tasks; the client runs inside them.
+    payloads. Bins are spread over as many tasks as the session has shuffle
+    partitions; the client runs inside them.
     """
     out_ddl = f"{decode.PAYLOAD_DDL}, error string"
 
@@ -100,7 +101,9 @@ def fetch_payloads(bins: DataFrame, client, require_all: bool = True) -> DataFra
                             got[c] = None
                 yield got[cols]
 
-    return bins.select("bin_start", "bin_stop").mapInPandas(run, out_ddl)
+    # The bins of one long range come from one row, so they start in one partition.
+    parts = int(bins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bins.select("bin_start", "bin_stop").repartition(parts, "bin_start").mapInPandas(run, out_ddl)
 
 
 # ------------------------------------------------------------------ derived rows

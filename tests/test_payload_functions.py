@@ -8,6 +8,8 @@ from chainlake.functions.keccak import keccak256
 from chainlake.functions.signatures import SignatureError, recover_sender
 from chainlake.functions.trie import ordered_root, trie_root
 from chainlake.operators.decode import decode_one
+from chainlake.operators.gaps import bin_ranges
+from chainlake.plans.payloads import PAYLOAD_COLUMNS, fetch_payloads
 
 # The worked example of EIP-155: a signed transfer on chain 1 and its sender.
 EIP155_TX = ("f86c098504a817c800825208943535353535353535353535353535353535353535880de0b6b3a76400008025a028ef61340b"
@@ -105,3 +107,20 @@ def test_decode_rejects_bad_payloads_alone():
     assert decode_one(_payload(truncated, receipts))["error"].startswith("RLPError")
     wrong = decode_one(_payload(_block(txs, receipts, tx_root=bytes(32)), receipts))
     assert wrong["error"] is None and wrong["computed_tx_root"] != wrong["header"]["tx_root"]
+
+
+def test_bins_of_one_range_are_fetched_in_many_tasks(spark):
+    class Client:
+        """Answers with the number of its task as the source."""
+
+        def fetch(self, heights):
+            import pandas as pd
+            from pyspark import TaskContext
+
+            task = str(TaskContext.get().partitionId())
+            return pd.DataFrame({**dict.fromkeys(PAYLOAD_COLUMNS), "block_number": heights, "source_id": task})
+
+    ranges = spark.createDataFrame([(1, 4000)], "start_height long, stop_height long")
+    rows = fetch_payloads(bin_ranges(ranges, 100), Client()).collect()
+    assert sorted(r.block_number for r in rows) == list(range(1, 4001)) and not any(r.error for r in rows)
+    assert len({r.source_id for r in rows}) > 1
