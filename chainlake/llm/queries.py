@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.llm import (anomalies, byte_passages, decontaminate, licenses, near_duplicates, packing, pii, quality, token_files,
-                           word_windows)
+from chainlake.llm import (anomalies, byte_passages, decontaminate, fill_in_middle, licenses, near_duplicates, packing, pii, quality,
+                           token_counts, token_files, whitening, word_windows)
 from chainlake.session import scratch_path
 
 
@@ -107,3 +107,26 @@ def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Rule statistics of each document, and whether rules and isolation forest keep it."""
     return anomalies.judge_rules(_read(spark, folder, "documents"), _read(spark, folder, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def cut_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, and the document restored from that, as digests."""
+    path = scratch_path(spark, "frames")
+    fill_in_middle.store_frames(_read(spark, folder, "documents"), path)
+    digests = fill_in_middle.text_digests("output", "form")
+    return fill_in_middle.fill_in_middle(spark.read.parquet(path)).withColumn("digests", digests).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.col("digests.output").alias("output_sha256"),
+        F.col("digests.restored").alias("restored_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened coordinates of every embedding. A deviation too large for a long is null."""
+    path = scratch_path(spark, "vectors")
+    whitening.write_blocks(_read(spark, folder, "embeddings"), path)
+    return whitening.whiten(spark.read.parquet(path)).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than 2,048 tokens."""
+    return token_counts.count_tokens(_read(spark, folder, "documents"), _tokenizer("word_bpe_49k.json")).withColumn(
+        "over_limit", F.col("n_tokens") > 2048)
