@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from chainlake.llm.passages import PACKED, Outbox, decide, marks, shared, with_texts
+from chainlake.llm.passages import PACKED, Outbox, decide, marks, shared, with_short_keys, with_texts
 from chainlake.llm.suffix_merge import LETTER, equal_prefixes
 from chainlake.llm.text import byte_symbols, encoded, given_id, keyed, rolling, window_minimum
 from chainlake.llm.word_windows import RUNS
@@ -72,7 +72,7 @@ def _run(start: int, end: int) -> bytes:
     return start.to_bytes(4, "little") + end.to_bytes(4, "little")
 
 
-_DOC = [("id", pa.int64()), ("twin", pa.int32())]
+_DOC = [("id", pa.int64()), ("twin", pa.int64())]
 _PIECES = pa.schema([("anchor", pa.int64()), ("piece", pa.binary()), *_DOC, ("start", pa.int64()), ("places", pa.binary())])
 _REPEATS = pa.schema([*_DOC, ("places", pa.binary())])
 _STRINGS = pa.schema([("string", pa.binary()), *_DOC, ("start", pa.int64())])
@@ -193,7 +193,7 @@ def repeated_bytes(docs: DataFrame, many: int = MANY) -> DataFrame:
     many pieces around one anchor a task holds; the result is the same for any.
     """
     spark = docs.sparkSession
-    texts = keyed(docs)
+    texts = with_short_keys(keyed(docs))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,14 +217,14 @@ def repeated_bytes(docs: DataFrame, many: int = MANY) -> DataFrame:
                                   ["id", "n_bytes", "removed", "kept"])
 
     around = with_texts(decide(texts.mapInArrow(seeds, PACKED), shared, short=True), texts).mapInArrow(
-        _pieces, "anchor long, piece binary, id long, twin int, start long, places binary")
+        _pieces, "anchor long, piece binary, id long, twin long, start long, places binary")
     around = around.repartition("anchor").withColumn("pieces", F.count("piece").over(Window.partitionBy("anchor")))
     columns = [f.name for f in _PIECES]
     merged = around.where(F.col("pieces") <= many).select(columns).sortWithinPartitions("anchor", "piece", "id", "twin", "start").mapInArrow(
-        _merged, "id long, twin int, places binary")
+        _merged, "id long, twin long, places binary")
 
     # One string may stand in very many pieces: its first place is found by aggregation.
-    strings = around.where(F.col("pieces") > many).select(columns).mapInArrow(_strings, "string binary, id long, twin int, start long")
+    strings = around.where(F.col("pieces") > many).select(columns).mapInArrow(_strings, "string binary, id long, twin long, start long")
     firsts = strings.groupBy("string").agg(F.min("id").alias("first_id"))
     own = strings.groupBy("string", "id", "twin").agg(F.min("start").alias("first_start"))
     late = strings.join(firsts, "string").join(own, ["string", "id", "twin"]).where("id > first_id or start > first_start").select(

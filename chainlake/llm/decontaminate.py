@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.text import given_id, keyed, rolling
+from chainlake.llm.text import given_id, keyed, rolling, text_key
 
 LEAST = 8  # characters of the shortest passage looked for
 GRAM = 8  # characters of the longest strings compared
@@ -209,7 +209,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE, bloc
     for number in range(blocks):
         mine = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == number).collect()  # about ``block`` characters
         part = rows.mapInArrow(_search([(r["item"], r["text"]) for r in mine], share),
-                               "id long, twin int, item_id long, start long, end long, edits long")
+                               "id long, twin binary, item_id long, start long, end long, edits long")
         found = part if found is None else found.unionAll(part)
     return found.select(given_id().alias("doc_id"), "twin", "item_id", "start", "end", "edits")
 
@@ -218,8 +218,8 @@ def _search(items: list[tuple[int, str]], share: float):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages(items, share)
         overlap = 4 * int(passages.length.max(initial=0)) + 64
-        out: list[tuple[int, int, int, int, int, int]] = []
-        held: list[tuple[int, int, int, bool, np.ndarray]] = []  # id, twin, offset, whether the text goes on, characters
+        out: list[tuple[int, bytes, int, int, int, int]] = []
+        held: list[tuple[int, bytes, int, bool, np.ndarray]] = []  # id, twin, offset, whether the text goes on, characters
 
         def flush() -> None:
             joined = np.concatenate([x for *_, codes in held for x in (codes, np.array([_END], np.uint32))])
@@ -249,7 +249,7 @@ def _search(items: list[tuple[int, str]], share: float):
             if held:
                 flush()
             if out:
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int32(), *[pa.int64()] * 4))],
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.binary(), *[pa.int64()] * 4))],
                                       ["id", "twin", "item_id", "start", "end", "edits"])
                 out.clear()
 
@@ -259,5 +259,5 @@ def _search(items: list[tuple[int, str]], share: float):
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
     leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked_id"), F.col("twin").alias("_leaked_twin")).distinct()
-    same = docs["doc_id"].eqNullSafe(leaked["_leaked_id"]) & (F.hash(F.coalesce(docs["text"], F.lit(""))) == leaked["_leaked_twin"])
+    same = docs["doc_id"].eqNullSafe(leaked["_leaked_id"]) & (text_key(docs["text"]) == leaked["_leaked_twin"])
     return docs.join(leaked, same, "left_anti")

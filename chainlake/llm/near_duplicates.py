@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 from math import comb
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chainlake.llm.components import components
-from chainlake.llm.text import encoded, given_id, grouped, keyed, rolling, word_hashes
+from chainlake.llm.text import encoded, given_id, grouped, keyed, rolling, text_key, word_hashes
 from chainlake.session import shared_dir
 
 WORDS = 5
@@ -173,7 +174,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     spark = docs.sparkSession
     shared_dir(spark)
     rows = keyed(docs)
-    sketches = rows.mapInArrow(_sketch, "id long, twin int, digest binary, bands array<long>").checkpoint()
+    sketches = rows.mapInArrow(_sketch, "id long, twin binary, digest binary, bands array<long>").checkpoint()
     classes = sketches.groupBy("digest").agg(F.min(F.struct("id", "twin")).alias("one"), F.count("*").alias("copies"),
                                              F.first("bands").alias("bands")).withColumn("class", F.monotonically_increasing_id()).checkpoint()
 
@@ -209,6 +210,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
 def keep_one(docs: DataFrame) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest id, with all its columns."""
     kept = near_duplicates(docs).where("first").select(F.col("doc_id").alias("_kept_id"), F.col("twin").alias("_kept_twin")).distinct()
-    marked = docs.withColumn("_twin", F.hash(F.coalesce(F.col("text"), F.lit(""))))
-    same = marked["doc_id"].eqNullSafe(kept["_kept_id"]) & (marked["_twin"] == kept["_kept_twin"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_twin"]).drop("_twin")
+    key = f"text_key_{uuid4().hex}"  # no column of the documents has this name
+    marked = docs.withColumn(key, text_key(docs["text"]))
+    same = marked["doc_id"].eqNullSafe(kept["_kept_id"]) & (marked[key] == kept["_kept_twin"])
+    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

@@ -124,11 +124,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                     rows.append((name, twin, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
                     start, stop, piece = stop, stop + capacity, piece + 1
             yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))] if rows else
-                [pa.array([], t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64())],
+                zip(*rows), (pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))] if rows else
+                [pa.array([], t) for t in (pa.int64(), pa.binary(), pa.int32(), pa.int64(), pa.int64(), pa.int64())],
                 ["id", "twin", "piece", "start", "length", "ids_crc32"])
 
-    return keyed(docs).mapInArrow(pieces, "id long, twin int, piece int, start long, length long, ids_crc32 long")
+    return keyed(docs).mapInArrow(pieces, "id long, twin binary, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

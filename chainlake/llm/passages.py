@@ -23,7 +23,7 @@ HELD = 1 << 20  # places that a task gathers before it sends them on
 
 # ``batch`` is the same for all rows that were sent together.
 PACKED = "batch long, bucket int, ids binary, twins binary, starts binary, places binary, hashes binary"
-FOUND = "id long, twin int, places binary"
+FOUND = "id long, twin long, places binary"
 
 
 class Places(NamedTuple):
@@ -113,10 +113,10 @@ class Outbox:
         if self.count:
             ids, twins, starts = (np.array(c, np.int64) for c in zip(*self.docs))
             places, hashes = (np.concatenate(c) for c in zip(*self.parts))
-            all_ = Places(ids, twins.astype(np.int32), starts, places.astype(np.int64), hashes)
+            all_ = Places(ids, twins, starts, places.astype(np.int64), hashes)
             owner = all_.owner
             found, sent = self.rule(hashes, ids[owner], (all_.places - starts[owner]) % self.every == 0)
-            batch = int(ids[0])
+            batch = int(ids[0] ^ twins[0])  # differs between batches without ids, too
             # What is known already goes to a bucket of its own.
             rows = [(batch, -1 - batch % self.buckets, all_.only(np.flatnonzero(found)))] if found.any() else []
             left = np.flatnonzero(sent)
@@ -137,7 +137,7 @@ def _packed(rows: list[tuple[int, int, Places]], kind: type) -> pa.Table:
 
 def _unpacked(row: dict, kind: type) -> Places:
     places = np.cumsum(from_planes(row["places"], np.int64))
-    return Places(from_planes(row["ids"], np.int64), from_planes(row["twins"], np.int32), from_planes(row["starts"], np.int64),
+    return Places(from_planes(row["ids"], np.int64), from_planes(row["twins"], np.int64), from_planes(row["starts"], np.int64),
                   places, from_planes(row["hashes"], kind) if row["hashes"] else np.zeros(len(places), kind))
 
 
@@ -179,6 +179,11 @@ def _by_document(table: pa.Table) -> pa.Table:
     return pa.table([pa.array(ids[order[first]]), pa.array(twins[order[first]]), pa.array(joined, pa.binary())], ["id", "twin", "places"])
 
 
+def with_short_keys(texts: DataFrame) -> DataFrame:
+    """The texts with 64-bit digests, since every place found carries one. They matter only among rows that share an id or have none."""
+    return texts.withColumn("twin", F.xxhash64("text"))
+
+
 def with_texts(found: DataFrame, texts: DataFrame, how: str = "inner") -> DataFrame:
     """The texts with all places found in them, as a list of packed parts."""
     gathered = found.groupBy("id", "twin").agg(F.collect_list("places").alias("places"))

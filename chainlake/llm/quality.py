@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlake.llm.statistics import ratios, sampled, statistics
-from chainlake.llm.text import given_id
+from chainlake.llm.text import given_id, text_key
 from chainlake.session import shared_dir
 
 # One limit of a rule: measure, whether it must lie above, limit.
@@ -99,5 +99,5 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.7) -> DataFra
     """The documents that score ``least`` or more, with all their columns."""
     scores = score_quality(docs, labels).where(F.col("score") >= least).select(
         F.col("doc_id").alias("_scored_id"), F.col("twin").alias("_scored_twin")).distinct()
-    same = docs["doc_id"].eqNullSafe(scores["_scored_id"]) & (F.hash(F.coalesce(docs["text"], F.lit(""))) == scores["_scored_twin"])
+    same = docs["doc_id"].eqNullSafe(scores["_scored_id"]) & (text_key(docs["text"]) == scores["_scored_twin"])
     return docs.join(scores, same, "left_semi")

@@ -60,7 +60,7 @@ def statistics(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([batch.column("id"), batch.column("twin"), *map(pa.array, rows.T.copy())],
                                   ["id", "twin", *COUNTS])
 
-    return keyed(docs).mapInArrow(count, "id long, twin int, " + ", ".join(f"{c} long" for c in COUNTS))
+    return keyed(docs).mapInArrow(count, "id long, twin binary, " + ", ".join(f"{c} long" for c in COUNTS))
 
 
 def ratios() -> dict[str, Column]:

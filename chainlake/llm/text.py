@@ -18,16 +18,21 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
+def text_key(text: Column) -> Column:
+    """A 128-bit digest of a text, which tells rows that share an id apart. A null text counts as empty."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Columns ``id``, ``twin`` and ``text`` of the documents.
 
-    A null id becomes ``NO_ID`` and a null text an empty one. ``twin`` is a
-    hash of the text: it tells rows that share an id apart. Rows that repeat
+    A null id becomes ``NO_ID`` and a null text an empty one. ``twin`` is
+    the text's digest: it tells rows that share an id apart. Rows that repeat
     in full are one document, and each of them gets its result.
     """
     text = F.coalesce(docs["text"], F.lit(""))
     return docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.hash(text).alias("twin"), text.alias("text"))
+                       text_key(text).alias("twin"), text.alias("text"))
 
 
 def given_id(column: str = "id") -> Column:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.llm.passages import PACKED, Outbox, decide, later, marks, shared, with_texts
+from chainlake.llm.passages import PACKED, Outbox, decide, later, marks, shared, with_short_keys, with_texts
 from chainlake.llm.text import encoded, given_id, keyed, rolling, window_minimum, word_hashes
 
 WINDOW = 13
@@ -32,7 +32,7 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     an id do not count as earlier than each other, and neither do null ids,
     which come before all others; repeated rows get equal results.
     """
-    texts = keyed(docs)
+    texts = with_short_keys(keyed(docs))
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = (window + 1) // 2
 
