@@ -9,11 +9,11 @@ reading and rewriting only the height buckets the deliveries touch:
   deliveries twice changes nothing;
 * accounts are re-derived from the merged state nodes of those buckets, and
   receipt topic arrays from the merged logs;
-* headers add the new deliveries to ``times_validated``. A ``batch_id``
-  makes that idempotent: a header row records the last batch applied to it,
-  and a replay of that batch skips it;
-* headers are written last, after their children, and their rewards are
-  recomputed from the stored child tables.
+* headers add the new deliveries to ``times_validated``, and their rewards are
+  recomputed from the merged child tables;
+* all tables change in one step, so nobody sees half a block. The dataset
+  records the last micro-batch applied to it in the same step, and a replay of
+  that batch is skipped.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.operators import merge, rewards
+from chainlake.operators import content, merge, rewards
 from chainlake.operators.merge import B
 from chainlake.plans.tables import HEADER_COLUMNS, Index
 from chainlake.schemas import FEEDS
@@ -41,9 +41,9 @@ DELIVERY_FEEDS = ["header_feed", "uncle_feed", "tx_feed", "receipt_feed", "log_f
                   "storage_diffs"]
 
 # Stored header columns: the index columns plus the merge state that makes
-# later upserts exact (winning delivery, td delivery, last applied batch).
+# later upserts exact (winning delivery, td delivery).
 HEADER_STORED = HEADER_COLUMNS + ["coinbase", "last_seq"] + \
-    [c for c in merge.HEADER_VALUES if c not in HEADER_COLUMNS + ["coinbase"]] + ["td_seq", "applied_batch"]
+    [c for c in merge.HEADER_VALUES if c not in HEADER_COLUMNS + ["coinbase"]] + ["td_seq"]
 
 
 CHILD_FEEDS = DELIVERY_FEEDS[1:]
@@ -69,108 +69,106 @@ def delivered_with(spark: SparkSession, root: str, headers: DataFrame) -> dict[s
 
 def child_tables(idx: Index) -> dict[str, DataFrame]:
     """Child index tables with the ``seq`` of their winning delivery."""
-    receipts = idx.receipts_flat
-    return {"uncles": idx.uncles, "transactions": idx.transactions, "receipts": receipts,
+    return {"uncles": idx.uncles, "transactions": idx.transactions, "receipts": idx.receipts_flat,
             "logs": idx.logs, "state": idx.state, "storage": idx.storage}
 
 
-def header_rows(idx: Index, batch_id: int | None = None) -> DataFrame:
+def header_rows(idx: Index) -> DataFrame:
     """Stored header rows built from scratch (with rewards)."""
-    h = idx.headers.join(idx.block_rewards.select(*B, "reward"), B, "left") \
-        .withColumn("applied_batch", F.lit(batch_id).cast("long"))
-    return h.select(*HEADER_STORED)
+    return idx.headers.join(idx.block_rewards.select(*B, "reward"), B, "left").select(*HEADER_STORED)
 
 
-def receipts_with_topics(receipts: DataFrame, logs: DataFrame) -> DataFrame:
-    """Stored (flat) receipts with their topic arrays and emitters, derived
-    from the stored logs on read."""
+def with_log_arrays(receipts: DataFrame, logs: DataFrame) -> DataFrame:
+    """Receipts with their topic arrays and emitters, which come from the logs."""
     arrays = merge.receipt_log_arrays(logs).drop("max_topics", "log_count")
-    return receipts.join(arrays, B + ["tx_hash"], "left") \
+    return receipts.drop(*[c for c in arrays.columns if c not in B + ["tx_hash"]]).join(arrays, B + ["tx_hash"], "left") \
         .withColumn("log_contracts", F.coalesce("log_contracts", F.array().cast("array<string>")))
 
 
-def _write_or_merge(spark: SparkSession, dataset: str, name: str, rows: DataFrame,
-                    buckets: list[int]) -> None:
-    if not store.table_exists(spark, dataset, name):
-        store.write_table(rows, dataset, name)
-        return
-    existing = store.rows_in_buckets(spark, dataset, name, buckets).drop(store.BUCKET)
-    merged = merge.merge_latest(existing.select(*rows.columns), rows, CHILD_KEYS[name])
-    store.rewrite_buckets(spark, dataset, name,
-                          store.with_bucket(spark, dataset, merged), buckets)
-
+def _replace(tables: store.Tables, name: str, rows: DataFrame, buckets: list[int]) -> None:
+    if name in tables:
+        tables.replace(name, rows, buckets)
+    else:
+        tables.write(name, rows)
 
-def _replace_buckets(spark: SparkSession, dataset: str, name: str, rows: DataFrame,
-                     buckets: list[int]) -> None:
-    if not store.table_exists(spark, dataset, name):
-        store.write_table(rows, dataset, name)
-        return
-    store.rewrite_buckets(spark, dataset, name,
-                          store.with_bucket(spark, dataset, rows), buckets)
 
+def _merge(tables: store.Tables, name: str, rows: DataFrame, buckets: list[int]) -> None:
+    """Merge deliveries into the buckets they touch."""
+    if name in tables:
+        rows = merge.merge_latest(tables.read(name, buckets).select(*rows.columns), rows, CHILD_KEYS[name])
+    _replace(tables, name, rows, buckets)
 
-def stored_rewards(spark: SparkSession, dataset: str, keys: DataFrame, buckets: list[int] | None) -> DataFrame:
-    """Rewards of the given headers from the stored child tables (of the
-    listed buckets, or all of them)."""
-    def part(name):
-        rows = store.read_table(spark, dataset, name) if buckets is None else \
-            store.rows_in_buckets(spark, dataset, name, buckets)
-        return rows.drop(store.BUCKET)
 
-    logs = part("logs")
-    derived = rewards.derive_receipt_fields(part("receipts"), logs)
-    fees = rewards.transaction_fees(keys, rewards.pair_receipts(part("transactions"), derived))
-    return rewards.block_rewards(fees, part("uncles")).select(*B, "reward")
+def stored_rewards(tables: store.Tables, keys: DataFrame, buckets: list[int] | None = None) -> DataFrame:
+    """Rewards of the given headers from the child tables (of the listed buckets, or all of them)."""
+    logs, receipts, transactions, uncles = (tables.read(name, buckets).drop(store.BUCKET)
+                                            for name in ("logs", "receipts", "transactions", "uncles"))
+    derived = rewards.derive_receipt_fields(receipts, logs)
+    fees = rewards.transaction_fees(keys, rewards.pair_receipts(transactions, derived))
+    return rewards.block_rewards(fees, uncles).select(*B, "reward")
 
 
-def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFrame],
-                     batch_id: int | None = None, children: bool = True) -> None:
+def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFrame], batch_id: int | None = None,
+                     blobs: DataFrame | None = None) -> None:
     """Merge deliveries (feed name -> rows) into the index tables of ``dataset``.
 
-    ``frames`` must hold ``header_feed`` and, when ``children`` is true,
-    the child feeds delivered with those headers (missing ones count as
-    empty). Only the height buckets of the delivered headers are touched.
+    ``frames`` must hold ``header_feed``; missing child feeds count as empty.
+    Only the height buckets of the delivered headers are touched. ``blobs`` are
+    writes to the blob table that become visible with the rows. A ``batch_id``
+    that the dataset has seen already changes nothing.
     """
-    full = {name: frames.get(name, spark.createDataFrame([], FEEDS[name])) for name in DELIVERY_FEEDS}
-    idx = Index.from_frames(spark, "", full)
+    tables = store.Tables(spark, dataset)
+    if batch_id is not None:
+        if tables.batch is not None and batch_id <= tables.batch:
+            return
+        tables.batch = batch_id
+    if blobs is not None:
+        put_blobs(tables, blobs)
+    merge_deliveries(tables, frames)
+    tables.commit()
+
+
+def merge_deliveries(tables: store.Tables, frames: dict[str, DataFrame]) -> None:
+    full = {name: frames.get(name, tables.spark.createDataFrame([], FEEDS[name])) for name in DELIVERY_FEEDS}
+    idx = Index.from_frames(tables.spark, "", full)
     headers = frames["header_feed"]
-    buckets = store.buckets_of(headers, width=store.dataset_width(spark, dataset))
-    if children:
-        store.run_concurrently([lambda n=n, r=r: _write_or_merge(spark, dataset, n, r, buckets)
-                                for n, r in child_tables(idx).items()])
-        state = store.rows_in_buckets(spark, dataset, "state", buckets).drop(store.BUCKET)
-        _replace_buckets(spark, dataset, "accounts", merge.upsert_accounts(state), buckets)
-
-    inc = merge.header_index(headers)
-    keys = inc.select(*B)
-    if not store.table_exists(spark, dataset, "headers"):
-        rows = inc.withColumn("applied_batch", F.lit(batch_id).cast("long"))
-        if children:
-            rows = rows.join(stored_rewards(spark, dataset, keys, buckets), B, "left")
-        else:
-            rows = rows.withColumn("reward", F.lit(None).cast("decimal(38,0)"))
-        store.write_table(rows.select(*HEADER_STORED), dataset, "headers")
+    buckets = store.buckets_of(headers, width=tables.width)
+    if not buckets and "headers" in tables:
         return
-    existing = store.rows_in_buckets(spark, dataset, "headers", buckets).drop(store.BUCKET)
-    if batch_id is not None:
-        applied = existing.where(F.col("applied_batch") >= batch_id).select(*B)
-        inc = inc.join(applied, B, "left_anti")
-    touched = inc.select(*B, F.lit(True).alias("_touched"))
-    core = merge.merge_header_indexes(existing, inc)
-    kept = existing.select(*B, F.col("applied_batch").alias("_applied"), F.col("reward").alias("_reward"))
-    merged = core.join(touched, B, "left").join(kept, B, "left")
-    if children:
-        merged = merged.join(stored_rewards(spark, dataset, keys, buckets)
-                             .withColumnRenamed("reward", "_new_reward"), B, "left")
+    children = child_tables(idx)
+    receipts = children.pop("receipts")
+    store.run_concurrently([lambda n=n, r=r: _merge(tables, n, r, buckets) for n, r in children.items()])
+    # Accounts follow from the merged state nodes, and receipts' topics from the merged logs.
+    if "receipts" in tables:
+        stored = tables.read("receipts", buckets).select(*receipts.columns)
+        receipts = merge.merge_latest(stored, receipts, CHILD_KEYS["receipts"])
+    state, logs = (tables.read(name, buckets).drop(store.BUCKET) for name in ("state", "logs"))
+    store.run_concurrently([lambda: _replace(tables, "accounts", merge.upsert_accounts(state), buckets),
+                            lambda: _replace(tables, "receipts", with_log_arrays(receipts, logs), buckets)])
+
+    rows = merge.header_index(headers)
+    new_rewards = stored_rewards(tables, rows.select(*B), buckets)
+    if "headers" in tables:
+        stored = tables.read("headers", buckets)
+        rows = merge.merge_header_indexes(stored, rows).join(
+            stored.select(*B, F.col("reward").alias("_stored")), B, "left").join(new_rewards, B, "left") \
+            .withColumn("reward", F.coalesce("reward", "_stored"))
+    else:
+        rows = rows.join(new_rewards, B, "left")
+    _replace(tables, "headers", rows.select(*HEADER_STORED), buckets)
+
+
+def put_blobs(tables: store.Tables, writes: DataFrame) -> None:
+    """Append blob writes whose key the blob table lacks; the first write of a key wins.
+
+    Of the table only the keys are read, and only in buckets that the writes fall into.
+    """
+    if "blobs" in tables:
+        buckets = [row[0] for row in writes.select(store.blob_bucket()).distinct().collect()]  # 64 at most
+        writes = content.blobs_to_append(writes, tables.read("blobs", buckets).select("blob_key"))
     else:
-        merged = merged.withColumn("_new_reward", F.lit(None).cast("decimal(38,0)"))
-    rows = merged.select(
-        *core.columns,
-        F.when(F.col("_touched"), F.lit(batch_id).cast("long")).otherwise(F.col("_applied")).alias("applied_batch"),
-        F.coalesce("_new_reward", "_reward").alias("reward"))
-    store.rewrite_buckets(spark, dataset, "headers",
-                          store.with_bucket(spark, dataset, rows.select(*HEADER_STORED)),
-                          buckets)
+        writes = content.put_blobs(writes)
+    tables.append("blobs", writes.withColumn(store.BUCKET, store.blob_bucket()))
 
 
 def index_rows(spark: SparkSession, frames: dict[str, DataFrame], blobs: DataFrame, dataset: str) -> DataFrame:

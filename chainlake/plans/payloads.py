@@ -52,7 +52,7 @@ def read_payloads(spark: SparkSession, archive: str, ranges: DataFrame | None =
     p = spark.read.schema(schema).parquet(archive)
     if ranges is None:
         return p.drop(store.BUCKET)
-    buckets = store.touched_buckets(spark, archive, ranges)
+    buckets = store.touched_buckets(ranges, store.bucket_folders(spark, archive))
     p = p.where(F.col(store.BUCKET).isin(*buckets) if buckets else F.lit(False))
     return match_ranges(p, ranges, how="left_semi").drop(store.BUCKET)
 
@@ -176,16 +176,6 @@ def object_blobs(decoded: DataFrame, with_code: bool = True) -> DataFrame:
     return blobs
 
 
-def put_stored_blobs(spark: SparkSession, dataset: str, writes: DataFrame) -> None:
-    """Append blob writes whose key is not stored yet (first write wins)."""
-    path = store.table_path(dataset, "blobs")
-    if store.path_exists(spark, path):
-        fresh = content.blobs_to_append(writes, spark.read.parquet(path).select("blob_key"))
-    else:
-        fresh = content.put_blobs(writes)
-    fresh.write.mode("append").parquet(path)
-
-
 # ------------------------------------------------------------------ pipelines
 
 def index_payloads(spark: SparkSession, payloads: DataFrame, dataset: str, chain_id: int = 1,
@@ -205,11 +195,9 @@ def index_payloads(spark: SparkSession, payloads: DataFrame, dataset: str, chain
         else:
             rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("batch_id").parquet(store.table_path(dataset, "rejects"))
-        put_stored_blobs(spark, dataset, object_blobs(decoded, with_code=derive))
         frames = payload_feeds(decoded, chain_id, derive)
         senders = frames.pop("_senders")
-        if not frames["header_feed"].isEmpty():
-            ingest.apply_deliveries(spark, dataset, frames, batch_id=batch_id)
+        ingest.apply_deliveries(spark, dataset, frames, batch_id, object_blobs(decoded, with_code=derive))
         senders.unpersist()
     finally:
         decoded.unpersist()
@@ -223,8 +211,7 @@ def publish_decoded(spark: SparkSession, decoded: DataFrame, dataset: str) -> No
     try:
         frames = payload_feeds(decoded, derive=False)
         frames.pop("_senders")
-        put_stored_blobs(spark, dataset, object_blobs(decoded, with_code=False))
-        ingest.apply_deliveries(spark, dataset, frames)
+        ingest.apply_deliveries(spark, dataset, frames, blobs=object_blobs(decoded, with_code=False))
     finally:
         decoded.unpersist()
 

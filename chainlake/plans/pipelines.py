@@ -1,9 +1,8 @@
 """Indexing and table-maintenance pipelines that write index tables.
 
 ``index_feeds`` turns the raw feeds of a dataset root into the eight keyed
-index tables and writes them, bucketed by height, into a dataset folder:
-child tables first and headers last, so a reader that goes through the
-header table never sees half of a block. The maintenance jobs
+index tables and writes them, bucketed by height, into a dataset folder. All
+tables change in one step, so a reader never sees half of a block. The maintenance jobs
 (``reset_validation``, ``clean_range``) then rewrite only the height buckets
 their requests touch.
 
@@ -30,19 +29,14 @@ from chainlake.plans.tables import HEADER_COLUMNS, Index
 from chainlake.session import scratch_path
 from chainlake.sources import store
 
-# Written children first, headers last.
-WRITE_ORDER = ["uncles", "transactions", "receipts", "logs", "state", "accounts", "storage", "headers"]
-
-
 def index_tables(idx: Index) -> dict[str, DataFrame]:
     """The eight stored index tables of a set of feeds, as DataFrames.
 
     Child tables keep the ``seq`` of their winning delivery and headers keep
     their merge state, so later deliveries can be merged in exactly.
-    Receipts are stored flat; their topic arrays are derived from the logs
-    on read (``ingest.receipts_with_topics``).
     """
     tables = ingest.child_tables(idx)
+    tables["receipts"] = idx.receipts
     tables["accounts"] = idx.accounts
     tables["headers"] = ingest.header_rows(idx)
     return tables
@@ -58,16 +52,14 @@ def write_index(spark: SparkSession, idx: Index, dataset: str) -> None:
     Overwriting with the same input gives the same tables, so a re-run is
     idempotent.
     """
-    tables = index_tables(idx)
-    # Child tables are independent of each other and are written together;
-    # headers follow once they are all in place.
-    store.write_tables(tables, dataset, WRITE_ORDER[:-1])
+    rows = index_tables(idx)
     idx.log_rejects.write.mode("overwrite").parquet(store.table_path(dataset, "log_rejects"))
-    # Rewards come from the child tables just written (already merged and
-    # compact) instead of merging the feeds a second time.
-    headers = idx.headers.withColumn("applied_batch", F.lit(None).cast("long"))
-    rewards = ingest.stored_rewards(spark, dataset, headers.select(*B), None)
-    store.write_table(headers.join(rewards, B, "left").select(*ingest.HEADER_STORED), dataset, "headers")
+    with store.change(spark, dataset) as tables:
+        store.run_concurrently([lambda n=n: tables.write(n, rows[n]) for n in rows if n != "headers"])
+        # Rewards come from the child tables just written (already merged and
+        # compact) instead of merging the feeds a second time.
+        rewards = ingest.stored_rewards(tables, idx.headers.select(*B))
+        tables.write("headers", idx.headers.join(rewards, B, "left").select(*ingest.HEADER_STORED))
 
 
 def index_feeds(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
@@ -179,10 +171,10 @@ def reset_validation(spark: SparkSession, root: str, dataset: str | None = None)
 def reset_stored_validation(spark: SparkSession, dataset: str, requests: DataFrame) -> None:
     """Apply every request with ``reset_validation`` to a stored header table."""
     ranges = requests.where(F.col("reset_validation") & (F.col("start_height") <= F.col("stop_height")))
-    buckets = store.touched_buckets(spark, store.table_path(dataset, "headers"), ranges, store.dataset_width(spark, dataset))
-    if buckets:
-        rows = store.rows_in_buckets(spark, dataset, "headers", buckets)
-        store.rewrite_buckets(spark, dataset, "headers", maintenance.reset_validation(rows, ranges), buckets)
+    with store.change(spark, dataset) as tables:
+        buckets = store.touched_buckets(ranges, tables.buckets("headers"), tables.width)
+        if buckets:
+            tables.replace("headers", maintenance.reset_validation(tables.read("headers", buckets), ranges), buckets)
 
 
 RESET_VALIDATION_SQL = """
@@ -199,8 +191,9 @@ def clean_range(spark: SparkSession, root: str, dataset: str | None = None) -> D
     """Index all feeds, apply every cleaning request, and count what is left."""
     dataset = run_dataset(spark, dataset, "clean")
     idx = Index(spark, root)
-    tables = index_tables(idx)
-    store.write_tables(tables, dataset, WRITE_ORDER)
+    rows = index_tables(idx)
+    with store.change(spark, dataset) as tables:
+        store.run_concurrently([lambda n=n: tables.write(n, rows[n]) for n in rows])
     ignored = clean_stored_range(spark, dataset, idx.feeds.resync_requests)
     ignored.write.mode("overwrite").parquet(store.table_path(dataset, "ignored_requests"))
     counts = [store.read_table(spark, dataset, name).agg(F.count(F.lit(1)).alias("rows_left"))
@@ -211,30 +204,30 @@ def clean_range(spark: SparkSession, root: str, dataset: str | None = None) -> D
 def clean_stored_range(spark: SparkSession, dataset: str, requests: DataFrame) -> DataFrame:
     """Remove the requested kinds of data from stored index tables.
 
-    Headers are cleaned last, the reverse of the write order. Returns the
-    requests that asked to clean but were ignored (reversed range or
-    unknown kind).
+    All tables are cleaned in one step, and buckets left without rows end.
+    Returns the requests that asked to clean but were ignored (reversed range
+    or unknown kind).
     """
     cleaning = maintenance.clean_requests(requests)
-    width = store.dataset_width(spark, dataset)
+    with store.change(spark, dataset) as tables:
+        clean_tables(tables, cleaning)
+    return maintenance.ignored_requests(requests)
+
+
+def clean_tables(tables: store.Tables, cleaning: DataFrame) -> None:
     # (kind, bucket) pairs of all cleaning requests: a short list, one job.
-    pairs = store.overlapped(spark, store.table_path(dataset, "headers"), cleaning, width) \
-        .select("data_kind", store.BUCKET).distinct().collect()
+    stored = set().union(*map(tables.buckets, INDEX_TABLES))
+    pairs = store.overlapped(cleaning, stored, tables.width).select("data_kind", store.BUCKET).distinct().collect()
 
     def clean(name: str) -> None:
         # Logs go with their receipts.
         kinds = maintenance.kinds_cleaning("receipts" if name == "logs" else name)
-        buckets = sorted({p[store.BUCKET] for p in pairs if p["data_kind"] in kinds})
-        if buckets and store.table_exists(spark, dataset, name):
+        buckets = sorted({p[store.BUCKET] for p in pairs if p["data_kind"] in kinds} & tables.buckets(name))
+        if buckets:
             ranges = cleaning.where(F.col("data_kind").isin(kinds))
-            rows = store.rows_in_buckets(spark, dataset, name, buckets)
-            store.rewrite_buckets(spark, dataset, name, match_ranges(rows, ranges, how="left_anti"), buckets)
+            tables.replace(name, match_ranges(tables.read(name, buckets), ranges, how="left_anti"), buckets)
 
-    # Child tables are cleaned together, headers after them.
-    store.run_concurrently([lambda n=n: clean(n) for n in
-                            ["storage", "accounts", "state", "logs", "receipts", "transactions", "uncles"]])
-    clean("headers")
-    return maintenance.ignored_requests(requests)
+    store.run_concurrently([lambda n=n: clean(n) for n in [*INDEX_TABLES, "logs"]])
 
 
 def _clean_sql() -> str:

@@ -2,13 +2,11 @@
 
 ``sync_stream`` reads header deliveries as a stream. Each micro-batch picks
 up the child rows delivered with those headers (joined by ``seq``), upserts
-them into the stored index tables, and then upserts the headers, rewriting
+them and the headers into the stored index tables in one step, rewriting
 only the height buckets the batch touches. There is no watermark and no
 de-duplication: forks coexist and every delivery raises the validation
-count. A replayed micro-batch must not count twice, so each header row
-records the last batch applied to it (``applied_batch``) and a replay skips
-rows that already carry its id. Child tables are last-write-wins by ``seq``,
-so re-applying a batch to them changes nothing.
+count. A replayed micro-batch must not count twice, so the dataset records
+the last batch in the same step and skips a replay of it.
 
 ``insert_feed`` and ``insert_feed_children`` emit one notification per newly
 inserted index key: a micro-batch's events are anti-joined against those of

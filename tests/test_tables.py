@@ -101,6 +101,65 @@ def test_replayed_batch_counts_once(spark):
     assert _counts(spark, dataset) == {7: 2}
 
 
+def test_backfill_between_a_batch_and_its_replay(spark):
+    dataset = scratch_path(spark, "test-replay")
+    batch = _delivery(spark, 1, 7)
+    ingest.apply_deliveries(spark, dataset, {"header_feed": batch}, batch_id=0)
+    ingest.apply_deliveries(spark, dataset, {"header_feed": _delivery(spark, 2, 7)})  # a backfill, without a batch
+    ingest.apply_deliveries(spark, dataset, {"header_feed": batch}, batch_id=0)
+    assert _counts(spark, dataset) == {7: 2}
+
+
+def test_changes_show_together_or_not_at_all(spark):
+    dataset = scratch_path(spark, "test-versions")
+    for name in ("headers", "transactions"):
+        store.write_table(spark.createDataFrame(ROWS[name], SCHEMAS[name]), dataset, name)
+
+    def counts():
+        return [store.read_table(spark, dataset, name).count() for name in ("headers", "transactions")]
+
+    def clean(tables, name):
+        tables.replace(name, tables.read(name, [0]).where("block_number > 0"), [0])
+        return tables
+
+    assert counts() == [3, 4]
+    with pytest.raises(ZeroDivisionError), store.change(spark, dataset) as tables:  # a job that dies between two tables
+        clean(tables, "headers")
+        assert tables.read("headers").count() == 2 and counts() == [3, 4]
+        1 / 0
+    assert counts() == [3, 4]
+    with store.change(spark, dataset) as tables:
+        clean(clean(tables, "headers"), "transactions")
+        assert counts() == [3, 4]
+    assert counts() == [2, 2]
+
+
+def test_second_writer_is_found(spark):
+    dataset = scratch_path(spark, "test-writers")
+    store.write_table(spark.createDataFrame(ROWS["headers"], SCHEMAS["headers"]), dataset, "headers")
+    slow, quick = store.Tables(spark, dataset), store.Tables(spark, dataset)
+    for tables, height in ((slow, 1), (quick, 0)):
+        tables.replace("headers", tables.read("headers", [0]).where(F.col("block_number") == height), [0])
+    quick.commit()
+    with pytest.raises(store.ConcurrentChange):
+        slow.commit()
+    assert {r.block_number for r in store.read_table(spark, dataset, "headers").collect()} == {0, 250_000}
+
+
+def test_emptied_buckets_end(spark):
+    dataset = scratch_path(spark, "test-buckets")
+    store.write_table(spark.createDataFrame(ROWS["headers"], SCHEMAS["headers"]), dataset, "headers")
+    assert store.replaced_folders(spark, dataset) == []
+    for left in ({2}, set()):
+        with store.change(spark, dataset) as tables:
+            gone = tables.buckets("headers") - left
+            tables.replace("headers", tables.read("headers", gone).limit(0), gone)
+        assert store.Tables(spark, dataset).buckets("headers") == left
+        assert {r.bucket for r in store.read_table(spark, dataset, "headers").collect()} == left
+    unused = store.replaced_folders(spark, dataset)
+    assert len(unused) == 3 and all(store.path_exists(spark, path) for path in unused)
+
+
 @pytest.fixture(scope="module")
 def split_root(spark):
     """A copy of the small odd dataset whose header deliveries arrive as
@@ -126,7 +185,7 @@ def test_sync_stream_in_batches_and_restart(spark, split_root):
     compare(out, src, sync.SYNC_STREAM_SQL)
     assert store.dataset_width(spark, dataset) == 1000
     heights = spark.read.parquet(f"{src}/header_feed.parquet").select("block_number").distinct().collect()
-    assert store.bucket_folders(spark, store.table_path(dataset, "headers")) == {r[0] // 1000 for r in heights}
+    assert store.Tables(spark, dataset).buckets("headers") == {r[0] // 1000 for r in heights}
     # A restart from the checkpoint finds nothing new and changes nothing.
     again = sync.sync_stream(spark, split_root, dataset, max_files_per_trigger=1)
     compare(again, src, sync.SYNC_STREAM_SQL)
