@@ -86,6 +86,19 @@ def multihash_of_key(key: str | None) -> bytes | None:
 ADDRESS = T.StructType([T.StructField("mh_key", T.StringType()), T.StructField("cid", T.StringType())])
 
 
+@F.pandas_udf(T.StringType())
+def keccak_hex(data: pd.Series) -> pd.Series:
+    """Keccak-256 of bytes as 0x and lower-case hex; null stays null."""
+    return pd.Series([None if d is None else "0x" + d.hex() for d in keccak256_batch(list(data))], dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def blob_key(data: pd.Series, given_hash: pd.Series) -> pd.Series:
+    """Key of a blob by its given hash, or else by that of its bytes."""
+    digests = keccak256_batch([d if h is None else None for d, h in zip(data, given_hash)])
+    return pd.Series([mh_key_of(KECCAK_256 + (d if h is None else h)) for d, h in zip(digests, given_hash)], dtype=object)
+
+
 @F.pandas_udf(ADDRESS)
 def _address(data: pd.Series, codec: pd.Series) -> pd.DataFrame:
     digests = keccak256_batch(list(data))
@@ -142,7 +155,8 @@ def cid_from_hash(codec: Column, hash_hex: Column) -> Column:
 def _checksum(address: pd.Series) -> pd.Series:
     import numpy as np
 
-    text = [None if a is None else a.lower().removeprefix("0x") for a in address]
+    distinct = address.drop_duplicates()  # a hot address costs one hash a batch
+    text = [None if a is None else a.lower().removeprefix("0x") for a in distinct]
     ok = [t is not None and len(t) == 40 for t in text]
     digests = keccak256_batch([t.encode("ascii") if good else None for t, good in zip(text, ok)])
     out = []
@@ -158,7 +172,7 @@ def _checksum(address: pd.Series) -> pd.Series:
         upper = (chars >= ord("a")) & (nibbles[:40] >= 8)
         chars[upper] -= 32
         out.append("0x" + chars.tobytes().decode("ascii"))
-    return pd.Series(out, dtype=object)
+    return address.map(dict(zip(distinct, out))).astype(object)
 
 
 def checksum_address(address: Column) -> Column:

@@ -19,15 +19,17 @@ def address_blobs(writes: DataFrame) -> DataFrame:
 def put_blobs(writes: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The blob table after applying ``writes`` in ``seq`` order: one row per
     key, whose bytes and codec come from its first write; later writes of a
-    key change nothing. Keys are compared exactly and not checked here."""
-    rows = writes.select("blob_key", "seq", "codec", "data", F.lit(1).cast("long").alias("writes"))
+    key change nothing. Keys are compared exactly and not checked here. If the
+    writes say what ``kind`` each object is, ``kinds`` lists those of a key."""
+    kinds = [F.array("kind").alias("kinds")] if "kind" in writes.columns else []
+    rows = writes.select("blob_key", "seq", "codec", "data", F.lit(1).cast("long").alias("writes"), *kinds)
     if existing is not None:
-        rows = existing.select("blob_key", F.col("first_seq").alias("seq"), "codec", "data", "writes") \
-            .unionByName(rows)
+        rows = existing.select("blob_key", F.col("first_seq").alias("seq"), *rows.columns[2:]).unionByName(rows)
     first = F.min_by(F.struct("data", "codec"), "seq")
+    all_kinds = [F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds")] if kinds else []
     return rows.groupBy("blob_key").agg(first.alias("_f"), F.min("seq").alias("first_seq"),
-                                        F.sum("writes").alias("writes")) \
-        .select("blob_key", "_f.data", "_f.codec", "first_seq", "writes")
+                                        F.sum("writes").alias("writes"), *all_kinds) \
+        .select("blob_key", "_f.data", "_f.codec", "first_seq", "writes", *(["kinds"] if kinds else []))
 
 
 def blobs_to_append(writes: DataFrame, stored_keys: DataFrame) -> DataFrame:
@@ -118,8 +120,7 @@ def normalize_keys(df: DataFrame, addresses: list[str] = (), blank_zero: list[st
     ``blank_zero`` columns (sender, contract) turn null or the zero address
     into ``""``; ``leaf_keys`` columns turn null or an all-zero key into
     ``""`` and left-pad the rest to 32 bytes of hex; ``addresses`` columns
-    get their EIP-55 checksummed spelling. Checksums are computed once per
-    distinct address and joined back, so a hot address costs one hash.
+    get their EIP-55 checksummed spelling.
     """
     out = df
     for c in blank_zero:
@@ -130,8 +131,5 @@ def normalize_keys(df: DataFrame, addresses: list[str] = (), blank_zero: list[st
         zero = F.col(c).isNull() | (F.regexp_replace(digits, "0", "") == "")
         out = out.withColumn(c, F.when(zero, F.lit("")).otherwise(F.concat(F.lit("0x"), F.lpad(digits, 64, "0"))))
     for c in addresses:
-        distinct = out.select(F.lower(F.col(c)).alias("_a")).where(F.col("_a").rlike("^0x[0-9a-f]{40}$")).distinct()
-        sums = distinct.select("_a", checksum_address(F.col("_a")).alias("_cs"))
-        out = out.withColumn("_a", F.lower(F.col(c))).join(sums, "_a", "left") \
-            .withColumn(c, F.coalesce(F.col("_cs"), F.col(c))).drop("_a", "_cs")
+        out = out.withColumn(c, F.coalesce(checksum_address(F.col(c)), F.col(c)))
     return out

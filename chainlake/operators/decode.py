@@ -9,11 +9,11 @@ bytes; a payload that fails to decode gets an ``error`` and nothing else, so
 it is rejected alone. Everything after that pass is column expressions
 (``select``, ``posexplode``, ``transform``) on the nested row.
 
-State-diff layout (declared here, as the producing node defines it):
-``[[node...], [code...]]`` with ``node = [path, node_type, leaf_key, value,
-[storage_node...]]``, ``storage_node = [path, node_type, leaf_key, value]``
-and ``code = [code_hash, code]``. An account leaf's value is the trie node
-``[path, account]`` with ``account = [nonce, balance, storage_root, code_hash]``.
+A state diff is ``[height, block_hash, [node...], [code...]]`` with ``node =
+[type, path, bytes, [storage_node...], leaf_key]``, ``storage_node = [type, path,
+bytes, leaf_key]`` and ``code = [code_hash, code]``. The type is a word, a path has
+one nibble per byte, and the bytes are the encoded trie node. A state leaf holds
+``account = [nonce, balance, storage_root, code_hash]``.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainlake.functions import rlp
-from chainlake.functions.keccak import keccak256
+from chainlake.functions.keccak import keccak256, keccak256_batch
 from chainlake.functions.signatures import SignatureError, recover_sender
-from chainlake.functions.trie import ordered_root
+from chainlake.functions.trie import build_tries, by_position, decode_node
 
 PAYLOAD_DDL = ("block_number bigint, seq bigint, source_id string, block_rlp binary, receipts_rlp binary, "
                "state_object_rlp binary, total_difficulty decimal(38,0)")
@@ -41,11 +41,11 @@ HEADER_DDL = ("struct<number:bigint, hash:string, parent_hash:string, uncle_root
               "gas_limit:bigint, gas_used:bigint, timestamp:bigint, extra:binary, mix_digest:string, nonce:binary, "
               "base_fee:decimal(38,0), raw:binary>")
 TX_DDL = ("struct<type:int, hash:string, chain_id:bigint, nonce:bigint, gas_price:decimal(38,0), gas:bigint, "
-          "to:string, value:decimal(38,0), data:binary, v:bigint, r:binary, s:binary, raw:binary>")
+          "to:string, value:decimal(38,0), data:binary, v:bigint, r:binary, s:binary, raw:binary, src:string>")
 LOG_DDL = "struct<address:string, topics:array<string>, data:binary>"
 RECEIPT_DDL = (f"struct<type:int, post_state:binary, status:int, cumulative_gas:bigint, bloom:binary, raw:binary, "
                f"logs:array<{LOG_DDL}>>")
-STORAGE_DDL = "struct<path:binary, node_type:int, leaf_key:string, value:binary>"
+STORAGE_DDL = "struct<path:binary, node_type:int, leaf_key:string, value:binary, slot_value:binary>"
 STATE_DDL = (f"struct<path:binary, node_type:int, leaf_key:string, value:binary, "
              f"storage_nodes:array<{STORAGE_DDL}>>")
 CODE_DDL = "struct<hash:binary, code:binary>"
@@ -53,10 +53,12 @@ CODE_DDL = "struct<hash:binary, code:binary>"
 DECODED_DDL = (f"block_number bigint, seq bigint, source_id string, td decimal(38,0), header {HEADER_DDL}, "
                f"uncles array<{HEADER_DDL}>, transactions array<{TX_DDL}>, receipts array<{RECEIPT_DDL}>, "
                f"state_nodes array<{STATE_DDL}>, code array<{CODE_DDL}>, computed_tx_root string, "
-               f"computed_receipt_root string, error string")
+               f"computed_receipt_root string, tx_trie array<binary>, receipt_trie array<binary>, "
+               f"receipt_proofs array<array<int>>, error string")
 
 MAX_WEI = 10**38 - 1
 LEAF = 2  # node type
+NODE_TYPES = {b"Branch": 0, b"Extension": 1, b"Leaf": LEAF, b"Removed": 3}
 
 
 def _hex(b: bytes) -> str:
@@ -93,13 +95,17 @@ def header_fields(fields: list) -> dict:
 
 
 def _header(fields: list) -> dict:
-    raw = rlp.encode(fields)
-    return {**header_fields(fields), "hash": _hex(keccak256(raw)), "raw": raw}
+    return {**header_fields(fields), "raw": rlp.encode(fields)}
 
 
 def _tx(item) -> dict:
-    raw = rlp.encode(item) if isinstance(item, list) else item
-    return {**transaction_fields(item), "hash": _hex(keccak256(raw)), "raw": raw}
+    return {**transaction_fields(item), "raw": rlp.encode(item) if isinstance(item, list) else item}
+
+
+def add_hashes(objects: list[dict]) -> None:
+    """Give headers and transactions the hash of their bytes, all in one call."""
+    for obj, digest in zip(objects, keccak256_batch([obj["raw"] for obj in objects])):
+        obj["hash"] = _hex(digest)
 
 
 def transaction_fields(item) -> dict:
@@ -149,58 +155,80 @@ def account_fields(value: bytes) -> dict:
     return {"nonce": _long(nonce), "balance": _wei(balance), "storage_root": _hex(root), "code_hash": bytes(code_hash)}
 
 
-def _node(fields: list, nested: bool) -> dict:
-    out = {"path": fields[0], "node_type": rlp.to_int(fields[1]),
-           "leaf_key": _hex(fields[2]) if fields[2] else None, "value": fields[3]}
-    if nested:
+def _node(fields: list) -> dict:
+    """A state or storage node. Leaf keys have 32 bytes."""
+    kind, path, value, *storage, leaf_key = fields
+    out = {"path": path, "node_type": NODE_TYPES.get(kind, -1), "leaf_key": _hex(leaf_key.rjust(32, b"\0")) if leaf_key else None, "value": value}
+    if storage:
         if out["node_type"] == LEAF:
-            account_fields(out["value"])  # a block with a bad account is rejected whole
-        out["storage_nodes"] = [_node(s, False) for s in fields[4]]
+            account_fields(value)  # a block with a bad account is rejected whole
+        out["storage_nodes"] = list(map(_node, storage[0]))
+    elif out["node_type"] == LEAF:
+        out["slot_value"] = decode_node(value)["value"]
     return out
 
 
-def decode_one(row: dict) -> dict:
-    out = {k: row[k] for k in ("block_number", "seq", "source_id")}
-    out["td"] = row["total_difficulty"]
-    try:
-        header_f, txs_f, uncles_f = rlp.decode(row["block_rlp"])
-        receipts_f = rlp.decode(row["receipts_rlp"])
-        state_f = rlp.decode(row["state_object_rlp"]) if row["state_object_rlp"] is not None else [[], []]
-        txs = [_tx(x) for x in txs_f]
-        receipts = [_receipt(x) for x in receipts_f]
-        if len(receipts) != len(txs):
-            raise rlp.RLPError(f"{len(txs)} transactions with {len(receipts)} receipts")
-        out.update({
-            "header": _header(header_f), "uncles": [_header(u) for u in uncles_f], "transactions": txs,
-            "receipts": receipts, "state_nodes": [_node(n, True) for n in state_f[0]],
-            "code": [{"hash": h, "code": c} for h, c in state_f[1]],
-            "computed_tx_root": _hex(ordered_root([t["raw"] for t in txs])),
-            "computed_receipt_root": _hex(ordered_root([r["raw"] for r in receipts])),
-            "error": None,
-        })
-    except (rlp.RLPError, ValueError, TypeError, IndexError) as exc:
-        out["error"] = f"{type(exc).__name__}: {exc}"
+def _objects(row: dict) -> dict:
+    """A payload's objects, without what takes hashing."""
+    header, txs, uncles = rlp.decode(row["block_rlp"])
+    receipts = rlp.decode(row["receipts_rlp"])
+    state = rlp.decode(row["state_object_rlp"]) if row["state_object_rlp"] is not None else [b"", b"", [], []]
+    if len(receipts) != len(txs):
+        raise rlp.RLPError(f"{len(txs)} transactions with {len(receipts)} receipts")
+    return {"header": _header(header), "uncles": list(map(_header, uncles)), "transactions": list(map(_tx, txs)),
+            "receipts": list(map(_receipt, receipts)), "state_nodes": list(map(_node, state[2])),
+            "code": [{"hash": code_hash, "code": code} for code_hash, code in state[3]]}
+
+
+def decode_batch(rows: list[dict], chain_id: int | None = None) -> list[dict]:
+    """Decode payloads together, so that a call of the hash function serves all of them."""
+    out, good = [], []
+    for row in rows:
+        out.append({**{k: row[k] for k in ("block_number", "seq", "source_id")}, "td": row["total_difficulty"], "error": None})
+        try:
+            out[-1].update(_objects(row))
+            good.append(out[-1])
+        except (rlp.RLPError, ValueError, TypeError, IndexError) as exc:
+            out[-1]["error"] = f"{type(exc).__name__}: {exc}"
+    add_hashes([obj for row in good for obj in (row["header"], *row["uncles"], *row["transactions"])])
+    tries = build_tries([by_position([obj["raw"] for obj in row[kind]]) for row in good for kind in ("transactions", "receipts")])
+    for row, txs, receipts in zip(good, tries[::2], tries[1::2]):
+        row.update(computed_tx_root=_hex(txs.root), computed_receipt_root=_hex(receipts.root),
+                   tx_trie=txs.nodes, receipt_trie=receipts.nodes, receipt_proofs=receipts.proofs)
+        if chain_id is not None and row["header"]["tx_root"] == row["computed_tx_root"]:
+            try:
+                for tx in row["transactions"]:
+                    tx["src"] = sender(tx["raw"], chain_id, row["header"]["number"])
+            except (SignatureError, rlp.RLPError, ValueError) as exc:
+                row["error"] = f"{type(exc).__name__}: {exc}"
     return out
 
 
-def decode_payloads(payloads: DataFrame) -> DataFrame:
+def decode_payloads(payloads: DataFrame, chain_id: int | None = None) -> DataFrame:
     """One nested row per payload; undecodable payloads carry ``error``.
 
+    With a ``chain_id``, senders are recovered under that chain's rules, and a
+    payload with a sender that can't be recovered carries ``error``, too. That
+    takes milliseconds a transaction, so the payloads are first spread over as
+    many tasks as the session has shuffle partitions.
+
     Filters on payload columns (heights, sources) should be applied before
     this step: they are pushed into the scan, while nothing is pushed
     through the Python pass.
     """
     schema = T._parse_datatype_string(DECODED_DDL)
     arrow_schema = to_arrow_schema(schema)
-    cols = ["block_number", "seq", "source_id", "block_rlp", "receipts_rlp", "state_object_rlp",
-            "total_difficulty"]
+    payloads = payloads.select("block_number", "seq", "source_id", "block_rlp", "receipts_rlp", "state_object_rlp", "total_difficulty")
+    if chain_id is not None:
+        payloads = payloads.repartition(int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block_number", "seq")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [decode_one(r) for r in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
+            for start in range(0, batch.num_rows, 64):
+                rows = decode_batch(batch.slice(start, 64).to_pylist(), chain_id)
+                yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
-    return payloads.select(*cols).mapInArrow(run, schema)
+    return payloads.mapInArrow(run, schema)
 
 
 # ------------------------------------------------------------------ projections
@@ -260,7 +288,7 @@ def extract_transactions(decoded: DataFrame) -> DataFrame:
         "seq", "block_number", "block_hash", "tx_index", F.col("t.hash").alias("tx_hash"),
         F.col("t.type").alias("tx_type"), F.col("t.chain_id").alias("chain_id"), F.col("t.nonce").alias("nonce"),
         F.col("t.to").alias("dst"), F.col("t.value").alias("value"), F.col("t.gas").alias("gas"),
-        F.col("t.gas_price").alias("gas_price"), F.col("t.data").alias("input"), F.col("t.raw").alias("raw"))
+        F.col("t.gas_price").alias("gas_price"), F.col("t.data").alias("input"), F.col("t.raw").alias("raw"), "t.src")
 
 
 def extract_receipts(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -300,7 +328,7 @@ def extract_storage_nodes(decoded: DataFrame) -> DataFrame:
         F.explode("n.storage_nodes").alias("s")).select(
         "seq", "block_number", "block_hash", "state_path", F.col("s.path").alias("storage_path"),
         F.col("s.node_type").alias("node_type"), F.col("s.leaf_key").alias("slot_key"),
-        F.col("s.value").alias("slot_value"))
+        "s.slot_value")
 
 
 def extract_code(decoded: DataFrame) -> DataFrame:
@@ -321,7 +349,7 @@ def _account(value: pd.Series) -> pd.DataFrame:
     for v in value:
         try:
             rows.append(tuple(account_fields(v).values()))
-        except (rlp.RLPError, ValueError, TypeError):
+        except (rlp.RLPError, ValueError, TypeError):  # null for other nodes, too
             rows.append((None, None, None, None))
     return pd.DataFrame(rows, columns=["nonce", "balance", "storage_root", "code_hash"])
 
@@ -333,12 +361,23 @@ def account_bytes(leaf: pd.Series) -> pd.Series:
     return pd.Series([items[1] if len(items) == 2 else bytes(v) for v, items in decoded], dtype=object)
 
 
+def with_accounts(state_nodes: DataFrame) -> DataFrame:
+    """State nodes with the account fields of leaves; other nodes have nulls."""
+    leaf = F.when(F.col("node_type") == LEAF, F.col("value"))
+    return state_nodes.withColumn("_a", _account(leaf)).select(*[c for c in state_nodes.columns if c != "value"], "_a.*")
+
+
 def decode_accounts(state_nodes: DataFrame) -> DataFrame:
     """Account fields of leaf nodes (type 2); other node types have none."""
-    leaves = state_nodes.where(F.col("node_type") == 2)
-    return leaves.withColumn("_a", _account(F.col("value"))).select(
-        *[c for c in state_nodes.columns if c != "value"], "_a.nonce", "_a.balance", "_a.storage_root",
-        "_a.code_hash")
+    return with_accounts(state_nodes.where(F.col("node_type") == LEAF))
+
+
+def sender(raw: bytes, chain_id: int, height: int) -> str:
+    """Who signed an encoded transaction, under a chain's rules at a height."""
+    fields = rlp.decode(raw if raw[0] >= 0xC0 else raw[1:])
+    kind = 0 if raw[0] >= 0xC0 else raw[0]
+    v = rlp.to_int(fields[6] if kind == 0 else fields[-3])
+    return recover_sender({"type": kind, "fields": fields, "v": v}, chain_id, height)
 
 
 SENDER = T.StructType([T.StructField("src", T.StringType()), T.StructField("sender_error", T.StringType())])
@@ -349,31 +388,17 @@ def _senders(raw: pd.Series, chain_id: pd.Series, height: pd.Series) -> pd.DataF
     out = []
     for r, chain, h in zip(raw, chain_id, height):
         try:
-            tx = _tx(rlp.decode(r) if r[0] >= 0xC0 else bytes(r))
-            fields = rlp.decode(tx["raw"]) if tx["type"] == 0 else rlp.decode(tx["raw"][1:])
-            out.append((recover_sender({"type": tx["type"], "fields": fields, "v": tx["v"]}, int(chain), int(h)),
-                        None))
-        except (SignatureError, rlp.RLPError, ValueError) as exc:
+            out.append((sender(bytes(r), int(chain), int(h)), None))
+        except (SignatureError, rlp.RLPError, ValueError, IndexError) as exc:
             out.append((None, str(exc)))
     return pd.DataFrame(out, columns=["src", "sender_error"])
 
 
 def recover_senders(txs: DataFrame, chain_id: int | Column = 1) -> DataFrame:
-    """Adds ``src`` (recovered sender) and ``sender_error``.
-
-    Each distinct raw transaction is recovered once (a transaction repeated
-    by redeliveries or forks costs one recovery), then joined back.
-    """
+    """Adds ``src`` (recovered sender) and ``sender_error`` to each transaction, where it is."""
     chain = chain_id if isinstance(chain_id, Column) else F.lit(chain_id)
-    # One shuffle on the raw bytes with an explicit partition count: the
-    # de-duplication reuses it, and the CPU-heavy recovery is spread over
-    # that many tasks instead of however few the data size suggests.
-    parts = int(txs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = txs.select("raw", "block_number", chain.cast("long").alias("_chain")) \
-        .repartition(parts, "raw").dropDuplicates(["raw", "block_number"])
-    recovered = distinct.withColumn("_s", _senders("raw", "_chain", "block_number")) \
-        .select("raw", "block_number", "_s.src", "_s.sender_error")
-    return txs.join(recovered, ["raw", "block_number"], "left")
+    kept = [c for c in txs.columns if c != "src"]
+    return txs.withColumn("_s", _senders("raw", chain.cast("long"), "block_number")).select(*kept, "_s.src", "_s.sender_error")
 
 
 CREATED = T.StructType([T.StructField("contract_address", T.StringType()),
@@ -393,10 +418,14 @@ def _creation_address(src: pd.Series, nonce: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["contract_address", "contract_hash"])
 
 
-def contract_creations(txs: DataFrame) -> DataFrame:
-    """Transactions without a recipient, with the address of the contract
-    they create (the last 20 bytes of Keccak-256 of ``rlp([sender, nonce])``)
+def with_creations(txs: DataFrame) -> DataFrame:
+    """Transactions with the address of the contract that each one without a
+    recipient creates (the last 20 bytes of Keccak-256 of ``rlp([sender, nonce])``)
     and the Keccak-256 of that address."""
-    created = txs.where(F.col("dst").isNull() | (F.col("dst") == ""))
-    return created.withColumn("_c", _creation_address(F.col("src"), F.col("nonce"))) \
-        .select(*created.columns, "_c.contract_address", "_c.contract_hash")
+    creator = F.when(F.col("dst").isNull() | (F.col("dst") == ""), F.col("src"))
+    return txs.withColumn("_c", _creation_address(creator, F.col("nonce"))).select(*txs.columns, "_c.contract_address", "_c.contract_hash")
+
+
+def contract_creations(txs: DataFrame) -> DataFrame:
+    """Transactions without a recipient, with the contracts they create."""
+    return with_creations(txs.where(F.col("dst").isNull() | (F.col("dst") == "")))

@@ -13,19 +13,20 @@ bounded; lineage is cut with a checkpoint every few rounds.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainlake.functions import rlp
 from chainlake.functions.cid import CODECS, KECCAK_256, cid_of, multihash_of_key
-from chainlake.functions.trie import decode_node, ordered_trie_nodes, step
-from chainlake.operators.decode import HEADER_DDL, RECEIPT_DDL, TX_DDL, _header, _receipt, _tx, account_fields
+from chainlake.functions.trie import decode_node, nibbles, step
+from chainlake.operators.decode import HEADER_DDL, RECEIPT_DDL, TX_DDL, _header, _receipt, _tx, account_fields, add_hashes
 from chainlake.session import shared_dir
 
 ACCOUNT_DDL = "struct<nonce:bigint, balance:decimal(38,0), storage_root:string, code_hash:binary>"
@@ -71,6 +72,7 @@ def decode_blobs(blobs: DataFrame) -> DataFrame:
             rows = []
             for r in batch.to_pylist():
                 rows.append({"blob_key": r["blob_key"], "codec": r["codec"], **_decode_object(r["codec"], r["data"])})
+            add_hashes([row[kind] for row in rows for kind in ("header", "transaction") if kind in row])
             yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
     return blobs.where(F.col("codec").isin(*KINDS)).select("blob_key", "codec", "data").mapInArrow(run, schema)
@@ -193,17 +195,6 @@ def _step(enc: pd.Series, path: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["ref", "rest", "value", "status"])
 
 
-def trie_node_blobs(values_col: str) -> Column:
-    """Encodings of the hashed nodes of the ``rlp(index)`` trie over an
-    array column of encoded objects (to store a block's tries as blobs)."""
-    return _trie_nodes(F.col(values_col))
-
-
-@F.pandas_udf(T.ArrayType(T.BinaryType()))
-def _trie_nodes(values: pd.Series) -> pd.Series:
-    return pd.Series([ordered_trie_nodes([bytes(v) for v in vs]) for vs in values], dtype=object)
-
-
 def resolve_paths(probes: DataFrame, blobs: DataFrame) -> DataFrame:
     """Walk each probe ``(probe_id, root, path)`` from the node whose digest
     is ``root`` along ``path`` (one nibble per byte) to the value there.
@@ -239,3 +230,60 @@ def resolve_paths(probes: DataFrame, blobs: DataFrame) -> DataFrame:
     for f in finished[1:]:
         out = out.unionByName(f)
     return out
+
+
+def _node_json(codec: int, data: bytes) -> tuple[str, str]:
+    """A trie node's type and JSON. Every child must be linked by its hash."""
+    node = decode_node(data)
+
+    def link(digest: bytes, under: int = codec) -> dict:
+        if len(digest) != 32:
+            raise rlp.RLPError("a link needs a hash")
+        return {"/": cid_of(under, KECCAK_256 + digest)}
+
+    if node["kind"] == "branch":
+        body = {f"{i:x}": link(child) if child else None for i, child in enumerate(node["children"])}
+    elif node["kind"] == "extension":
+        value = link(node["children"][0])
+    elif codec == CODECS["storage_trie"]:
+        value = node["value"].hex()
+    else:
+        account = account_fields(node["value"])
+        value = {"balance": int(account["balance"]), "codeHash": link(account["code_hash"], CODECS["raw"]), "nonce": account["nonce"],
+                 "root": link(bytes.fromhex(account["storage_root"][2:]), CODECS["storage_trie"])}
+    if node["kind"] != "branch":
+        body = {"".join(f"{n:x}" for n in node["nibbles"]): value}
+    return node["kind"], json.dumps(body | {"type": node["kind"]}, separators=(",", ":"), sort_keys=True)
+
+
+def export_trie_nodes(nodes: DataFrame) -> DataFrame:
+    """State and storage trie nodes (``blob_key``, ``codec``, ``data``) as JSON
+    with links written as content identifiers: ``cid``, ``type``, ``json``. A
+    node that can't be written has a ``reason`` instead."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, codec, data in zip(*(batch.column(c).to_pylist() for c in ("blob_key", "codec", "data"))):
+                multihash = multihash_of_key(key)
+                row = {"blob_key": key, "cid": multihash and cid_of(codec, multihash)}
+                try:
+                    row["type"], row["json"] = _node_json(codec, data)
+                    row["reason"] = None if multihash else "malformed key"
+                except (rlp.RLPError, ValueError, TypeError, IndexError, AttributeError) as error:
+                    row["reason"] = f"{type(error).__name__}: {error}"
+                rows.append(row)
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.string()) for c in ("blob_key", "cid", "type", "json", "reason")]))
+
+    return nodes.select("blob_key", "codec", "data").mapInArrow(run, "blob_key string, cid string, type string, json string, reason string")
+
+
+@F.pandas_udf(T.BinaryType())
+def key_path(key: pd.Series) -> pd.Series:
+    """The trie path of a key: its nibbles, one per byte."""
+    return pd.Series([None if k is None else bytes(nibbles(k)) for k in key], dtype=object)
+
+
+@F.pandas_udf(T.BinaryType())
+def position_key(position: pd.Series) -> pd.Series:
+    """The trie key of a transaction or receipt at a position."""
+    return pd.Series([rlp.encode(rlp.from_int(int(i))) for i in position], dtype=object)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators import content
+from chainlake.plans import ingest
 from chainlake.plans.tables import Index
+from chainlake.session import scratch_path
+from chainlake.sources import store
 
 
 def content_address(spark: SparkSession, root: str) -> DataFrame:
@@ -16,8 +19,11 @@ def content_address(spark: SparkSession, root: str) -> DataFrame:
     return content.address_blobs(writes).select("seq", "mh_key", "cid", "key_ok")
 
 
-def put_blobs(spark: SparkSession, root: str) -> DataFrame:
-    return content.put_blobs(Index(spark, root).feeds.raw_blobs)
+def put_blobs(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """Apply all blob writes of ``root`` to the blob table of ``dataset`` and return that table."""
+    with store.change(spark, dataset or scratch_path(spark, "blobs")) as tables:
+        ingest.put_blobs(tables, Index(spark, root).feeds.raw_blobs)
+    return tables.read("blobs").drop(store.BUCKET)
 
 
 PUT_BLOBS_SQL = """

@@ -108,22 +108,18 @@ def stored_rewards(tables: store.Tables, keys: DataFrame, buckets: list[int] | N
     return rewards.block_rewards(fees, uncles).select(*B, "reward")
 
 
-def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFrame], batch_id: int | None = None,
-                     blobs: DataFrame | None = None) -> None:
+def apply_deliveries(spark: SparkSession, dataset: str, frames: dict[str, DataFrame], batch_id: int | None = None) -> None:
     """Merge deliveries (feed name -> rows) into the index tables of ``dataset``.
 
     ``frames`` must hold ``header_feed``; missing child feeds count as empty.
-    Only the height buckets of the delivered headers are touched. ``blobs`` are
-    writes to the blob table that become visible with the rows. A ``batch_id``
-    that the dataset has seen already changes nothing.
+    Only the height buckets of the delivered headers are touched. A
+    ``batch_id`` that the dataset has seen already changes nothing.
     """
     tables = store.Tables(spark, dataset)
     if batch_id is not None:
         if tables.batch is not None and batch_id <= tables.batch:
             return
         tables.batch = batch_id
-    if blobs is not None:
-        put_blobs(tables, blobs)
     merge_deliveries(tables, frames)
     tables.commit()
 
@@ -164,11 +160,24 @@ def put_blobs(tables: store.Tables, writes: DataFrame) -> None:
     Of the table only the keys are read, and only in buckets that the writes fall into.
     """
     if "blobs" in tables:
-        buckets = [row[0] for row in writes.select(store.blob_bucket()).distinct().collect()]  # 64 at most
+        buckets = [row[0] for row in writes.select(store.hash_bucket("blob_key")).distinct().collect()]  # 64 at most
         writes = content.blobs_to_append(writes, tables.read("blobs", buckets).select("blob_key"))
     else:
         writes = content.put_blobs(writes)
-    tables.append("blobs", writes.withColumn(store.BUCKET, store.blob_bucket()))
+    tables.append("blobs", writes.withColumn(store.BUCKET, store.hash_bucket("blob_key")))
+
+
+def put_names(tables: store.Tables, names: DataFrame) -> None:
+    """Add addresses to the directory from hashed account keys to plain addresses."""
+    names = names.select("leaf_key", "address").withColumn(store.BUCKET, store.hash_bucket("leaf_key"))
+    tables.append("names", names.join(tables.read("names").select("leaf_key"), "leaf_key", "left_anti") if "names" in tables else names)
+
+
+def named_state(spark: SparkSession, dataset: str) -> DataFrame:
+    """The state index with the plain ``address`` of each known account, whichever block it was first seen in; '' for others."""
+    tables = store.Tables(spark, dataset)
+    names = tables.read("names").select(F.col("leaf_key").alias("state_leaf_key"), "address")
+    return tables.read("state").join(names, "state_leaf_key", "left").withColumn("address", F.coalesce("address", F.lit("")))
 
 
 def index_rows(spark: SparkSession, frames: dict[str, DataFrame], blobs: DataFrame, dataset: str) -> DataFrame:

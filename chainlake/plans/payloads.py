@@ -5,26 +5,28 @@ decoded blocks, however it was obtained (an archive folder, a fetch, a
 stream). ``index_payloads`` is the whole ingest path of one delivery:
 
 1. decode the three byte strings in one Arrow pass, computing the
-   transaction and receipt trie roots on the way;
-2. reject a payload that fails to decode or whose roots differ from its
-   header, alone and whole, into a reject table;
-3. recover each distinct transaction's sender, derive receipt gas, contract
-   addresses and account values;
+   transaction and receipt trie roots and recovering senders on the way;
+2. reject a payload that fails to decode, whose roots differ from its header or
+   whose senders can't be recovered, alone and whole, into a reject table;
+3. derive contract addresses and account values;
 4. store every object's bytes in the content-addressed blob table (first
    write of a key wins) and upsert the index tables through the same path
-   as every other ingest, touching only the height buckets involved.
+   as every other ingest, touching only the height buckets involved. All
+   tables change in one step.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlake.functions.cid import CODECS
-from chainlake.operators import content, decode, objects
+from chainlake.functions.cid import CODECS, blob_key, checksum_address, keccak_hex
+from chainlake.operators import content, decode
 from chainlake.operators.merge import B
 from chainlake.operators.ranges import match_ranges
 from chainlake.plans import ingest
@@ -68,16 +70,18 @@ class ArchiveClient:
     def fetch(self, heights: list[int]) -> pd.DataFrame:
         import pyarrow.dataset as ds
 
-        data = ds.dataset(self.archive, format="parquet", partitioning="hive")
-        table = data.to_table(columns=PAYLOAD_COLUMNS, filter=ds.field("block_number").isin(heights))
-        return table.to_pandas()
+        # Only the folders of these heights are listed.
+        folders = [f"{self.archive}/{store.BUCKET}={b}" for b in sorted({h // store.WIDTH for h in heights})]
+        parts = [ds.dataset(f, format="parquet").to_table(columns=PAYLOAD_COLUMNS, filter=ds.field("block_number").isin(heights)).to_pandas()
+                 for f in folders if os.path.isdir(f)]
+        return pd.concat(parts) if parts else pd.DataFrame(columns=PAYLOAD_COLUMNS)
 
 
-def fetch_payloads(bins: DataFrame, client, require_all: bool = True) -> DataFrame:
+def fetch_payloads(bins: DataFrame, client, require_all: bool = True, timeout: float | None = None) -> DataFrame:
     """One batch request per bin of heights (``bin_start``, ``bin_stop``).
 
-    A bin whose request fails, or (with ``require_all``) that lacks a
-    height, becomes one error row per height; the others give their
+    A bin whose request fails or takes more than ``timeout`` seconds, or (with
+    ``require_all``) that lacks a height, becomes one error row per height; the others give their
     payloads. Bins are spread over as many tasks as the session has shuffle
     partitions; the client runs inside them.
     """
@@ -89,7 +93,10 @@ def fetch_payloads(bins: DataFrame, client, require_all: bool = True) -> DataFra
             for start, stop in zip(pdf["bin_start"], pdf["bin_stop"]):
                 heights = list(range(int(start), int(stop) + 1))
                 try:
-                    got = client.fetch(heights)
+                    # A request that hangs keeps its thread; the task goes on.
+                    pool = ThreadPoolExecutor(1)
+                    got = pool.submit(client.fetch, heights).result(timeout)
+                    pool.shutdown(wait=False)
                     missing = set(heights) - set(int(h) for h in got["block_number"])
                     if require_all and missing:
                         raise LookupError(f"no payload for {len(missing)} heights")
@@ -108,32 +115,26 @@ def fetch_payloads(bins: DataFrame, client, require_all: bool = True) -> DataFra
 
 # ------------------------------------------------------------------ derived rows
 
-def payload_feeds(decoded: DataFrame, chain_id: int = 1, derive: bool = True,
-                  only_accepted: bool = True) -> dict[str, DataFrame]:
+def payload_feeds(decoded: DataFrame, derive: bool = True, only_accepted: bool = True) -> dict[str, DataFrame]:
     """Feed-shaped frames of accepted decoded blocks, ready for ``ingest``.
 
-    With ``derive`` false (already decoded blocks published as they are),
-    no contract address is derived and no sender is recovered beyond what
-    the rows carry. With ``only_accepted`` false, blocks whose roots do not
-    verify are included too (they decoded, but were never stored).
+    Addresses are checksummed, leaf keys have 32 bytes. With ``derive`` false
+    (already decoded blocks published as they are), no contract address is
+    derived. With ``only_accepted`` false, blocks whose roots do not verify are
+    included too (they decoded, but were never stored).
     """
     ok = decode.accepted(decoded) if only_accepted else decoded.where(F.col("error").isNull())
     headers = decode.extract_headers(ok).withColumn("delivered_at", F.lit(None).cast("timestamp"))
     txs = decode.extract_transactions(ok)
-    # Recovered senders feed both the transactions and the contract
-    # addresses; they are kept in memory (the caller releases them).
-    txs = decode.recover_senders(txs, chain_id).persist() if derive else \
-        txs.withColumn("src", F.lit(None).cast("string"))
     receipts, logs = decode.extract_receipts(ok)
     if derive:
         created = decode.contract_creations(txs.select(*B, "tx_hash", "dst", "src", "nonce"))
-        receipts = receipts.join(created.select(*B, "tx_hash", "contract_address"), B + ["tx_hash"], "left")
+        created = content.normalize_keys(created, addresses=["contract_address"], blank_zero=["contract_address"])
+        receipts = receipts.join(created.select(*B, "tx_hash", "contract_address").distinct(), B + ["tx_hash"], "left")
     else:
         receipts = receipts.withColumn("contract_address", F.lit(None).cast("string"))
-    state = decode.extract_state_nodes(ok)
-    leaves = decode.decode_accounts(state).select(*B, "seq", "state_path", "nonce", "balance", "storage_root",
-                                                  "code_hash")
-    state = state.join(leaves, B + ["seq", "state_path"], "left")
+    txs = content.normalize_keys(txs, addresses=["src", "dst"], blank_zero=["src"])
+    state = decode.with_accounts(decode.extract_state_nodes(ok))
     uncles = decode.extract_uncles(ok)
     storage = decode.extract_storage_nodes(ok)
 
@@ -141,79 +142,137 @@ def payload_feeds(decoded: DataFrame, chain_id: int = 1, derive: bool = True,
         return df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
                            else F.lit(None).cast(f.dataType).alias(f.name) for f in FEEDS[name].fields])
 
-    return {"_senders": txs, "header_feed": shaped(headers, "header_feed"), "uncle_feed": shaped(uncles, "uncle_feed"),
+    return {"header_feed": shaped(headers, "header_feed"), "uncle_feed": shaped(uncles, "uncle_feed"),
             "tx_feed": shaped(txs, "tx_feed"), "receipt_feed": shaped(receipts, "receipt_feed"),
             "log_feed": shaped(logs, "log_feed"), "state_diffs": shaped(state, "state_diffs"),
             "storage_diffs": shaped(storage, "storage_diffs")}
 
 
-def object_blobs(decoded: DataFrame, with_code: bool = True) -> DataFrame:
-    """Every decoded object's bytes as blob writes (``blob_key, seq, codec,
-    data``): headers, uncles, transactions, receipts, state leaves, the accounts in them, the
-    nodes of each block's transaction and receipt tries, and, with
-    ``with_code``, contract code keyed by its supplied hash."""
-    ok = decode.accepted(decoded)
-    leaves = decode.extract_state_nodes(ok).where(F.col("node_type") == decode.LEAF)
-    parts = [
-        ok.select("seq", F.lit(CODECS["header"]).alias("codec"), F.col("header.raw").alias("data")),
-        ok.select("seq", F.lit(CODECS["header"]).alias("codec"), F.explode("uncles.raw").alias("data")),
-        ok.select("seq", F.lit(CODECS["tx"]).alias("codec"), F.explode("transactions.raw").alias("data")),
-        ok.select("seq", F.lit(CODECS["receipt"]).alias("codec"), F.explode("receipts.raw").alias("data")),
-        leaves.select("seq", F.lit(CODECS["state_trie"]).alias("codec"), F.col("value").alias("data")),
-        leaves.select("seq", F.lit(CODECS["account"]).alias("codec"), decode.account_bytes("value").alias("data")),
-        ok.select("seq", F.lit(CODECS["tx_trie"]).alias("codec"),
-                  F.explode(objects.trie_node_blobs("transactions.raw")).alias("data")),
-        ok.select("seq", F.lit(CODECS["receipt_trie"]).alias("codec"),
-                  F.explode(objects.trie_node_blobs("receipts.raw")).alias("data")),
-    ]
-    blobs = parts[0]
-    for p in parts[1:]:
-        blobs = blobs.unionByName(p)
-    blobs = content.address_blobs(blobs.withColumn("blob_key", F.lit(None).cast("string"))) \
-        .select(F.col("mh_key").alias("blob_key"), "seq", "codec", "data")
+# Kinds of objects in a payload; a block's transaction and receipt tries are built from these.
+OBJECT_KINDS = ["headers", "uncles", "transactions", "receipts", "state", "storage", "code"]
+
+
+def object_blobs(decoded: DataFrame, with_tries: bool = True, with_code: bool = True) -> DataFrame:
+    """Every accepted payload's objects as blob writes: ``blob_key, seq, kind, codec, data``.
+
+    A blob is keyed by the hash of its bytes, contract code by its supplied hash.
+    A removed node has no bytes. With ``with_tries``, the nodes of the block's
+    transaction and receipt tries and the accounts in state leaves are written too.
+    """
+    def write(kind: str, codec: str, data: Column, given_hash: Column | None = None) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(CODECS[codec]).alias("codec"), data.alias("data"),
+                        (F.lit(None).cast("binary") if given_hash is None else given_hash).alias("given_hash"))
+
+    def each(column: str, kind: str, codec: str, field: str = "raw") -> Column:
+        return F.transform(column, lambda item: write(kind, codec, item[field]))
+
+    storage = F.flatten(F.transform("state_nodes", lambda n: F.transform(
+        n["storage_nodes"], lambda s: write("storage", "storage_trie", F.coalesce(s["value"], F.lit(b""))))))
+    parts = [F.array(write("headers", "header", F.col("header.raw"))), each("uncles", "uncles", "header"),
+             each("transactions", "transactions", "tx"), each("receipts", "receipts", "receipt"),
+             each("state_nodes", "state", "state_trie", "value"), storage]
     if with_code:
-        blobs = blobs.unionByName(decode.extract_code(ok))
-    return blobs
+        parts.append(F.transform("code", lambda c: write("code", "raw", c["code"], c["hash"])))
+    if with_tries:
+        parts += [F.transform("tx_trie", lambda node: write("transaction_trie", "tx_trie", node)),
+                  F.transform("receipt_trie", lambda node: write("receipt_trie", "receipt_trie", node))]
+    writes = decode.accepted(decoded).select("seq", F.inline(F.concat(*parts)))
+    if with_tries:
+        leaves = decode.extract_state_nodes(decode.accepted(decoded)).where(F.col("node_type") == decode.LEAF)
+        writes = writes.unionByName(leaves.select("seq", F.lit("accounts").alias("kind"), F.lit(CODECS["account"]).alias("codec"),
+                                                  decode.account_bytes("value").alias("data"), F.lit(None).cast("binary").alias("given_hash")))
+    return writes.select(blob_key(F.col("data"), F.col("given_hash")).alias("blob_key"), "seq", "kind", "codec", "data")
 
 
 # ------------------------------------------------------------------ pipelines
 
 def index_payloads(spark: SparkSession, payloads: DataFrame, dataset: str, chain_id: int = 1,
-                   derive: bool = True, batch_id: int | None = None) -> DataFrame:
-    """Decode, verify, address and index payloads as whole blocks; return the
-    rejects (a rejected payload contributes no row to any table).
+                   batch_id: int | None = None) -> DataFrame:
+    """Decode, verify, address and index payloads as whole blocks; return all
+    rejects so far (a rejected payload contributes no row to any table).
 
-    With a ``batch_id`` (a stream's micro-batch) the call is idempotent: the
-    batch's rejects replace those of an earlier attempt and header counts
-    are not raised twice.
+    Rejects, blobs, the directory of account names and the index change in one
+    step. A stream's micro-batch (``batch_id``) that was applied before changes nothing.
     """
-    decoded = decode.decode_payloads(payloads).persist()
+    tables = store.Tables(spark, dataset)
+    if batch_id is None or tables.batch is None or batch_id > tables.batch:
+        tables.batch = tables.batch if batch_id is None else batch_id
+        decoded = decode.decode_payloads(payloads, chain_id).persist()
+        try:
+            tables.append("rejects", decode.rejected(decoded))
+            ingest.put_blobs(tables, object_blobs(decoded))
+            ingest.put_names(tables, account_names(decoded))
+            ingest.merge_deliveries(tables, payload_feeds(decoded))
+            tables.commit()
+        finally:
+            decoded.unpersist()
+    return tables.read("rejects").drop(store.BUCKET)
+
+
+def publish_decoded(spark: SparkSession, decoded: DataFrame, dataset: str) -> None:
+    """Index already decoded blocks as they are: no contract address, no code blob."""
+    decoded = decoded.persist()
     try:
-        rejects = decode.rejected(decoded).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if batch_id is None:
-            rejects.write.mode("append").parquet(store.table_path(dataset, "rejects"))
-        else:
-            rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("batch_id").parquet(store.table_path(dataset, "rejects"))
-        frames = payload_feeds(decoded, chain_id, derive)
-        senders = frames.pop("_senders")
-        ingest.apply_deliveries(spark, dataset, frames, batch_id, object_blobs(decoded, with_code=derive))
-        senders.unpersist()
+        with store.change(spark, dataset) as tables:
+            ingest.put_blobs(tables, object_blobs(decoded, with_code=False))
+            ingest.merge_deliveries(tables, payload_feeds(decoded, derive=False))
     finally:
         decoded.unpersist()
-    return spark.read.parquet(store.table_path(dataset, "rejects"))
 
 
-def publish_decoded(spark: SparkSession, decoded: DataFrame, dataset: str) -> None:
-    """Index already decoded blocks as they are: receipt gas is not derived
-    beyond the stored values, no contract address and no code blob."""
-    decoded = decoded.persist()
+def publish_objects(spark: SparkSession, payloads: DataFrame, dataset: str, chain_id: int = 1) -> DataFrame:
+    """Store the objects of whole payloads in the blob table of ``dataset``, and return that table.
+
+    A payload that doesn't decode or verify stores nothing; it is added to the rejects with its reason.
+    """
+    decoded = decode.decode_payloads(payloads, chain_id).persist()
     try:
-        frames = payload_feeds(decoded, derive=False)
-        frames.pop("_senders")
-        ingest.apply_deliveries(spark, dataset, frames, blobs=object_blobs(decoded, with_code=False))
+        with store.change(spark, dataset) as tables:
+            tables.append("rejects", decode.rejected(decoded))
+            ingest.put_blobs(tables, object_blobs(decoded, with_tries=False))
     finally:
         decoded.unpersist()
+    return tables.read("blobs").drop(store.BUCKET)
+
+
+def account_names(decoded: DataFrame) -> DataFrame:
+    """Every address in accepted payloads with its roles: ``leaf_key`` (its hash, by which state knows it), ``address``, ``roles``."""
+    def named(role: str, address: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), address.alias("address"))
+
+    ok = decode.accepted(decoded)
+    emitters = F.flatten(F.transform("receipts", lambda r: F.transform(r["logs"], lambda log: named("emitter", log["address"]))))
+    parts = [F.array(named("coinbase", F.col("header.coinbase"))), F.transform("uncles", lambda u: named("coinbase", u["coinbase"])),
+             F.transform("transactions", lambda t: named("sender", t["src"])), F.transform("transactions", lambda t: named("recipient", t["to"])), emitters]
+    seen = ok.select(F.inline(F.array_distinct(F.concat(*parts)))).unionByName(
+        decode.contract_creations(decode.extract_transactions(ok)).select(F.lit("contract").alias("role"), F.col("contract_address").alias("address")))
+    roles = seen.where("address is not null").groupBy("address").agg(F.sort_array(F.collect_set("role")).alias("roles"))
+    return roles.select(keccak_hex(F.unhex(F.substring("address", 3, 40))).alias("leaf_key"), checksum_address(F.col("address")).alias("address"), "roles")
+
+
+def name_accounts(decoded: DataFrame) -> DataFrame:
+    """Accounts that the state diffs change, with the plain address behind each hashed key, if any payload shows it."""
+    leaves = decode.extract_state_nodes(decode.accepted(decoded)).where((F.col("node_type") == decode.LEAF) & F.col("leaf_key").isNotNull())
+    changed = leaves.select("leaf_key", "block_hash").distinct().groupBy("leaf_key").agg(F.count("*").alias("blocks"))
+    return changed.join(account_names(decoded), "leaf_key", "left").select(
+        "leaf_key", F.coalesce("address", F.lit("")).alias("address"), F.coalesce("roles", F.array().cast("array<string>")).alias("roles"), "blocks")
+
+
+def transaction_keys(decoded: DataFrame) -> DataFrame:
+    """Transactions of accepted payloads with normalised keys, one row per block and transaction."""
+    txs = decode.extract_transactions(decode.accepted(decoded)).select(*B, "tx_hash", "tx_index", "src", "dst", "nonce").dropDuplicates(B + ["tx_hash"])
+    created = decode.with_creations(txs).withColumnRenamed("contract_address", "contract")
+    keys = content.normalize_keys(created, addresses=["src", "dst", "contract"], blank_zero=["src", "contract"])
+    return keys.select(*B, "tx_hash", "tx_index", "src", F.coalesce("dst", F.lit("")).alias("dst"), "contract",
+                       F.when(F.col("contract") == "", "").otherwise(F.col("contract_hash")).alias("contract_hash"))
+
+
+def receipt_proofs(decoded: DataFrame) -> DataFrame:
+    """For every receipt of an accepted payload, the trie nodes from the header's receipt root down to it."""
+    ways = F.arrays_zip(F.col("transactions.hash").alias("tx_hash"), F.col("receipt_proofs").alias("places"))
+    proof = F.transform("way.places", lambda place: F.get("receipt_trie", place))
+    return decode.accepted(decoded).select(*decode.block_key(decoded), F.col("header.receipt_root").alias("root"), "receipt_trie", F.explode(ways).alias("way")).select(
+        *B, "way.tx_hash", "root", proof.alias("proof")).dropDuplicates(B + ["tx_hash"])
 
 
 def sync_payloads(spark: SparkSession, landing: str, dataset: str, chain_id: int = 1,

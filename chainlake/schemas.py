@@ -160,6 +160,16 @@ OBJECT_WRITES = T.StructType([
     T.StructField("data", T.BinaryType()),
 ])
 
+PAYLOAD_FEED = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("block_number", T.LongType()),
+    T.StructField("source_id", T.StringType()),
+    T.StructField("block_rlp", T.BinaryType()),
+    T.StructField("receipts_rlp", T.BinaryType()),
+    T.StructField("state_object_rlp", T.BinaryType()),
+    T.StructField("total_difficulty", T.DecimalType(38, 0)),
+])
+
 FEEDS: dict[str, T.StructType] = {
     "header_feed": HEADER_FEED,
     "uncle_feed": UNCLE_FEED,
@@ -174,4 +184,5 @@ FEEDS: dict[str, T.StructType] = {
     "data_sources": DATA_SOURCES,
     "resync_requests": RESYNC_REQUESTS,
     "object_writes": OBJECT_WRITES,
+    "payload_feed": PAYLOAD_FEED,
 }

@@ -46,8 +46,9 @@ TABLE_KEYS: dict[str, list[str]] = {
     "accounts": ["block_number", "block_hash", "state_path"],
     "storage": ["block_number", "block_hash", "state_path", "storage_path"],
     "blobs": ["blob_key"],
+    "names": ["leaf_key"],
 }
-BLOB_BUCKETS = 64
+HASH_BUCKETS = 64
 
 
 class ConcurrentChange(RuntimeError):
@@ -59,9 +60,9 @@ def bucket_of(height, width: int = WIDTH) -> Column:
     return F.floor(col / F.lit(width)).cast("long")
 
 
-def blob_bucket(key: str = "blob_key") -> Column:
-    """Where a blob is stored: a hash of its key spreads blobs evenly."""
-    return F.pmod(F.xxhash64(key), F.lit(BLOB_BUCKETS)).cast("long")
+def hash_bucket(key: str) -> Column:
+    """The bucket of a row in a table without heights: a hash of its key spreads rows evenly."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)).cast("long")
 
 
 # ------------------------------------------------------------------ files

@@ -7,7 +7,7 @@ from chainlake.functions import rlp
 from chainlake.functions.keccak import keccak256
 from chainlake.functions.signatures import SignatureError, recover_sender
 from chainlake.functions.trie import ordered_root, trie_root
-from chainlake.operators.decode import decode_one
+from chainlake.operators.decode import decode_batch
 from chainlake.operators.gaps import bin_ranges
 from chainlake.plans.payloads import PAYLOAD_COLUMNS, fetch_payloads
 
@@ -74,6 +74,10 @@ def _block(txs, receipts, tx_root=None, receipt_root=None):
     return rlp.encode([header, txs, []])
 
 
+def _decoded(payload):
+    return decode_batch([payload])[0]
+
+
 def _payload(block, receipts, state=None):
     return {"block_number": 1, "seq": 1, "source_id": "s", "block_rlp": block,
             "receipts_rlp": rlp.encode(receipts), "state_object_rlp": state, "total_difficulty": 5_000_000}
@@ -86,7 +90,7 @@ def test_decode_one_block():
     creation = [b"\x01", rlp.from_int(150), rlp.from_int(75), b"", rlp.from_int(1500), bytes(range(6)),
                 rlp.from_int(37), rlp.from_int(1), rlp.from_int(1)]
     txs = [fields, creation]
-    out = decode_one(_payload(_block(txs, receipts), receipts))
+    out = _decoded(_payload(_block(txs, receipts), receipts))
     assert out["error"] is None
     assert out["header"]["number"] == 1 and out["header"]["gas_used"] == 250
     assert out["computed_tx_root"] == out["header"]["tx_root"]
@@ -104,8 +108,8 @@ def test_decode_rejects_bad_payloads_alone():
     receipts = [[b"\x01", rlp.from_int(21000), bytes(256), []]]
     txs = [rlp.decode(bytes.fromhex(EIP155_TX))]
     truncated = _block(txs, receipts)[:-3]
-    assert decode_one(_payload(truncated, receipts))["error"].startswith("RLPError")
-    wrong = decode_one(_payload(_block(txs, receipts, tx_root=bytes(32)), receipts))
+    assert _decoded(_payload(truncated, receipts))["error"].startswith("RLPError")
+    wrong = _decoded(_payload(_block(txs, receipts, tx_root=bytes(32)), receipts))
     assert wrong["error"] is None and wrong["computed_tx_root"] != wrong["header"]["tx_root"]
 
 
