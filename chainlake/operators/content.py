@@ -25,7 +25,7 @@ def put_blobs(writes: DataFrame, existing: DataFrame | None = None) -> DataFrame
     rows = writes.select("blob_key", "seq", "codec", "data", F.lit(1).cast("long").alias("writes"), *kinds)
     if existing is not None:
         rows = existing.select("blob_key", F.col("first_seq").alias("seq"), *rows.columns[2:]).unionByName(rows)
-    first = F.min_by(F.struct("data", "codec"), "seq")
+    first = F.min_by(F.struct("data", "codec"), F.struct("seq", "codec"))  # one write may come under several codecs
     all_kinds = [F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds")] if kinds else []
     return rows.groupBy("blob_key").agg(first.alias("_f"), F.min("seq").alias("first_seq"),
                                         F.sum("writes").alias("writes"), *all_kinds) \
@@ -86,30 +86,6 @@ def checksum_addresses(addresses: DataFrame, col: str = "address") -> DataFrame:
     return d.withColumn("checksummed", checksum_address(F.col("address")))
 
 
-def clean_blobs(blobs: DataFrame, deleted_refs: DataFrame, surviving_refs: DataFrame,
-                keep_codecs: tuple[int, ...] = (CODECS["raw"],)) -> DataFrame:
-    """The blob table after cleaning index rows.
-
-    A blob goes when a removed index row refers to it (``mh_key``) and no
-    surviving row does, so bytes shared with rows outside the cleaned range
-    stay. Blobs stored under ``keep_codecs`` (contract code) are never
-    deleted. Both reference sets are de-duplicated before the anti-join, so
-    a blob referenced by many rows costs one row in the shuffle.
-    """
-    gone = deleted_refs.select("mh_key").distinct() \
-        .join(surviving_refs.select("mh_key").distinct(), "mh_key", "left_anti") \
-        .select(F.col("mh_key").alias("blob_key"))
-    drop = blobs.join(gone, "blob_key", "left_semi").where(~F.col("codec").isin(*keep_codecs)).select("blob_key")
-    return blobs.join(drop, "blob_key", "left_anti")
-
-
-def index_refs(rows: DataFrame, hash_col: str) -> DataFrame:
-    """Blob keys referenced by index rows: a header's and an uncle's bytes are
-    keyed by their hash, a transaction's by its hash. ``block_number`` is kept
-    so references can be split by height range."""
-    return rows.select("block_number", key_from_hash(F.col(hash_col)).alias("mh_key"))
-
-
 ZERO_ADDRESS = "0x" + "0" * 40
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlake.functions.kinds import INDEX_TABLES, data_kind, kinds_cleaning
+from chainlake.functions.kinds import data_kind, kinds_cleaning
 from chainlake.operators.ranges import mark_in_ranges, match_ranges
 
 
@@ -40,20 +40,13 @@ def ignored_requests(requests: DataFrame) -> DataFrame:
     return r.where(F.col("clear_old") & ~F.col("valid"))
 
 
-def clean_table(table: DataFrame, name: str, cleaning: DataFrame) -> DataFrame:
-    """Rows of index table ``name`` left after all cleaning requests apply together."""
-    ranges = cleaning.where(F.col("data_kind").isin(kinds_cleaning(name)))
-    return match_ranges(table, ranges, how="left_anti")
+REFERRING = ["headers", "uncles", "transactions", "receipts", "state", "storage"]  # tables whose rows have a blob each
 
 
-def clean_range(tables: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
-    """Every index table after cleaning; tables not named stay as given."""
-    cleaning = clean_requests(requests)
-    return {name: clean_table(df, name, cleaning) for name, df in tables.items()}
-
-
-def rows_left(tables: dict[str, DataFrame]) -> DataFrame:
-    """``table_name, rows_left`` for the index tables, in their usual order."""
-    counts = [tables[n].agg(F.count(F.lit(1)).alias("rows_left")).select(F.lit(n).alias("table_name"), "rows_left")
-              for n in INDEX_TABLES if n in tables]
-    return reduce(DataFrame.unionByName, counts)
+def cleaned_references(references: DataFrame, cleaning: DataFrame, how: str = "left_semi") -> DataFrame:
+    """References to blobs (``kind``, ``block_number``, ``blob_key``) from index
+    rows that cleaning removes, or with ``how="left_anti"`` from all others."""
+    parts = [match_ranges(references.where(F.col("kind") == kind), cleaning.where(F.col("data_kind").isin(kinds_cleaning(kind))), how=how)
+             for kind in REFERRING]
+    # Code belongs to no index row, so its references are never removed.
+    return reduce(DataFrame.unionByName, parts + ([references.where(~F.col("kind").isin(REFERRING))] if how == "left_anti" else []))

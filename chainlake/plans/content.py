@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,21 +59,30 @@ def link_header_edges(spark: SparkSession, root: str) -> DataFrame:
     return content.link_header_edges(h)
 
 
-def clean_blobs(spark: SparkSession, root: str) -> DataFrame:
-    """The blob store after the cleaning requests of ``root`` remove index
-    rows: blobs only those rows referred to are deleted, code blobs never."""
-    from chainlake.operators.maintenance import clean_requests, kinds_cleaning
-    from chainlake.operators.ranges import match_ranges
-
-    idx = Index(spark, root)
-    cleaning = clean_requests(idx.feeds.resync_requests)
-    refs = {"headers": content.index_refs(idx.header_keys, "block_hash"),
-            "uncles": content.index_refs(idx.uncles, "uncle_hash"),
-            "transactions": content.index_refs(idx.transaction_facts, "tx_hash")}
-    deleted, surviving = [], []
-    for table, r in refs.items():
-        ranges = cleaning.where(F.col("data_kind").isin(kinds_cleaning(table)))
-        deleted.append(match_ranges(r, ranges, how="left_semi"))
-        surviving.append(match_ranges(r, ranges, how="left_anti"))
-    return content.clean_blobs(content.put_blobs(idx.feeds.raw_blobs),
-                               reduce(DataFrame.unionByName, deleted), reduce(DataFrame.unionByName, surviving))
+def clean_blobs(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
+    """The blob table after the cleaning requests of ``root`` remove index rows:
+    blobs that only those rows referred to are deleted, code never."""
+    from chainlake.plans import pipelines
+
+    dataset = dataset or scratch_path(spark, "clean-blobs")
+    feeds = Index(spark, root).feeds
+    pipelines.store_objects(spark, dataset, feeds.object_writes)
+    pipelines.clean_stored_range(spark, dataset, feeds.reindex_requests)
+    return store.read_table(spark, dataset, "blobs").select("blob_key", "codec", "first_seq")
+
+
+CLEAN_BLOBS_SQL = """
+WITH c AS (
+  SELECT start_height, stop_height, unnest(CASE
+    WHEN lower(trim(kind)) IN ('full', 'f', 'headers', 'header', 'h') THEN ['headers', 'uncles', 'transactions', 'receipts', 'state', 'storage']
+    WHEN lower(trim(kind)) IN ('uncles', 'u') THEN ['uncles']
+    WHEN lower(trim(kind)) IN ('transactions', 'transaction', 'trxs', 'txs', 'trx', 'tx', 't') THEN ['transactions', 'receipts']
+    WHEN lower(trim(kind)) IN ('receipts', 'receipt', 'rcts', 'rct', 'r') THEN ['receipts']
+    WHEN lower(trim(kind)) = 'state' THEN ['state', 'storage']
+    WHEN lower(trim(kind)) = 'storage' THEN ['storage'] ELSE [] END) AS kind
+  FROM reindex_requests WHERE clear_old AND start_height <= stop_height)
+SELECT blob_key, arg_min(codec, seq * 1000 + codec) AS codec, min(seq) AS first_seq
+FROM object_writes w
+GROUP BY blob_key
+HAVING bool_or(NOT EXISTS (SELECT 1 FROM c WHERE c.kind = w.kind AND w.block_number BETWEEN c.start_height AND c.stop_height))
+"""

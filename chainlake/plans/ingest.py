@@ -167,6 +167,15 @@ def put_blobs(tables: store.Tables, writes: DataFrame) -> None:
     tables.append("blobs", writes.withColumn(store.BUCKET, store.hash_bucket("blob_key")))
 
 
+def put_references(tables: store.Tables, references: DataFrame) -> None:
+    """Note which index rows' bytes each blob holds, so that a blob can go when its last row does."""
+    new = references.select("kind", *B, "blob_key")
+    buckets = store.buckets_of(new, width=tables.width)
+    if "references" in tables:
+        new = new.unionByName(tables.read("references", buckets).select(*new.columns))
+    _replace(tables, "references", new.distinct(), buckets)
+
+
 def put_names(tables: store.Tables, names: DataFrame) -> None:
     """Add addresses to the directory from hashed account keys to plain addresses."""
     names = names.select("leaf_key", "address").withColumn(store.BUCKET, store.hash_bucket("leaf_key"))

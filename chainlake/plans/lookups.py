@@ -35,6 +35,11 @@ HOT_EVENT_SQL = """(SELECT topics[1] FROM log_feed WHERE len(topics) >= 1
   GROUP BY 1 ORDER BY count(*) DESC, 1 ASC LIMIT 1)"""
 
 
+def deliveries_of(feed: DataFrame, hit: Column, key: list[str]) -> DataFrame:
+    """All deliveries of the rows that any delivery shows to match. Only these need merging before a lookup."""
+    return feed.join(feed.where(hit).select(*key).distinct(), key, "left_semi")
+
+
 def blocks_in_range(spark: SparkSession, root: str) -> DataFrame:
     """Headers inside each resync request's inclusive height range."""
     idx = Index(spark, root)
@@ -75,9 +80,10 @@ WHERE block_time BETWEEN 1502000000 AND 1505000000
 
 def lookup_headers_by_hash(spark: SparkSession, root: str) -> DataFrame:
     """Header index rows for the block hash of every removal probe."""
-    idx = Index(spark, root)
-    keys = idx.feeds.removal_probes.select("probe_id", "block_hash")
-    return keys.join(idx.header_facts, "block_hash").select(
+    feeds = Index(spark, root).feeds
+    keys = feeds.removal_probes.select("probe_id", "block_hash")
+    wanted = feeds.header_feed.join(keys.select("block_hash").distinct(), "block_hash", "left_semi")
+    return keys.join(Index.from_frames(spark, root, {"header_feed": wanted}).header_facts, "block_hash").select(
         "probe_id", "block_number", "block_hash", "parent_hash", "times_validated")
 
 
@@ -91,9 +97,10 @@ def transactions_by_address(spark: SparkSession, root: str, address: str | None
     """Indexed transactions sent or received by ``address`` (case ignored);
     by default the busiest recipient."""
     a = F.lit(address.lower()) if address else hot_recipient(spark, root)
-    tx = Index(spark, root).transaction_facts
     sent = F.lower("src") == a
     got = F.lower("dst") == a
+    wanted = deliveries_of(Index(spark, root).feeds.tx_feed, sent | got, B + ["tx_hash"])
+    tx = Index.from_frames(spark, root, {"tx_feed": wanted}).transaction_facts
     role = F.when(sent & got, "both").when(sent, "sender").otherwise("recipient")
     return tx.where(sent | got).select(*B, "tx_hash", "tx_index", role.alias("role"), "value")
 
@@ -155,8 +162,9 @@ WHERE list_contains(log_contracts, """ + HOT_RECIPIENT_SQL + """)
 def logs_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """Indexed logs of the busiest recipient whose first topic is the most
     frequent event signature (both in the same log)."""
-    logs = Index(spark, root).log_facts
     hit = (F.lower("address") == hot_recipient(spark, root)) & (F.get("topics", 0) == hot_event(spark, root))
+    wanted = deliveries_of(Index(spark, root).feeds.log_feed, hit, B + ["log_index"])
+    logs = Index.from_frames(spark, root, {"log_feed": wanted}).log_facts
     return logs.where(hit).select(*B, "log_index", "tx_hash", F.size("topics").alias("topic_count"))
 
 

@@ -148,12 +148,9 @@ def payload_feeds(decoded: DataFrame, derive: bool = True, only_accepted: bool =
             "storage_diffs": shaped(storage, "storage_diffs")}
 
 
-# Kinds of objects in a payload; a block's transaction and receipt tries are built from these.
-OBJECT_KINDS = ["headers", "uncles", "transactions", "receipts", "state", "storage", "code"]
-
-
 def object_blobs(decoded: DataFrame, with_tries: bool = True, with_code: bool = True) -> DataFrame:
-    """Every accepted payload's objects as blob writes: ``blob_key, seq, kind, codec, data``.
+    """Every accepted payload's objects as blob writes: ``blob_key, seq, kind, codec, data``
+    and the block's key.
 
     A blob is keyed by the hash of its bytes, contract code by its supplied hash.
     A removed node has no bytes. With ``with_tries``, the nodes of the block's
@@ -174,14 +171,14 @@ def object_blobs(decoded: DataFrame, with_tries: bool = True, with_code: bool =
     if with_code:
         parts.append(F.transform("code", lambda c: write("code", "raw", c["code"], c["hash"])))
     if with_tries:
-        parts += [F.transform("tx_trie", lambda node: write("transaction_trie", "tx_trie", node)),
-                  F.transform("receipt_trie", lambda node: write("receipt_trie", "receipt_trie", node))]
-    writes = decode.accepted(decoded).select("seq", F.inline(F.concat(*parts)))
+        parts += [F.transform("tx_trie", lambda node: write("transactions", "tx_trie", node)),
+                  F.transform("receipt_trie", lambda node: write("receipts", "receipt_trie", node))]
+    writes = decode.accepted(decoded).select("seq", *decode.block_key(decoded), F.inline(F.concat(*parts)))
     if with_tries:
         leaves = decode.extract_state_nodes(decode.accepted(decoded)).where(F.col("node_type") == decode.LEAF)
-        writes = writes.unionByName(leaves.select("seq", F.lit("accounts").alias("kind"), F.lit(CODECS["account"]).alias("codec"),
+        writes = writes.unionByName(leaves.select("seq", *B, F.lit("state").alias("kind"), F.lit(CODECS["account"]).alias("codec"),
                                                   decode.account_bytes("value").alias("data"), F.lit(None).cast("binary").alias("given_hash")))
-    return writes.select(blob_key(F.col("data"), F.col("given_hash")).alias("blob_key"), "seq", "kind", "codec", "data")
+    return writes.select(blob_key(F.col("data"), F.col("given_hash")).alias("blob_key"), "seq", *B, "kind", "codec", "data")
 
 
 # ------------------------------------------------------------------ pipelines
@@ -200,7 +197,9 @@ def index_payloads(spark: SparkSession, payloads: DataFrame, dataset: str, chain
         decoded = decode.decode_payloads(payloads, chain_id).persist()
         try:
             tables.append("rejects", decode.rejected(decoded))
-            ingest.put_blobs(tables, object_blobs(decoded))
+            blobs = object_blobs(decoded)
+            ingest.put_blobs(tables, blobs)
+            ingest.put_references(tables, blobs)
             ingest.put_names(tables, account_names(decoded))
             ingest.merge_deliveries(tables, payload_feeds(decoded))
             tables.commit()

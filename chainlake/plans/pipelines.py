@@ -228,6 +228,22 @@ def clean_tables(tables: store.Tables, cleaning: DataFrame) -> None:
             tables.replace(name, match_ranges(tables.read(name, buckets), ranges, how="left_anti"), buckets)
 
     store.run_concurrently([lambda n=n: clean(n) for n in [*INDEX_TABLES, "logs"]])
+    if "references" in tables:
+        clean_blobs(tables, cleaning)
+
+
+def clean_blobs(tables: store.Tables, cleaning: DataFrame) -> None:
+    """Remove references from cleaned index rows, and blobs that no other row refers to. Code stays."""
+    stored = store.touched_buckets(cleaning, tables.buckets("references"), tables.width)
+    if not stored:
+        return
+    touched = tables.read("references", stored)
+    gone = maintenance.cleaned_references(touched, cleaning).select("blob_key").distinct()
+    tables.replace("references", maintenance.cleaned_references(touched, cleaning, "left_anti"), stored)
+    # A blob may be shared with rows of any height, so all references left are asked for these keys.
+    dead = gone.join(tables.read("references").select("blob_key"), "blob_key", "left_anti")
+    buckets = [row[0] for row in dead.select(store.hash_bucket("blob_key")).distinct().collect()]
+    tables.replace("blobs", tables.read("blobs", buckets).join(dead, "blob_key", "left_anti"), buckets)
 
 
 def _clean_sql() -> str:
@@ -263,25 +279,19 @@ CLEAN_RANGE_SQL = _clean_sql()
 # ------------------------------------------------------------------ validation
 
 def validate_blocks(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
-    """Check every header delivery; failing deliveries go to a reject table."""
+    """Check every header delivery and index those that pass. A failing
+    delivery goes to the dataset's rejects and adds no row to any table."""
     f = Index(spark, root).feeds
-    result = validation.validate_blocks(f.header_feed, f.tx_feed, f.receipt_feed, f.log_feed, f.uncle_feed)
     dataset = run_dataset(spark, dataset, "validate")
+    path = store.table_path(dataset, "validation")  # read by the index of each feed
+    validation.validate_blocks(f.header_feed, f.tx_feed, f.receipt_feed, f.log_feed, f.uncle_feed).write.mode("overwrite").parquet(path)
+    result = spark.read.parquet(path)
     validation.rejected(result).write.mode("overwrite").parquet(store.table_path(dataset, "rejects"))
+    passed = {name: validation.accepted(getattr(f, name), result) for name in ingest.DELIVERY_FEEDS}
+    write_index(spark, Index.from_frames(spark, root, passed), dataset)
     return result
 
 
-def accepted_index(spark: SparkSession, root: str) -> Index:
-    """An index over only the deliveries that pass validation: a failing
-    delivery contributes no row to any table."""
-    idx = Index(spark, root)
-    f = idx.feeds
-    ok = validation.validate_blocks(f.header_feed, f.tx_feed, f.receipt_feed, f.log_feed, f.uncle_feed)
-    return Index.from_frames(spark, root, {name: validation.accepted(getattr(f, name), ok) for name in
-                                           ["header_feed", "uncle_feed", "tx_feed", "receipt_feed",
-                                            "log_feed", "state_diffs", "storage_diffs"]})
-
-
 VALIDATE_BLOCKS_SQL = """
 WITH tx AS (SELECT DISTINCT seq, tx_hash, tx_index FROM tx_feed),
 ts AS (SELECT seq, count(*) AS n, count(DISTINCT tx_index) AS np, min(tx_index) AS lo, max(tx_index) AS hi
@@ -364,22 +374,32 @@ def resync_ranges(spark: SparkSession, root: str, dataset: str | None = None) ->
     rows per index table after the clean and after the re-index.
 
     Requests with ``reset_validation`` zero the validation count in their range;
-    those with ``clear_old`` and a known kind remove that kind of data; then
-    every range is indexed again.
+    those with ``clear_old`` and a known kind remove that kind of data, with the
+    blobs that nothing else refers to; then every range is indexed again.
     """
     dataset = run_dataset(spark, dataset, "resync")
     idx = Index(spark, root)
     write_index(spark, idx, dataset)
+    store_objects(spark, dataset, idx.feeds.object_writes)
     requests = idx.feeds.resync_requests
     reset_stored_validation(spark, dataset, requests)
     clean_stored_range(spark, dataset, requests)
     after_clean = _table_counts(spark, dataset, "rows_after_clean")
     refetch(spark, root, dataset, requests)
+    again = requests.where(F.col("start_height") <= F.col("stop_height"))
+    store_objects(spark, dataset, match_ranges(idx.feeds.object_writes, again, how="left_semi"))
     return after_clean.join(_table_counts(spark, dataset, "rows_after"), "table_name")
 
 
+def store_objects(spark: SparkSession, dataset: str, writes: DataFrame) -> None:
+    """Put encoded objects into the blob table, with the index rows they belong to."""
+    with store.change(spark, dataset) as tables:
+        ingest.put_blobs(tables, writes.drop("kind"))
+        ingest.put_references(tables, writes)
+
+
 def _table_counts(spark: SparkSession, dataset: str, label: str) -> DataFrame:
     counts = [store.read_table(spark, dataset, name).agg(F.count(F.lit(1)).alias(label))
-              .select(F.lit(name).alias("table_name"), label) for name in INDEX_TABLES]
+              .select(F.lit(name).alias("table_name"), label) for name in [*INDEX_TABLES, "blobs"]]
     # Counted now: the tables are rewritten by the next step.
     return spark.createDataFrame(reduce(DataFrame.unionByName, counts).collect())

@@ -185,4 +185,5 @@ FEEDS: dict[str, T.StructType] = {
     "resync_requests": RESYNC_REQUESTS,
     "object_writes": OBJECT_WRITES,
     "payload_feed": PAYLOAD_FEED,
+    "reindex_requests": RESYNC_REQUESTS,
 }

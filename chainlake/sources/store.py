@@ -47,6 +47,7 @@ TABLE_KEYS: dict[str, list[str]] = {
     "storage": ["block_number", "block_hash", "state_path", "storage_path"],
     "blobs": ["blob_key"],
     "names": ["leaf_key"],
+    "references": ["blob_key"],
 }
 HASH_BUCKETS = 64
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 FEEDS = ["header_feed", "uncle_feed", "tx_feed", "receipt_feed", "log_feed", "state_diffs",
-         "storage_diffs", "raw_blobs", "removal_probes", "ingest_metrics", "data_sources",
+         "storage_diffs", "raw_blobs", "object_writes", "reindex_requests", "removal_probes", "ingest_metrics", "data_sources",
          "resync_requests"]
 
 

@@ -26,7 +26,7 @@ CASES = [
     ("forks", "canonical_rewards"), ("forks", "was_state_removed"), ("forks", "was_storage_removed"),
     ("forks", "state_removed_canonical"),
     ("history", "transaction_finality"), ("history", "account_snapshot"), ("history", "storage_history"),
-    ("content", "put_blobs"),
+    ("content", "put_blobs"), ("content", "clean_blobs"),
     ("pipelines", "ingest_counts"), ("pipelines", "resync_kind_aliases"), ("pipelines", "validate_blocks"),
     ("pipelines", "reset_validation"),
 ]

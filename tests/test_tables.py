@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlake.functions.kinds import INDEX_TABLES
-from chainlake.operators.content import clean_blobs
 from chainlake.operators.merge import B
 from chainlake.plans import ingest, pipelines
 from chainlake.schemas import FEEDS
@@ -199,12 +198,29 @@ def test_insert_feed_in_batches_and_restart(spark, split_root):
 
 
 def test_clean_blobs_keeps_shared_and_code_blobs(spark):
-    blobs = spark.createDataFrame([("/blocks/A", 0x90), ("/blocks/B", 0x93), ("/blocks/C", 0x55), ("/blocks/D", 0x93)],
-                                  "blob_key string, codec int")
-    deleted = spark.createDataFrame([("/blocks/A",), ("/blocks/B",), ("/blocks/C",), ("/blocks/B",)], "mh_key string")
-    surviving = spark.createDataFrame([("/blocks/B",), ("/blocks/D",)], "mh_key string")
-    kept = sorted(r.blob_key for r in clean_blobs(blobs, deleted, surviving).collect())
-    assert kept == ["/blocks/B", "/blocks/C", "/blocks/D"]
+    dataset = scratch_path(spark, "test-clean-blobs")
+    writes = [("/blocks/A", "headers", 1, 0x90), ("/blocks/B", "transactions", 1, 0x93), ("/blocks/B", "transactions", 250_000, 0x93),
+              ("/blocks/C", "code", 1, 0x55), ("/blocks/D", "transactions", 250_000, 0x93), ("/blocks/E", "state", 1, 0x96)]
+    schema = "blob_key string, kind string, block_number long, codec int, seq long, block_hash string, data binary"
+    pipelines.store_objects(spark, dataset, spark.createDataFrame([(*w, 1, f"0xh{w[2]}", bytearray(b"x")) for w in writes], schema))
+
+    def clean(kind):
+        pipelines.clean_stored_range(spark, dataset, spark.createDataFrame([(1, 0, 1, kind, True, False, None)], REQUEST))
+        return "".join(sorted(r.blob_key[-1] for r in store.read_table(spark, dataset, "blobs").collect()))
+
+    assert clean("storage") == "ABCDE"
+    assert clean("transactions") == "ABCDE"
+    assert clean("full") == "BCD"
+    assert store.read_table(spark, dataset, "references").where("block_number = 1").select("kind").collect() == [("code",)]
+
+
+def test_failing_deliveries_are_not_indexed(spark):
+    root, dataset = os.path.join(data_root(), "odd"), scratch_path(spark, "test-validate")
+    passed = {r.seq for r in pipelines.validate_blocks(spark, root, dataset).where("ok").collect()}
+    rejected = {r.seq for r in spark.read.parquet(store.table_path(dataset, "rejects")).collect()}
+    assert passed and rejected and not passed & rejected
+    for name in ("transactions", "receipts", "logs", "state", "storage", "uncles"):
+        assert {r.seq for r in store.read_table(spark, dataset, name).select("seq").distinct().collect()} <= passed
 
 
 def test_resync_restores_what_it_cleaned(spark):
@@ -216,3 +232,4 @@ def test_resync_restores_what_it_cleaned(spark):
         if table in out:
             assert out[table][0] <= full[feed]
             assert out[table][1] == full[feed], table
+    assert out["blobs"][1] == spark.read.parquet(f"{root}/object_writes.parquet").select("blob_key").distinct().count()
