@@ -95,7 +95,7 @@ class Index:
             *B, "tx_hash", "seq", "tx_index", "cumulative_gas",
             F.coalesce(F.col("status"), F.lit(0)).alias("post_status"),
             F.coalesce(F.regexp_replace("post_state", "^0x", ""), F.lit("")).alias("post_state"),
-            F.coalesce(F.col("contract_address"), F.lit("")).alias("contract"))
+            F.coalesce(F.col("contract_address"), F.lit("")).alias("contract"), F.col("status").isNull().alias("pre_byzantium"))
         return merge.latest_by_key(rows, B + ["tx_hash"])
 
     @cached_property
