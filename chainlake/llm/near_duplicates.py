@@ -4,6 +4,7 @@ Texts with the same shingles are one class from the start. Classes that share a
 band of MinHash values are gathered into groups. Within a group, pairs are
 compared a few MinHash values at a time and dropped once it is improbable that
 they reach the threshold; for the others the similarity is computed exactly.
+Of a large group, most pairs are settled without a comparison (``large_groups``).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chainlake.llm.components import components
+from chainlake.llm.large_groups import settle
 from chainlake.llm.text import encoded, given_id, grouped, keyed, rolling, text_key, word_hashes
 from chainlake.session import shared_dir
 
@@ -183,18 +185,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     firsts = banded.groupBy("band").agg(F.min("class").alias("b"), F.count("*").alias("size")).where("size > 1").select("band", "b")
     groups = components(banded.join(firsts, "band").select(F.col("class").alias("a"), "b"))
 
-    # Large groups are cut into blocks, and every two blocks meet in a unit.
+    # Large groups are cut into blocks.
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     members = groups.join(sizes, "root").join(classes.withColumnRenamed("class", "node"), "node").select(
         F.col("node").alias("class"), "root", "blocks", "copies", "one.id", "one.twin",
         F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("node"), "blocks")).otherwise(0).alias("block"))
     texts = rows.join(members, ["id", "twin"]).dropDuplicates(["class"]).select("class", "root", "blocks", "copies", "block", "text")
-    units = texts.mapInArrow(_with_shingles, "class long, root long, blocks long, copies long, block long, shingles binary").select(
-        "class", "copies", "shingles", "root", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "class", "copies", "shingles", F.xxhash64("root", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
-        F.signum(F.col("block") - F.col("other")).cast("int").alias("side"))
+    sets = texts.mapInArrow(_with_shingles, "class long, root long, blocks long, copies long, block long, shingles binary").checkpoint()
+
+    # Most links of a large group follow from distances to a few centres. What these leave open is compared block by block.
+    proven, left = settle(sets.where("blocks > 1"), threshold, BLOCK)
+    small = sets.where("blocks = 1").select("class", "copies", "shingles", F.xxhash64("root").alias("unit"), F.lit(0).alias("side"))
+    large = left.join(sets.select("class", "root", "copies", "shingles"), "class").select(
+        "class", "root", "copies", "shingles", "page", F.explode("others").alias("other")).select(
+        "class", "copies", "shingles", F.xxhash64("root", F.least("page", "other"), F.greatest("page", "other")).alias("unit"),
+        F.signum(F.col("page") - F.col("other")).cast("int").alias("side"))
+    units = small.unionByName(large)
     links = units.repartition("unit").sortWithinPartitions("unit").mapInArrow(
-        _compare(threshold, tolerance), "a long, b long, links long").checkpoint()
+        _compare(threshold, tolerance), "a long, b long, links long").unionByName(proven).checkpoint()
 
     # Back from classes of equal documents to documents.
     roots = components(links.select("a", "b"))

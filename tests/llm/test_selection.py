@@ -1,8 +1,11 @@
 import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from chainlake.llm.anomalies import judge_rules, tree_samples
+from chainlake.llm.large_groups import settle
 from chainlake.llm.near_duplicates import keep_one, near_duplicates
 from chainlake.llm.quality import keep_good, score_quality
 from chainlake.llm.statistics import text_counts
@@ -51,6 +54,30 @@ def test_large_groups_are_compared_in_blocks(make_docs, monkeypatch):
     check_links(make_docs([(i, " ".join(words[:7 * i] + ["changed"] + words[7 * i + 1:])) for i in range(28)]))
 
 
+def test_clusters_of_near_copies(make_docs, monkeypatch):
+    """Made-up copies of three related texts with up to 12 changed words: links are proven, refuted and compared."""
+    monkeypatch.setattr("chainlake.llm.near_duplicates.BLOCK", 8)
+    draw = random.Random(4)
+    words = [f"n{i}" for i in range(150)]
+    rows = []
+    for i in range(150):
+        text = words[:100 + 25 * (i % 3)] + [f"t{i % 3}x{j}" for j in range(50 - 25 * (i % 3))]
+        for _ in range(draw.choice([0, 1, 1, 2, 3, 5, 12])):
+            text[draw.randrange(150)] = f"changed{draw.randrange(1000)}"
+        rows.append((i, " ".join(text)))
+    check_links(make_docs(rows))
+
+
+def test_few_pairs_of_a_cluster_are_compared(spark):
+    """Of 4,000 sets that each lack a few numbers of one range, distances settle nearly all links."""
+    draw = np.random.Generator(np.random.PCG64(1))
+    rows = [(i, 0, 16, i % 16, 1, np.delete(np.arange(300, dtype=np.uint64), draw.integers(0, 300, 10)).tobytes()) for i in range(4000)]
+    sets = spark.createDataFrame(rows, "class long, root long, blocks long, block long, copies long, shingles binary")
+    proven, left = settle(sets, 0.8, 256)
+    assert left.count() == 0
+    assert proven.agg(F.sum("links")).first()[0] == 4000 * 3999
+
+
 def test_quality_of_held_out_documents(spark, make_docs, odd_rows):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
