@@ -18,7 +18,9 @@ reading and rewriting only the height buckets the deliveries touch:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlake.operators import content, merge, rewards
@@ -49,20 +51,45 @@ HEADER_STORED = HEADER_COLUMNS + ["coinbase", "last_seq"] + \
 CHILD_FEEDS = DELIVERY_FEEDS[1:]
 
 
+def archive_feeds(spark: SparkSession, root: str, archive: str, width: int | None = None) -> None:
+    """Lay the delivery feeds of ``root`` out by height bucket in the dataset ``archive``, which ``delivered_with`` can read in parts."""
+    feeds = Feeds(spark, root)
+    with store.change(spark, archive, width) as tables:
+        store.run_concurrently([lambda n=n: tables.write(n, getattr(feeds, n)) for n in DELIVERY_FEEDS])
+
+
+def in_buckets(buckets: list[int], width: int) -> Column:
+    """Whether a row's height is in one of the sorted buckets, as ranges that a scan can skip files and row groups by."""
+    ends = [i for i in range(len(buckets)) if i + 1 == len(buckets) or buckets[i + 1] != buckets[i] + 1]
+    starts = [0] + [i + 1 for i in ends[:-1]]
+    runs = [F.col("block_number").between(buckets[i] * width, (buckets[j] + 1) * width - 1) for i, j in zip(starts, ends)]
+    return reduce(Column.__or__, runs, F.lit(False))
+
+
+def archived_headers(spark: SparkSession, root: str, ranges: DataFrame) -> DataFrame:
+    """Header deliveries of a dataset root or archive that may lie in the ranges (``start_height``, ``stop_height``)."""
+    archive = store.Tables(spark, root)
+    if "header_feed" not in archive:
+        return Feeds(spark, root).header_feed
+    buckets = store.touched_buckets(ranges, archive.buckets("header_feed"), archive.width)
+    return archive.read("header_feed", buckets).drop(store.BUCKET)
+
+
 def delivered_with(spark: SparkSession, root: str, headers: DataFrame) -> dict[str, DataFrame]:
     """The given header deliveries and the child rows delivered with them.
 
-    The headers' height span is pushed into each child scan (Parquet
-    statistics skip the rest) before the join on ``seq``.
+    ``root`` holds feeds as files, or as an archive by height bucket. Only
+    the buckets that the headers are in are read, however far they are apart.
     """
-    span = headers.agg(F.min("block_number").alias("lo"), F.max("block_number").alias("hi")).first()
-    feeds = Feeds(spark, root)
+    archive, feeds = store.Tables(spark, root), Feeds(spark, root)
     frames = {"header_feed": headers}
-    if span["lo"] is None:
+    buckets = store.buckets_of(headers, width=archive.width)
+    if not buckets:
         return frames
     seqs = headers.select("seq")
     for name in CHILD_FEEDS:
-        child = getattr(feeds, name).where(F.col("block_number").between(span["lo"], span["hi"]))
+        child = archive.read(name, buckets).drop(store.BUCKET) if name in archive else getattr(feeds, name).where(
+            in_buckets(buckets, archive.width))
         frames[name] = child.join(seqs, "seq", "left_semi")
     return frames
 
@@ -132,6 +159,8 @@ def merge_deliveries(tables: store.Tables, frames: dict[str, DataFrame]) -> None
     if not buckets and "headers" in tables:
         return
     children = child_tables(idx)
+    if "terms" in tables:
+        put_terms(tables, {"headers": headers, "transactions": children["transactions"], "logs": children["logs"]}, buckets)
     receipts = children.pop("receipts")
     store.run_concurrently([lambda n=n, r=r: _merge(tables, n, r, buckets) for n, r in children.items()])
     # Accounts follow from the merged state nodes, and receipts' topics from the merged logs.
@@ -167,6 +196,36 @@ def put_blobs(tables: store.Tables, writes: DataFrame) -> None:
     tables.append("blobs", writes.withColumn(store.BUCKET, store.hash_bucket("blob_key")))
 
 
+TERM_TABLES = ["headers", "transactions", "logs"]
+
+
+def row_terms(name: str, rows: DataFrame) -> DataFrame:
+    """What the rows of a table are looked up by: ``kind``, ``term`` and the row's ``block_number``."""
+    def term(kind: str | Column, value: Column) -> Column:
+        return F.struct((F.lit(kind) if isinstance(kind, str) else kind).alias("kind"), value.alias("term"))
+
+    if name == "headers":
+        terms = F.array(term("block", F.col("block_hash")))
+    elif name == "transactions":
+        terms = F.array(term("transaction", F.col("tx_hash")), term("account", F.lower("src")), term("account", F.lower("dst")))
+    else:
+        topics = F.transform("topics", lambda topic, i: term(F.concat(F.lit("topic"), i.cast("string")), topic))
+        terms = F.concat(F.array(term("emitter", F.lower("address"))), F.coalesce(topics, F.array().cast("array<struct<kind:string,term:string>>")))
+    return rows.select("block_number", F.inline(terms)).where("term != ''")
+
+
+def put_terms(tables: store.Tables, rows: dict[str, DataFrame], buckets: list[int] | None = None) -> None:
+    """Add the height buckets of some rows' terms to the ``terms`` table. ``buckets`` lists them, if known: other terms are not read."""
+    terms = reduce(DataFrame.unionByName, [row_terms(name, df) for name, df in rows.items()]).select(
+        "kind", "term", store.bucket_of("block_number", tables.width).alias("height_bucket")).distinct()
+    terms = terms.withColumn(store.BUCKET, store.hash_bucket("term"))
+    if "terms" in tables:
+        stored = tables.read("terms")
+        stored = stored if buckets is None else stored.where(F.col("height_bucket").isin(buckets))
+        terms = terms.join(stored, ["kind", "term", "height_bucket", store.BUCKET], "left_anti")
+    tables.append("terms", terms)
+
+
 def put_references(tables: store.Tables, references: DataFrame) -> None:
     """Note which index rows' bytes each blob holds, so that a blob can go when its last row does."""
     new = references.select("kind", *B, "blob_key")

@@ -60,6 +60,8 @@ def write_index(spark: SparkSession, idx: Index, dataset: str) -> None:
         # compact) instead of merging the feeds a second time.
         rewards = ingest.stored_rewards(tables, idx.headers.select(*B))
         tables.write("headers", idx.headers.join(rewards, B, "left").select(*ingest.HEADER_STORED))
+        if "terms" in tables:
+            ingest.put_terms(tables, {name: tables.read(name) for name in ingest.TERM_TABLES})
 
 
 def index_feeds(spark: SparkSession, root: str, dataset: str | None = None) -> DataFrame:
@@ -327,11 +329,12 @@ def backfill(spark: SparkSession, archive_root: str, dataset: str, level: int =
     Find the gaps at ``level``, split them into bins of ``size`` heights,
     fetch every archived delivery (with its child rows) inside a bin and
     merge it into the stored tables. Heights the archive lacks stay gaps
-    for the next pass. Ranges and bins stay DataFrames throughout.
+    for the next pass. ``archive_root`` holds feeds as files, or by height
+    bucket (``ingest.archive_feeds``), of which only those with gaps are read. Ranges and bins stay DataFrames throughout.
     """
     stored = store.read_table(spark, dataset, "headers").select(*B, "times_validated")
     bins = gaps.bin_ranges(gaps.find_gaps(stored, level), size)
-    archive = Index(spark, archive_root).feeds.header_feed
+    archive = ingest.archived_headers(spark, archive_root, bins.select(F.col("bin_start").alias("start_height"), F.col("bin_stop").alias("stop_height")))
     fetched = match_ranges(archive, bins, start="bin_start", stop="bin_stop", how="left_semi")
     ingest.apply_deliveries(spark, dataset, ingest.delivered_with(spark, archive_root, fetched))
 
@@ -360,7 +363,7 @@ FROM rows GROUP BY 1, 2
 
 def refetch(spark: SparkSession, archive_root: str, dataset: str, requests: DataFrame, size: int = 100) -> None:
     """Index the requested heights again from the archive, whatever kind a request names."""
-    archive = Index(spark, archive_root).feeds.header_feed
+    archive = ingest.archived_headers(spark, archive_root, requests)
     bounds = archive.agg(F.min("block_number").alias("_low"), F.max("block_number").alias("_high"))  # one row
     # A request may end far above the chain; bins are made for archived heights only.
     ranges = requests.where(F.col("start_height") <= F.col("stop_height")).crossJoin(bounds).select(

@@ -48,6 +48,7 @@ TABLE_KEYS: dict[str, list[str]] = {
     "blobs": ["blob_key"],
     "names": ["leaf_key"],
     "references": ["blob_key"],
+    "terms": ["term"],
 }
 HASH_BUCKETS = 64
 

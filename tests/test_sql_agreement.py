@@ -35,6 +35,7 @@ CASES = [
 # suite short.
 WRITING = [
     ("pipelines", "index_feeds"), ("pipelines", "clean_range"), ("pipelines", "backfill_pass"),
+    ("search", "search_headers"), ("search", "search_transactions"), ("search", "search_receipts"),
 ]
 STREAMING = ["stream_ingest_rates", "stream_stage_latency", "stream_backlog"]
 
