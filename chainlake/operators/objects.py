@@ -8,23 +8,24 @@ every probe holds a reference to its current node (a 32-byte digest, or the
 node itself when it is small enough to be embedded in its parent) and the
 nibbles still to go; each round joins the probes with the nodes they point
 to and takes one step. A path has at most 64 nibbles, so the loop is
-bounded; lineage is cut with a checkpoint every few rounds.
+bounded; lineage is cut with a checkpoint in every round.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainlake.functions import rlp
-from chainlake.functions.cid import CODECS, KECCAK_256, cid_of, multihash_of_key
+from chainlake.functions.cid import CODECS, KECCAK_256, cid_of, key_from_hash, multihash_of_key
 from chainlake.functions.trie import decode_node, nibbles, step
 from chainlake.operators.decode import HEADER_DDL, RECEIPT_DDL, TX_DDL, _header, _receipt, _tx, account_fields, add_hashes
 from chainlake.session import shared_dir
@@ -171,15 +172,6 @@ def export_json(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("error").isNull()).select("blob_key", "kind", body.alias("json"))
 
 
-@F.pandas_udf(T.BinaryType())
-def _digest_of_key(key: pd.Series) -> pd.Series:
-    out = []
-    for k in key:
-        mh = multihash_of_key(k)
-        out.append(None if mh is None else mh[2:])
-    return pd.Series(out, dtype=object)
-
-
 STEP = T.StructType([T.StructField("ref", T.BinaryType()), T.StructField("rest", T.BinaryType()),
                      T.StructField("value", T.BinaryType()), T.StructField("status", T.StringType())])
 
@@ -195,41 +187,50 @@ def _step(enc: pd.Series, path: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["ref", "rest", "value", "status"])
 
 
-def resolve_paths(probes: DataFrame, blobs: DataFrame) -> DataFrame:
+def nodes_at(keys: DataFrame, blobs: DataFrame, part_of: Callable[[str], Column] | None = None) -> DataFrame:
+    """The blobs with the given keys (``blob_key``), each once, as ``blob_key`` and ``enc``.
+
+    ``part_of`` tells the ``bucket`` that a key is stored in. With it, only buckets that hold one of the keys are read.
+    """
+    keys = keys.select("blob_key").distinct()
+    if part_of:
+        blobs = blobs.where(F.col("bucket").isin([row[0] for row in keys.select(part_of("blob_key")).distinct().collect()]))
+    return blobs.join(keys, "blob_key", "left_semi").groupBy("blob_key").agg(F.first("data").alias("enc"))
+
+
+def resolve_paths(probes: DataFrame, blobs: DataFrame, part_of: Callable[[str], Column] | None = None) -> DataFrame:
     """Walk each probe ``(probe_id, root, path)`` from the node whose digest
     is ``root`` along ``path`` (one nibble per byte) to the value there.
 
     Returns ``probe_id, status, value, hops``: status ``found``, ``absent``
     (the trie has no such path), ``missing`` (a node is not stored),
     ``invalid`` (a stored node does not decode) or ``endless`` (still walking
-    after more hops than a path has nibbles). Each round is one join of
-    the probes still walking with the nodes they point to; its result is
-    checkpointed, so every round plans against a small table, and the loop
-    stops when no probe is left walking (at most one round per nibble).
+    after more hops than a path has nibbles). In each round, the nodes that
+    probes point to are looked up once each, however many probes are there
+    (``nodes_at``), and joined with the probes. Near the root these are few nodes,
+    which Spark can broadcast. The result is checkpointed, so every round plans
+    against a small table, and the loop stops when no probe is left walking
+    (at most one round per nibble).
     """
     spark = probes.sparkSession
     shared_dir(spark)
-    nodes = blobs.select(_digest_of_key(F.col("blob_key")).alias("digest"), F.col("data").alias("enc")) \
-        .where(F.col("digest").isNotNull()).dropDuplicates(["digest"])
-    live = probes.select("probe_id", F.col("root").alias("ref"), F.col("path").alias("rest"),
-                         F.lit(0).alias("hops"))
+    key = F.when(F.length("ref") == 32, key_from_hash(F.concat(F.lit("0x"), F.lower(F.hex("ref"))))).alias("blob_key")
+    live = probes.select("probe_id", F.col("root").alias("ref"), F.col("path").alias("rest"), F.lit(0).alias("hops")) \
+        .select("*", key).checkpoint()
     finished = []
     for _ in range(MAX_PATH + 2):
-        hashed = live.where(F.length("ref") == 32).join(nodes, live["ref"] == nodes["digest"], "left") \
-            .select("probe_id", "rest", "hops", "enc")
+        hashed = live.where(F.col("blob_key").isNotNull())
+        hashed = hashed.join(nodes_at(hashed, blobs, part_of), "blob_key", "left").select("probe_id", "rest", "hops", "enc")
         inline = live.where(F.length("ref") < 32).select("probe_id", "rest", "hops", F.col("ref").alias("enc"))
         stepped = hashed.unionByName(inline).withColumn("_s", _step("enc", "rest")).select(
-            "probe_id", (F.col("hops") + 1).alias("hops"), "_s.*").checkpoint()
+            "probe_id", (F.col("hops") + 1).alias("hops"), "_s.*").select("*", key).checkpoint()
         finished.append(stepped.where(F.col("status") != "next").select("probe_id", "status", "value", "hops"))
-        live = stepped.where(F.col("status") == "next").select("probe_id", "ref", "rest", "hops")
+        live = stepped.where(F.col("status") == "next").select("probe_id", "ref", "rest", "hops", "blob_key")
         if live.isEmpty():
             break
     else:
         finished.append(live.select("probe_id", F.lit("endless").alias("status"), F.lit(None).cast("binary").alias("value"), "hops"))
-    out = finished[0]
-    for f in finished[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _node_json(codec: int, data: bytes) -> tuple[str, str]:

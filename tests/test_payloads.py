@@ -17,7 +17,7 @@ from chainlake.functions.keccak import keccak256
 from chainlake.functions.signatures import SignatureError, recover_sender
 from chainlake.functions.trie import build_tries, by_position, decode_node, hex_prefix, nibbles, ordered_root, step
 from chainlake.operators import decode
-from chainlake.operators.objects import export_trie_nodes
+from chainlake.operators.objects import export_trie_nodes, nodes_at
 from chainlake.plans import ingest, payload_feed, payloads
 from chainlake.plans.payloads import PAYLOAD_COLUMNS
 from chainlake.schemas import FEEDS
@@ -217,6 +217,14 @@ def test_paths_lead_to_what_is_stored(spark):
     assert {(r.kind, r.status, r.matches) for r in walked} == {("none", "absent", None), *((k, "found", True) for k in ("transaction", "account", "slot"))}
 
 
+def test_nodes_come_from_their_own_buckets(spark):
+    blobs = spark.createDataFrame([("a", b"1", 1), ("a", b"1", 1), ("b", b"2", 2), ("c", b"3", 1)], "blob_key string, data binary, bucket long")
+    keys = spark.createDataFrame([("a",), ("a",), ("c",), ("gone",)], "blob_key string")
+    read = nodes_at(keys, blobs, lambda key: F.lit(1))
+    assert sorted((r.blob_key, bytes(r.enc)) for r in read.collect()) == [("a", b"1"), ("c", b"3")]
+    assert nodes_at(keys.where("blob_key = 'c'"), blobs, lambda key: F.lit(2)).count() == 0
+
+
 def test_fetching(spark):
     class Client:
         """Lacks one height and hangs at another; made up for the test."""
