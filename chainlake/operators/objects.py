@@ -173,18 +173,20 @@ def export_json(objects: DataFrame) -> DataFrame:
 
 
 STEP = T.StructType([T.StructField("ref", T.BinaryType()), T.StructField("rest", T.BinaryType()),
-                     T.StructField("value", T.BinaryType()), T.StructField("status", T.StringType())])
+                     T.StructField("value", T.BinaryType()), T.StructField("status", T.StringType()),
+                     T.StructField("hops", T.IntegerType())])
 
 
 @F.pandas_udf(STEP)
 def _step(enc: pd.Series, path: pd.Series) -> pd.DataFrame:
+    """Steps from a stored node, through the short nodes that lie within it, to the next stored one."""
     rows = []
     for e, p in zip(enc, path):
-        if e is None:
-            rows.append((None, p, None, "missing"))
-        else:
-            rows.append(step(bytes(e), bytes(p)))
-    return pd.DataFrame(rows, columns=["ref", "rest", "value", "status"])
+        hops, at = 1, (None, p, None, "missing") if e is None else step(bytes(e), bytes(p))
+        while at[3] == "next" and len(at[0]) < 32:
+            hops, at = hops + 1, step(at[0], at[1])
+        rows.append((*at, hops))
+    return pd.DataFrame(rows, columns=STEP.names)
 
 
 def nodes_at(keys: DataFrame, blobs: DataFrame, part_of: Callable[[str], Column] | None = None) -> DataFrame:
@@ -208,22 +210,22 @@ def resolve_paths(probes: DataFrame, blobs: DataFrame, part_of: Callable[[str],
     after more hops than a path has nibbles). In each round, the nodes that
     probes point to are looked up once each, however many probes are there
     (``nodes_at``), and joined with the probes. Near the root these are few nodes,
-    which Spark can broadcast. The result is checkpointed, so every round plans
+    which Spark can broadcast. Nodes embedded in another are walked with it, so a
+    round is one join and has no more partitions than the one before. The result is checkpointed, so every round plans
     against a small table, and the loop stops when no probe is left walking
     (at most one round per nibble).
     """
     spark = probes.sparkSession
     shared_dir(spark)
     key = F.when(F.length("ref") == 32, key_from_hash(F.concat(F.lit("0x"), F.lower(F.hex("ref"))))).alias("blob_key")
-    live = probes.select("probe_id", F.col("root").alias("ref"), F.col("path").alias("rest"), F.lit(0).alias("hops")) \
-        .select("*", key).checkpoint()
+    live = probes.where(F.length("root") <= 32).select(
+        "probe_id", F.col("root").alias("ref"), F.col("path").alias("rest"), F.lit(0).alias("hops")).select("*", key).checkpoint()
     finished = []
     for _ in range(MAX_PATH + 2):
-        hashed = live.where(F.col("blob_key").isNotNull())
-        hashed = hashed.join(nodes_at(hashed, blobs, part_of), "blob_key", "left").select("probe_id", "rest", "hops", "enc")
-        inline = live.where(F.length("ref") < 32).select("probe_id", "rest", "hops", F.col("ref").alias("enc"))
-        stepped = hashed.unionByName(inline).withColumn("_s", _step("enc", "rest")).select(
-            "probe_id", (F.col("hops") + 1).alias("hops"), "_s.*").select("*", key).checkpoint()
+        nodes = nodes_at(live.where(F.col("blob_key").isNotNull()), blobs, part_of)
+        node = F.when(F.length("ref") < 32, F.col("ref")).otherwise(F.col("enc"))  # a root may be given as a short node
+        stepped = live.join(nodes, "blob_key", "left").withColumn("_s", _step(node, "rest")).select(
+            "probe_id", "_s.ref", "_s.rest", "_s.value", "_s.status", (F.col("hops") + F.col("_s.hops")).alias("hops")).select("*", key).checkpoint()
         finished.append(stepped.where(F.col("status") != "next").select("probe_id", "status", "value", "hops"))
         live = stepped.where(F.col("status") == "next").select("probe_id", "ref", "rest", "hops", "blob_key")
         if live.isEmpty():

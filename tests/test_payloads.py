@@ -17,7 +17,7 @@ from chainlake.functions.keccak import keccak256
 from chainlake.functions.signatures import SignatureError, recover_sender
 from chainlake.functions.trie import build_tries, by_position, decode_node, hex_prefix, nibbles, ordered_root, step
 from chainlake.operators import decode
-from chainlake.operators.objects import export_trie_nodes, nodes_at
+from chainlake.operators.objects import export_trie_nodes, nodes_at, resolve_paths
 from chainlake.plans import ingest, payload_feed, payloads
 from chainlake.plans.payloads import PAYLOAD_COLUMNS
 from chainlake.schemas import FEEDS
@@ -259,3 +259,25 @@ def test_trie_nodes_as_json(spark):
     assert all(r.reason for r in bad) and not any(r.reason for r in (branch, extension, leaf, slot))
     assert decode_node(nodes[3])["value"] == b"\x81\xff"
     assert payload_feed.export_trie_nodes(spark, ROOT).count() > 0
+
+
+def test_walks_through_embedded_nodes(spark, monkeypatch):
+    """A short node is walked with the one it lies in, and rounds don't add partitions."""
+    trie = build_tries([[(b"\x10", b"a"), (b"\x11", b"b"), (b"\x20", b"c" * 40)]])[0]
+    blobs = spark.createDataFrame([(mh_key_of(KECCAK_256 + keccak256(n)), n) for n in trie.nodes], "blob_key string, data binary")
+    probes = [(f"{key.hex()}", trie.root, bytes(nibbles(key))) for key in (b"\x10", b"\x11", b"\x20", b"\x12", b"\x30")]
+    sizes = []
+    checkpoint = type(blobs).checkpoint
+    monkeypatch.setattr(type(blobs), "checkpoint", lambda df: sizes.append((done := checkpoint(df)).rdd.getNumPartitions()) or done)
+    walked = resolve_paths(spark.createDataFrame(probes, "probe_id string, root binary, path binary").repartition(3), blobs).collect()
+    assert {(r.probe_id, r.status, r.value and bytes(r.value), r.hops) for r in walked} == {
+        ("10", "found", b"a", 3), ("11", "found", b"b", 3), ("20", "found", b"c" * 40, 2), ("12", "absent", None, 2), ("30", "absent", None, 1)}
+    assert max(sizes) <= sizes[0]
+
+
+def test_paths_decode_payloads_once(spark, monkeypatch):
+    calls = []
+    decoder = decode.decode_payloads
+    monkeypatch.setattr(decode, "decode_payloads", lambda *args: calls.append(args) or decoder(*args))
+    assert payload_feed.resolve_paths(spark, ROOT).count() > 0
+    assert len(calls) == 1
