@@ -281,3 +281,9 @@ def test_paths_decode_payloads_once(spark, monkeypatch):
     monkeypatch.setattr(decode, "decode_payloads", lambda *args: calls.append(args) or decoder(*args))
     assert payload_feed.resolve_paths(spark, ROOT).count() > 0
     assert len(calls) == 1
+
+
+def test_contract_addresses_are_derived_once(spark):
+    decoded = decode.decode_payloads(spark.read.schema(FEEDS["payload_feed"]).parquet(f"{ROOT}/payload_feed.parquet"), 1)
+    plan = payloads.account_names(decoded)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython [_creation_address") == 1
