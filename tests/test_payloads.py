@@ -287,3 +287,15 @@ def test_contract_addresses_are_derived_once(spark):
     decoded = decode.decode_payloads(spark.read.schema(FEEDS["payload_feed"]).parquet(f"{ROOT}/payload_feed.parquet"), 1)
     plan = payloads.account_names(decoded)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython [_creation_address") == 1
+
+
+def test_loaded_rows_come_from_kept_payloads(spark, monkeypatch):
+    plans, load = [], ingest.index_rows
+
+    def spy(spark, frames, *rest):
+        plans.extend(df._jdf.queryExecution().withCachedData().toString() for df in frames.values())
+        return load(spark, frames, *rest)
+
+    monkeypatch.setattr(ingest, "index_rows", spy)
+    assert payload_feed.index_rows(spark, ROOT).count() > 0
+    assert plans and all("InMemoryRelation" in plan for plan in plans)
