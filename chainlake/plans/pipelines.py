@@ -53,9 +53,13 @@ def write_index(spark: SparkSession, idx: Index, dataset: str) -> None:
     idempotent.
     """
     rows = index_tables(idx)
+    # Tables that come from one feed each: their rows are merged where they will be written, after one shuffle.
+    by_height = {name: getattr(idx.feeds, name).repartitionByRange("block_number") for name in ("tx_feed", "log_feed", "state_diffs", "storage_diffs")}
+    merged = Index.from_frames(spark, idx.root, by_height)
+    placed = {"transactions": merged.transactions, "logs": merged.logs, "state": merged.state, "accounts": merged.accounts, "storage": merged.storage}
     idx.log_rejects.write.mode("overwrite").parquet(store.table_path(dataset, "log_rejects"))
     with store.change(spark, dataset) as tables:
-        store.run_concurrently([lambda n=n: tables.write(n, rows[n]) for n in rows if n != "headers"])
+        store.run_concurrently([lambda n=n: tables.write(n, placed.get(n, rows[n]), n in placed) for n in rows if n != "headers"])
         # Rewards come from the child tables just written (already merged and
         # compact) instead of merging the feeds a second time.
         rewards = ingest.stored_rewards(tables, idx.headers.select(*B))
@@ -227,7 +231,7 @@ def clean_tables(tables: store.Tables, cleaning: DataFrame) -> None:
         buckets = sorted({p[store.BUCKET] for p in pairs if p["data_kind"] in kinds} & tables.buckets(name))
         if buckets:
             ranges = cleaning.where(F.col("data_kind").isin(kinds))
-            tables.replace(name, match_ranges(tables.read(name, buckets), ranges, how="left_anti"), buckets)
+            tables.replace(name, match_ranges(tables.read(name, buckets), ranges, how="left_anti"), buckets, placed=True)
 
     store.run_concurrently([lambda n=n: clean(n) for n in [*INDEX_TABLES, "logs"]])
     if "references" in tables:

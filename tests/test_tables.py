@@ -233,3 +233,19 @@ def test_resync_restores_what_it_cleaned(spark):
             assert out[table][0] <= full[feed]
             assert out[table][1] == full[feed], table
     assert out["blobs"][1] == spark.read.parquet(f"{root}/object_writes.parquet").select("blob_key").distinct().count()
+
+
+def test_rows_in_place_are_not_shuffled(spark, monkeypatch):
+    """Merging shuffles only heights that are delivered, and cleaning none."""
+    ddl = "block_number long, block_hash string, uncle_hash string, seq long, reward long"
+    dataset, hints = scratch_path(spark, "test-placed"), []
+    store.write_table(spark.createDataFrame([(1, "a", "u", 1, 1), (2, "b", "u", 2, 1), (2, "b", "v", 2, 1)], ddl), dataset, "uncles")
+    hint = type(spark.range(1)).hint
+    monkeypatch.setattr(type(spark.range(1)), "hint", lambda df, *args: hints.append(df.count()) or hint(df, *args))
+    with store.change(spark, dataset) as tables:
+        ingest._merge(tables, "uncles", spark.createDataFrame([(2, "b", "u", 3, 9), (3, "c", "u", 4, 1)], ddl), [0])
+    assert hints == [3]
+    requests = spark.createDataFrame([(2, 2, "uncles", True)], "start_height long, stop_height long, kind string, clear_old boolean")
+    pipelines.clean_stored_range(spark, dataset, requests)
+    assert hints == [3]
+    assert sorted(tuple(r)[:5] for r in store.read_table(spark, dataset, "uncles").collect()) == [(1, "a", "u", 1, 1), (3, "c", "u", 4, 1)]
